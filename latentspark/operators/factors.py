@@ -26,14 +26,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentspark.functions.columns import seeded_vector
 from latentspark.operators import kernels
 
+# The Arrow functions run on the workers; shipping this module by value means the workers
+# need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(kernels)
+
 SIDES = {"user": ("user_id", "item_id"), "item": ("item_id", "user_id")}
 
 FACTOR_SCHEMA = "key bigint, n_rows bigint, features array<double>, sq_norm double, sse double"
@@ -164,52 +167,6 @@ def _fixed_side(fixed: DataFrame, other: str) -> DataFrame:
     return fixed.select(F.col(id_col).cast("bigint").alias(other), F.col("features"))
 
 
-def _grouped_kernel(mode: str, rank: int, reg: float, with_sse: bool):
-    def run(table: pa.Table) -> pa.Table:
-        keys = table.column("key").to_numpy().astype("int64")
-        ratings = table.column("rating").to_numpy(zero_copy_only=False).astype("float64")
-        x = kernels.vectors(table.column("features"), rank)
-        if mode == "solve":
-            return kernels.solve_rows(keys, ratings, x, reg, with_sse)
-        return kernels.equation_rows(keys, ratings, x)
-    return run
-
-
-def _cogrouped_kernel(mode: str, rank: int, reg: float, with_sse: bool):
-    def run(rows: pa.Table, fixed: pa.Table) -> pa.Table:
-        keys = rows.column("key").to_numpy().astype("int64")
-        others = rows.column("other").to_numpy().astype("int64")
-        ratings = rows.column("rating").to_numpy(zero_copy_only=False).astype("float64")
-        ids = fixed.column("other").to_numpy().astype("int64")
-        x, found = kernels.lookup_vectors(others, ids, kernels.vectors(fixed.column("features"), rank))
-        keys, ratings, x = keys[found], ratings[found], x[found]
-        if mode == "solve":
-            return kernels.solve_rows(keys, ratings, x, reg, with_sse)
-        return kernels.equation_rows(keys, ratings, x)
-    return run
-
-
-def _partial_kernel(rank: int):
-    def run(batches):
-        yield from kernels.partial_equations(batches, rank)
-    return run
-
-
-def _merge_kernel(mode: str, rank: int, reg: float, with_sse: bool):
-    def run(table: pa.Table) -> pa.Table:
-        keys, n, gram, rhs, rr = kernels.merge_equations(table, rank)
-        if mode == "solve":
-            return kernels.solve_equations(keys, n, gram, rhs, rr, reg, with_sse)
-        return pa.table({
-            "key": pa.array(keys, pa.int64()),
-            "n_rows": pa.array(n, pa.int64()),
-            "gram": kernels.list_column(gram.reshape(len(keys), rank * rank)),
-            "rhs": kernels.list_column(rhs),
-            "sum_sq_rating": pa.array(rr, pa.float64()),
-        })
-    return run
-
-
 def _run_side(layout: SideLayout, fixed: DataFrame, n_fixed: int | None, *, mode: str,
               reg: float, with_sse: bool, broadcast_bytes: int) -> DataFrame:
     key, other = layout.key, layout.other
@@ -221,19 +178,21 @@ def _run_side(layout: SideLayout, fixed: DataFrame, n_fixed: int | None, *, mode
         joined = layout.normal.join(F.broadcast(fixed), other)
         out = (joined.select("bucket", F.col(key).alias("key"), "rating", "features")
                .groupBy("bucket")
-               .applyInArrow(_grouped_kernel(mode, rank, reg, with_sse), schema))
+               .applyInArrow(kernels.grouped(mode=mode, rank=rank, reg=reg, with_sse=with_sse), schema))
     else:
         routed = (layout.routes().join(fixed, other)
                   .select(F.col("bucket").alias("route_bucket"), F.col(other).alias("other"), "features"))
         rows = layout.normal.select("bucket", F.col(key).alias("key"), F.col(other).alias("other"), "rating")
         out = (rows.groupBy("bucket").cogroup(routed.groupBy("route_bucket"))
-               .applyInArrow(_cogrouped_kernel(mode, rank, reg, with_sse), schema))
+               .applyInArrow(kernels.cogrouped(mode=mode, rank=rank, reg=reg, with_sse=with_sse),
+                             schema))
     if layout.hot is not None:
         hot_fixed = F.broadcast(fixed) if small else fixed
         hot_rows = (layout.hot.join(hot_fixed, other)
                     .select(F.col(key).alias("key"), "rating", "features"))
-        partials = hot_rows.mapInArrow(_partial_kernel(rank), EQUATION_SCHEMA)
-        merged = partials.groupBy("key").applyInArrow(_merge_kernel(mode, rank, reg, with_sse), schema)
+        partials = hot_rows.mapInArrow(kernels.partials(rank=rank), EQUATION_SCHEMA)
+        merged = partials.groupBy("key").applyInArrow(
+            kernels.merged(mode=mode, rank=rank, reg=reg, with_sse=with_sse), schema)
         out = out.unionByName(merged)
     return out
 

@@ -222,3 +222,56 @@ def lookup_vectors(wanted: np.ndarray, ids: np.ndarray, x: np.ndarray) -> tuple[
     pos_clipped = np.minimum(pos, len(sorted_ids) - 1)
     found = sorted_ids[pos_clipped] == wanted
     return x[order[pos_clipped]], found
+
+
+# Entry points handed to Spark's Arrow functions. Each factory returns a closure with
+# Arrow type hints; like the rest of this module they need only NumPy and PyArrow.
+
+def grouped(*, mode: str, rank: int, reg: float, with_sse: bool):
+    """For one bucket of rows (key, rating, features): solve or emit normal equations per key."""
+    def run(table: pa.Table) -> pa.Table:
+        keys = _numpy(table.column("key")).astype(np.int64)
+        ratings = _numpy(table.column("rating")).astype(np.float64)
+        x = vectors(table.column("features"), rank)
+        if mode == "solve":
+            return solve_rows(keys, ratings, x, reg, with_sse)
+        return equation_rows(keys, ratings, x)
+    return run
+
+
+def cogrouped(*, mode: str, rank: int, reg: float, with_sse: bool):
+    """For one bucket of rows (key, other, rating) with the fixed vectors routed to it."""
+    def run(rows: pa.Table, fixed: pa.Table) -> pa.Table:
+        keys = _numpy(rows.column("key")).astype(np.int64)
+        others = _numpy(rows.column("other")).astype(np.int64)
+        ratings = _numpy(rows.column("rating")).astype(np.float64)
+        ids = _numpy(fixed.column("other")).astype(np.int64)
+        x, found = lookup_vectors(others, ids, vectors(fixed.column("features"), rank))
+        keys, ratings, x = keys[found], ratings[found], x[found]
+        if mode == "solve":
+            return solve_rows(keys, ratings, x, reg, with_sse)
+        return equation_rows(keys, ratings, x)
+    return run
+
+
+def partials(*, rank: int):
+    """Partial normal equations of the salted entities found in one partition."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from partial_equations(batches, rank)
+    return run
+
+
+def merged(*, mode: str, rank: int, reg: float, with_sse: bool):
+    """Merge the partials of salted entities, then solve or emit the total equations."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, n, gram, rhs, rr = merge_equations(table, rank)
+        if mode == "solve":
+            return solve_equations(keys, n, gram, rhs, rr, reg, with_sse)
+        return pa.table({
+            "key": pa.array(keys, pa.int64()),
+            "n_rows": pa.array(n, pa.int64()),
+            "gram": list_column(gram.reshape(len(keys), rank * rank)),
+            "rhs": list_column(rhs),
+            "sum_sq_rating": pa.array(rr, pa.float64()),
+        })
+    return run
