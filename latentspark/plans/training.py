@@ -15,7 +15,7 @@ State layout under ``state_dir`` (all parquet, written through Spark):
     items/iteration=0       initial item factors
     users/iteration=t       user factors after iteration t
     items/iteration=t       item factors after iteration t (with each item's squared error)
-    history/iteration=t     the cost row of iteration t, written last
+    history/iteration=t.json  the cost row of iteration t, written last
 
 An iteration counts as finished once its history row exists, so a rerun with the same
 ``state_dir`` continues after the last finished iteration and never repeats one. Only
@@ -30,18 +30,19 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, StringType, StructField,
                                StructType)
 
 from latentspark.operators import factors as fx
 from latentspark.operators.ratings import training_rows
-from latentspark.session import fresh_state_path, list_children
+from latentspark.session import fresh_state_path, list_children, read_json_records, write_json_record
 
 HISTORY_COLUMNS = ["iteration", "cost", "delta", "delta_delta", "converged"]
 
 _HISTORY_SCHEMA = StructType([
+    StructField("iteration", IntegerType()),
     StructField("cost", DoubleType()),
     StructField("delta", DoubleType()),
     StructField("delta_delta", DoubleType()),
@@ -83,17 +84,19 @@ def next_delta(t: int, cost: float, prev_cost: float, prev_delta: float | None,
 
 
 def _finished(spark: SparkSession, state_dir: str) -> list[int]:
-    return sorted(int(name.split("=", 1)[1]) for name in list_children(spark, f"{state_dir}/history")
-                  if name.startswith("iteration="))
+    return sorted(int(name.split("=", 1)[1].split(".")[0]) for name in list_children(spark, f"{state_dir}/history")
+                  if name.startswith("iteration=") and name.endswith(".json"))
+
+
+def _history_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    return read_json_records(spark, f"{state_dir}/history", _HISTORY_SCHEMA)
 
 
 def _read_history(spark: SparkSession, state_dir: str, upto: int) -> DataFrame:
     if upto < 1:
         return spark.createDataFrame([], "iteration int, cost double, delta double, "
                                          "delta_delta double, converged boolean")
-    hist = spark.read.parquet(f"{state_dir}/history")
-    return hist.where(F.col("iteration") <= upto).select(
-        F.col("iteration").cast("int"), "cost", "delta", "delta_delta", "converged")
+    return _history_table(spark, state_dir).where(F.col("iteration") <= upto).select(*HISTORY_COLUMNS)
 
 
 def _history_rows(spark: SparkSession, state_dir: str, upto: int) -> list:
@@ -135,8 +138,7 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
     done = _finished(spark, state_dir)
     last = max(done) if done else t0
     if done:
-        stored = (spark.read.parquet(f"{state_dir}/history").where(F.col("iteration") == last)
-                  .select("params").first())
+        stored = _history_table(spark, state_dir).where(F.col("iteration") == last).select("params").first()
         if stored is not None and stored["params"] != params:
             raise ValueError(f"{state_dir} holds a run with other parameters: {stored['params']}")
     prior = _history_rows(spark, state_dir, last) if done else []
@@ -187,31 +189,33 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
             users_out = fx.solve_layout(layouts["user"], items, reg, n_fixed=n_entities["item"],
                                         broadcast_bytes=broadcast_bytes)
             users_path = f"{state_dir}/users/iteration={t}"
-            users_out.select(F.col("key").alias("user_id"), "features", "n_rows", "sq_norm") \
-                .write.mode("overwrite").parquet(users_path)
+            user_sums = Observation(f"users-{t}")
+            (users_out.observe(user_sums, F.sum("sq_norm").alias("pn"))
+             .select(F.col("key").alias("user_id"), "features", "n_rows", "sq_norm")
+             .write.mode("overwrite").parquet(users_path))
             users = spark.read.parquet(users_path)
 
             items_out = fx.solve_layout(layouts["item"], users.select("user_id", "features"), reg,
                                         n_fixed=n_entities["user"], with_sse=True,
                                         broadcast_bytes=broadcast_bytes)
             items_path = f"{state_dir}/items/iteration={t}"
-            items_out.select(F.col("key").alias("item_id"), "features", "n_rows", "sq_norm", "sse") \
-                .write.mode("overwrite").parquet(items_path)
-            items_full = spark.read.parquet(items_path)
-            items = items_full.select("item_id", "features")
-
-            sums = (users.select(F.col("sq_norm").alias("pn"), F.lit(0.0).alias("qn"), F.lit(0.0).alias("se"))
-                    .unionByName(items_full.select(F.lit(0.0).alias("pn"), F.col("sq_norm").alias("qn"),
-                                                   F.col("sse").alias("se")))
-                    .agg(F.sum("se").alias("se"), F.sum("pn").alias("pn"), F.sum("qn").alias("qn"))
-                    .first())
-            sse, pn, qn = float(sums["se"]), float(sums["pn"]), float(sums["qn"])
+            item_sums = Observation(f"items-{t}")
+            (items_out.observe(item_sums, F.sum("sq_norm").alias("qn"), F.sum("sse").alias("se"))
+             .select(F.col("key").alias("item_id"), "features", "n_rows", "sq_norm", "sse")
+             .write.mode("overwrite").parquet(items_path))
+            items = spark.read.parquet(items_path).select("item_id", "features")
+
+            # The sums were observed while the tables were written: no extra pass.
+            pn = float(user_sums.get["pn"] or 0.0)
+            qn = float(item_sums.get["qn"] or 0.0)
+            sse = float(item_sums.get["se"] or 0.0)
             cost = sse + reg * (pn + qn)
             if not math.isfinite(cost):
                 raise FloatingPointError(f"iteration {t}: cost is not finite ({cost})")
             delta, dd, conv = next_delta(t, cost, prev_cost, prev_delta, tol)
-            spark.createDataFrame([(cost, delta, dd, conv, sse, pn, qn, params, t - t0)], _HISTORY_SCHEMA) \
-                .coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/history/iteration={t}")
+            write_json_record(spark, f"{state_dir}/history/iteration={t:06d}.json", {
+                "iteration": t, "cost": cost, "delta": delta, "delta_delta": dd, "converged": conv,
+                "squared_error": sse, "user_norm": pn, "item_norm": qn, "params": params, "run_iteration": t - t0})
             prev_cost, prev_delta, stopped = cost, delta, conv
             if stop_after is not None and t >= stop_after:
                 break
@@ -240,5 +244,5 @@ def load_fit(spark: SparkSession, state_dir: str) -> FitResult:
     if not done:
         raise FileNotFoundError(f"no finished iteration under {state_dir}")
     last = max(done)
-    row = spark.read.parquet(f"{state_dir}/history").where(F.col("iteration") == last).first()
+    row = _history_table(spark, state_dir).where(F.col("iteration") == last).first()
     return _result(spark, state_dir, last, bool(row["converged"]), float(row["cost"]), 0)

@@ -7,9 +7,11 @@ executor. The library never creates a session and never chooses that folder itse
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,3 +60,29 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def write_json_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write one small JSON record as a file, atomically: a temporary name, then a rename.
+
+    Used for per-iteration bookkeeping, where a Spark job per record would cost more than
+    the record is worth.
+    """
+    jvm = spark._jvm
+    final = jvm.org.apache.hadoop.fs.Path(path)
+    fs = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not commit {path}")
+
+
+def read_json_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The JSON records under ``folder`` as a DataFrame with the given schema."""
+    return spark.read.schema(schema).option("pathGlobFilter", "*.json").json(folder)
