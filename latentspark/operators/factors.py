@@ -133,8 +133,9 @@ def plan_layout(rows: DataFrame, side: str, rank: int, *, n_rows: int | None = N
         n_partitions = partitions or base
         n_buckets = 8 * n_partitions
     else:
+        # At least the session's parallelism, more when the compact rows need it.
         n_partitions = partitions or max(base, math.ceil(n_rows * 24 / _PARTITION_BYTES))
-        n_buckets = max(8 * n_partitions, math.ceil(n_rows * row_bytes(rank) / _GROUP_BYTES))
+        n_buckets = max(4 * n_partitions, math.ceil(n_rows * row_bytes(rank) / _GROUP_BYTES))
     hot = None
     if hot_keys is not None and n_hot > 0:
         keys = hot_keys.select(key)

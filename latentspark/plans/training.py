@@ -12,7 +12,7 @@ and stops after a converged iteration or at ``max_iter``.
 
 State layout under ``state_dir`` (all parquet, written through Spark):
 
-    items/iteration=0       initial item factors
+    items/iteration=t0      given starting item factors (seeded ones are recomputed)
     users/iteration=t       user factors after iteration t
     items/iteration=t       item factors after iteration t (with each item's squared error)
     history/iteration=t.json  the cost row of iteration t, written last
@@ -155,33 +155,40 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
     if last >= max_iter or stopped:
         return _result(spark, state_dir, last, stopped, prev_cost if prior else None, t0)
 
-    # Degrees are fixed for the whole run: they size the layout and pick the hot entities.
+    # Degrees are fixed for the whole run: they size the layouts and pick the hot entities.
+    # One job measures both sides.
     threshold = fx.hot_key_threshold(rank) if hot_threshold is None else hot_threshold
-    layouts, n_entities, cached = {}, {}, []
+    degrees = (rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+               .select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "n")
+               .unionByName(rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+                            .select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "n"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    stats = {r["side"]: r for r in degrees.groupBy("side").agg(
+        F.count(F.lit(1)).alias("entities"), F.sum("n").alias("rows"),
+        F.count(F.when(F.col("n") > threshold, 1)).alias("hot")).collect()}
+    if "user" not in stats or not stats["user"]["entities"]:
+        degrees.unpersist()
+        raise ValueError("no training rows: every rating is null or the input is empty")
+    layouts, n_entities, cached = {}, {}, [degrees]
     for side in ("user", "item"):
         key, _ = fx.side_columns(side)
-        degrees = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(degrees)
-        stats = degrees.agg(F.count(F.lit(1)).alias("entities"), F.sum("n").alias("rows"),
-                            F.sum(F.when(F.col("n") > threshold, 1).otherwise(0)).alias("hot")).first()
-        if not stats["entities"]:
-            for df in cached:
-                df.unpersist()
-            raise ValueError("no training rows: every rating is null or the input is empty")
-        n_entities[side] = int(stats["entities"])
-        hot = degrees.where(F.col("n") > threshold).select(key) if stats["hot"] else None
-        layouts[side] = fx.plan_layout(rows, side, rank, n_rows=int(stats["rows"]), hot_keys=hot,
-                                       n_hot=int(stats["hot"]), partitions=partitions, persist=True,
+        st = stats[side]
+        n_entities[side] = int(st["entities"])
+        hot = (degrees.where((F.col("side") == side) & (F.col("n") > threshold)).select(F.col("id").alias(key))
+               if st["hot"] else None)
+        layouts[side] = fx.plan_layout(rows, side, rank, n_rows=int(st["rows"]), hot_keys=hot,
+                                       n_hot=int(st["hot"]), partitions=partitions, persist=True,
                                        broadcast_bytes=broadcast_bytes)
     try:
         items_path = f"{state_dir}/items/iteration={last}"
-        if last == t0 and not done:
-            if initial_item_factors is not None:
-                start_items = initial_item_factors.select(F.col("item_id").cast("bigint"), "features")
-            else:
-                start_items = fx.init_factors(rows, "item", rank, seed, min_rating, max_rating)
-            start_items.write.mode("overwrite").parquet(items_path)
-        items = spark.read.parquet(items_path).select("item_id", "features")
+        if last > t0 or done or initial_item_factors is not None:
+            if last == t0 and not done:
+                initial_item_factors.select(F.col("item_id").cast("bigint"), "features") \
+                    .write.mode("overwrite").parquet(items_path)
+            items = spark.read.parquet(items_path).select("item_id", "features")
+        else:
+            # Seeded starting vectors are a pure function of the ids: recomputed, not stored.
+            items = fx.init_factors(rows, "item", rank, seed, min_rating, max_rating)
 
         t = last
         while t < max_iter and not stopped:
