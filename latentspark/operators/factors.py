@@ -91,6 +91,7 @@ class SideLayout:
     n_buckets: int
     _routes: DataFrame | None = None
     _cached: list = field(default_factory=list)
+    _shared: list = field(default_factory=list)
 
     @property
     def key(self) -> str:
@@ -110,10 +111,19 @@ class SideLayout:
             self._routes = routes
         return self._routes
 
+    def share(self, value):
+        """Broadcast ``value`` to the tasks; released with the layout."""
+        bc = self.normal.sparkSession.sparkContext.broadcast(value)
+        self._shared.append(bc)
+        return bc
+
     def release(self) -> None:
         for df in self._cached:
             df.unpersist()
         self._cached.clear()
+        for bc in self._shared:
+            bc.destroy()
+        self._shared.clear()
 
 
 def plan_layout(rows: DataFrame, side: str, rank: int, *, n_rows: int | None = None,
@@ -176,10 +186,13 @@ def _run_side(layout: SideLayout, fixed: DataFrame, n_fixed: int | None, *, mode
     fixed = _fixed_side(fixed, other)
     small = n_fixed is not None and n_fixed * row_bytes(rank) <= broadcast_bytes
     if small:
-        joined = layout.normal.join(F.broadcast(fixed), other)
-        out = (joined.select("bucket", F.col(key).alias("key"), "rating", "features")
-               .groupBy("bucket")
-               .applyInArrow(kernels.grouped(mode=mode, rank=rank, reg=reg, with_sse=with_sse), schema))
+        # The fixed table is small (checked): every task gets it once as a NumPy matrix and
+        # looks vectors up itself, so rating rows travel to Python as three numbers each.
+        lookup = layout.share(kernels.fixed_vectors(fixed.toArrow(), other, rank))
+        rows = layout.normal.select("bucket", F.col(key).alias("key"), F.col(other).alias("other"), "rating")
+        out = (rows.groupBy("bucket")
+               .applyInArrow(kernels.grouped_lookup(lookup, mode=mode, rank=rank, reg=reg, with_sse=with_sse),
+                             schema))
     else:
         routed = (layout.routes().join(fixed, other)
                   .select(F.col("bucket").alias("route_bucket"), F.col(other).alias("other"), "features"))
@@ -188,10 +201,13 @@ def _run_side(layout: SideLayout, fixed: DataFrame, n_fixed: int | None, *, mode
                .applyInArrow(kernels.cogrouped(mode=mode, rank=rank, reg=reg, with_sse=with_sse),
                              schema))
     if layout.hot is not None:
-        hot_fixed = F.broadcast(fixed) if small else fixed
-        hot_rows = (layout.hot.join(hot_fixed, other)
-                    .select(F.col(key).alias("key"), "rating", "features"))
-        partials = hot_rows.mapInArrow(kernels.partials(rank=rank), EQUATION_SCHEMA)
+        if small:
+            hot_rows = layout.hot.select(F.col(key).alias("key"), F.col(other).alias("other"), "rating")
+            partials = hot_rows.mapInArrow(kernels.partials_lookup(lookup, rank=rank), EQUATION_SCHEMA)
+        else:
+            hot_rows = (layout.hot.join(fixed, other)
+                        .select(F.col(key).alias("key"), "rating", "features"))
+            partials = hot_rows.mapInArrow(kernels.partials(rank=rank), EQUATION_SCHEMA)
         merged = partials.groupBy("key").applyInArrow(
             kernels.merged(mode=mode, rank=rank, reg=reg, with_sse=with_sse), schema)
         out = out.unionByName(merged)

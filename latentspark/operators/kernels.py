@@ -224,6 +224,57 @@ def lookup_vectors(wanted: np.ndarray, ids: np.ndarray, x: np.ndarray) -> tuple[
     return x[order[pos_clipped]], found
 
 
+def fixed_vectors(table: pa.Table, id_column: str, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fixed side of a half-step as plain arrays: sorted ids and their vectors.
+
+    Plain NumPy arrays (not an object of this package) so that tasks can load the
+    broadcast without importing anything but NumPy.
+    """
+    ids = _numpy(table.column(id_column)).astype(np.int64)
+    x = vectors(table.column("features"), rank)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], np.ascontiguousarray(x[order])
+
+
+def _lookup(fixed: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ids, x = fixed
+    if len(ids) == 0:
+        return np.zeros((len(wanted), x.shape[1] if x.ndim == 2 else 0)), np.zeros(len(wanted), bool)
+    pos = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    return x[pos], ids[pos] == wanted
+
+
+def _rows_with_vectors(table, fixed: tuple[np.ndarray, np.ndarray]):
+    keys = _numpy(table.column("key")).astype(np.int64)
+    others = _numpy(table.column("other")).astype(np.int64)
+    ratings = _numpy(table.column("rating")).astype(np.float64)
+    x, found = _lookup(fixed, others)
+    return keys[found], ratings[found], x[found]
+
+
+def grouped_lookup(shared, *, mode: str, rank: int, reg: float, with_sse: bool):
+    """For one bucket of rows (key, other, rating), with the fixed vectors broadcast."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, ratings, x = _rows_with_vectors(table, shared.value)
+        if mode == "solve":
+            return solve_rows(keys, ratings, x, reg, with_sse)
+        return equation_rows(keys, ratings, x)
+    return run
+
+
+def partials_lookup(shared, *, rank: int):
+    """Partial normal equations of salted entities, vectors looked up in the broadcast."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def with_vectors():
+            for batch in batches:
+                keys, ratings, x = _rows_with_vectors(batch, shared.value)
+                yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64()),
+                                                  "rating": pa.array(ratings, pa.float64()),
+                                                  "features": list_column(x)})
+        yield from partial_equations(with_vectors(), rank)
+    return run
+
+
 # Entry points handed to Spark's Arrow functions. Each factory returns a closure with
 # Arrow type hints; like the rest of this module they need only NumPy and PyArrow.
 
