@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -19,7 +21,7 @@ def duck(sql: str, scale: str, tables=("ratings", "rating_lines", "block_lines",
     for t in tables:
         path = os.path.join(data_dir(scale), f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con.execute(sql).fetchall()
 
 
 def _norm(v):
@@ -31,8 +33,16 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "date") and not isinstance(v, str) and type(v).__name__ == "Timestamp":
-        return v.to_pydatetime()
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (np.floating,)):
+        return float(v)
     return v
 
 
