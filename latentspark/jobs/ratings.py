@@ -46,3 +46,44 @@ def item_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.validate_ratings(read_table(spark, data_dir, "ratings"))
+
+
+# DuckDB statements of the same results over the ``ratings`` table.
+_TRAINING_SQL = "SELECT user_id, item_id, rating FROM ratings WHERE rating IS NOT NULL"
+
+USER_INDEX_SQL = f"""
+SELECT user_id, dense_rank() OVER (ORDER BY user_id) - 1 AS idx
+FROM (SELECT DISTINCT user_id FROM ({_TRAINING_SQL}))
+"""
+
+ITEM_INDEX_SQL = f"""
+SELECT item_id, dense_rank() OVER (ORDER BY item_id) - 1 AS idx
+FROM (SELECT DISTINCT item_id FROM ({_TRAINING_SQL}) WHERE user_id <= {EXPERIMENT_MAX_USER})
+"""
+
+ENCODE_RATINGS_SQL = f"""
+WITH r AS ({_TRAINING_SQL}),
+u AS (SELECT user_id, dense_rank() OVER (ORDER BY user_id) - 1 AS user_idx FROM (SELECT DISTINCT user_id FROM r)),
+i AS (SELECT item_id, dense_rank() OVER (ORDER BY item_id) - 1 AS item_idx FROM (SELECT DISTINCT item_id FROM r))
+SELECT user_idx, item_idx, rating FROM r JOIN u USING (user_id) JOIN i USING (item_id)
+"""
+
+TRANSPOSE_RATINGS_SQL = f"SELECT item_idx, user_idx, rating FROM ({ENCODE_RATINGS_SQL})"
+
+USER_LINKS_SQL = f"""
+SELECT user_idx, list(item_idx ORDER BY item_idx) AS item_idxs FROM ({ENCODE_RATINGS_SQL}) GROUP BY user_idx
+"""
+
+ITEM_LINKS_SQL = f"""
+SELECT item_idx, list(user_idx ORDER BY user_idx) AS user_idxs FROM ({ENCODE_RATINGS_SQL}) GROUP BY item_idx
+"""
+
+VALIDATE_RATINGS_SQL = """
+SELECT user_id, item_id, rating, rated_on, loaded_at,
+  CASE WHEN rating IS NULL THEN 'null_rating'
+       WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating_out_of_range'
+       WHEN rated_on IS NULL THEN 'null_day'
+       WHEN row_number() OVER (PARTITION BY user_id, item_id, rating, rated_on, loaded_at) > 1 THEN 'repeat'
+  END AS reason
+FROM ratings
+"""

@@ -164,3 +164,36 @@ def score_with_seeded_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     users = fx.init_factors(rows, "user", 2, 123)
     items = fx.init_factors(rows, "item", 2, 123)
     return score_ratings(rows, users, items)
+
+
+# DuckDB statements of the seeded-factor results over the ``ratings`` table.
+def _seeded_sql(side: str, id_col: str, rank: int) -> str:
+    return (f"list_transform(range({rank}), lambda j: 2 + 4 * (('0x' || substr(md5('123:{side}:' || {id_col} || ':' || j),"
+            f" 1, 8))::BIGINT / 4294967296.0))")
+
+
+INIT_USER_FACTORS_SQL = f"""
+SELECT user_id, {_seeded_sql('user', 'user_id', 50)} AS features
+FROM (SELECT DISTINCT user_id FROM ratings WHERE rating IS NOT NULL)
+"""
+
+INIT_ITEM_FACTORS_SQL = f"""
+SELECT item_id, {_seeded_sql('item', 'item_id', 50)} AS features
+FROM (SELECT DISTINCT item_id FROM ratings WHERE rating IS NOT NULL)
+"""
+
+SCORE_RATINGS_SQL = f"""
+WITH r AS (SELECT user_id, item_id, rating FROM ratings WHERE rating IS NOT NULL),
+s AS (SELECT *, {_seeded_sql('user', 'user_id', 2)} AS p, {_seeded_sql('item', 'item_id', 2)} AS q FROM r)
+SELECT user_id, item_id, rating, p[1] * q[1] + p[2] * q[2] AS prediction, rating - (p[1] * q[1] + p[2] * q[2]) AS residual
+FROM s
+"""
+
+RATING_PRODUCTS_SQL = f"""
+WITH r AS (SELECT user_id, item_id, rating FROM ratings WHERE rating IS NOT NULL),
+q AS (SELECT item_id, unnest({_seeded_sql('item', 'item_id', 50)}) AS v, unnest(range(50)) AS j
+      FROM (SELECT DISTINCT item_id FROM r))
+SELECT user_id, list(s ORDER BY j) AS rhs
+FROM (SELECT user_id, j, sum(rating * v) AS s FROM r JOIN q USING (item_id) GROUP BY user_id, j)
+GROUP BY user_id
+"""

@@ -112,3 +112,49 @@ SELECT run_id, iteration, arg_min(cost, line_no) AS cost, arg_min(delta, line_no
        max(delta_delta) AS delta_delta, CAST(min(line_no) AS INTEGER) AS first_line_no
 FROM hits GROUP BY run_id, iteration
 """
+
+_COSTS_SQL = r"""
+WITH hits AS (
+  SELECT run_id, line_no,
+         CAST(regexp_extract(value, 'Iteration\((\d+)\) Cost: (\S+) Delta: (\S+)', 1) AS INTEGER) AS iteration,
+         CAST(regexp_extract(value, 'Iteration\((\d+)\) Cost: (\S+) Delta: (\S+)', 2) AS DOUBLE) AS cost
+  FROM cost_logs WHERE regexp_matches(value, 'Iteration\(\d+\) Cost: \S+ Delta: \S+')),
+costs AS (SELECT run_id, iteration, arg_min(cost, line_no) AS cost FROM hits GROUP BY run_id, iteration)
+"""
+
+CONVERGENCE_SQL = _COSTS_SQL + """,
+d AS (SELECT *, abs(cost - coalesce(lag(cost) OVER w, 0)) AS delta,
+             row_number() OVER w = 1 AS first
+      FROM costs WINDOW w AS (PARTITION BY run_id ORDER BY iteration)),
+e AS (SELECT *, lag(delta) OVER (PARTITION BY run_id ORDER BY iteration) AS prev_delta FROM d),
+f AS (SELECT *, CASE WHEN NOT first AND delta <> 0 THEN abs(delta - prev_delta) / delta END AS delta_delta FROM e)
+SELECT run_id, iteration, cost, delta, delta_delta,
+       NOT first AND NOT isnan(delta) AND NOT isnan(cost)
+         AND coalesce(CASE WHEN delta = 0 THEN prev_delta = 0
+                           ELSE delta_delta < 0.05 AND NOT isnan(delta_delta) END, false) AS converged
+FROM f
+"""
+
+COST_LOG_CONVERGENCE_SQL = _COSTS_SQL + """,
+d AS (SELECT *, abs(cost - coalesce(lag(cost) OVER w, 0)) AS delta
+      FROM costs WINDOW w AS (PARTITION BY run_id ORDER BY iteration)),
+e AS (SELECT *, abs(delta - coalesce(lag(delta) OVER (PARTITION BY run_id ORDER BY iteration),
+                                     1.7976931348623157e308)) AS num FROM d),
+f AS (SELECT *, CASE WHEN isnan(num) OR isnan(delta) THEN 'NaN'::DOUBLE
+                     WHEN delta <> 0 THEN num / delta
+                     WHEN num > 0 THEN 'Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END AS dd FROM e),
+runs AS (SELECT run_id, max(iteration) AS iterations,
+                min(iteration) FILTER (WHERE isnan(dd) OR dd < 0.05) AS stop_iteration,
+                bool_or(isnan(cost)) AS has_nan
+         FROM f GROUP BY run_id)
+SELECT r.run_id, r.iterations, r.stop_iteration,
+       (SELECT bool_or(value LIKE '%Cost History%') FROM cost_logs c WHERE c.run_id = r.run_id) AS finished,
+       r.has_nan
+FROM runs r
+"""
+
+COST_LOG_REGRESSIONS_SQL = _COSTS_SQL + """
+SELECT run_id, iteration, cost, previous_cost FROM (
+  SELECT *, lag(cost) OVER (PARTITION BY run_id ORDER BY iteration) AS previous_cost FROM costs)
+WHERE cost > previous_cost AND NOT isnan(cost) AND NOT isnan(previous_cost)
+"""
