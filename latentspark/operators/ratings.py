@@ -83,15 +83,19 @@ def validate_ratings(ratings: DataFrame) -> DataFrame:
     """Every ratings row with the first failing check as ``reason`` (null when it passes).
 
     Checks in order: null rating, rating outside 1..5, null day, and 'repeat' for every copy
-    but one of rows equal in all five columns. The copies are numbered within a group of
-    equal rows, so a hot group is spread by hashing the whole row, not by one key.
+    but one of rows equal in all five columns. Rows get an id, materialized once; the
+    smallest id of each set of equal passing rows is kept (a grouped minimum, combined
+    map-side, so a set of copies holding a third of all rows is never gathered in one
+    task), and the kept ids are joined back on the unique id.
     """
     reason = (F.when(F.col("rating").isNull(), "null_rating")
               .when(~F.col("rating").between(1, 5), "rating_out_of_range")
               .when(F.col("rated_on").isNull(), "null_day"))
-    checked = ratings.select(*RATING_COLUMNS, reason.alias("_first"))
-    copy_no = F.row_number().over(Window.partitionBy(*RATING_COLUMNS, "_first").orderBy(F.lit(1)))
-    return checked.select(
+    tagged = checkpointed(ratings.select(*RATING_COLUMNS, reason.alias("_first"),
+                                         F.monotonically_increasing_id().alias("_rid")))
+    kept = (tagged.where(F.col("_first").isNull()).groupBy(*RATING_COLUMNS)
+            .agg(F.min("_rid").alias("_rid")).select("_rid", F.lit(True).alias("_kept")))
+    return tagged.join(kept, "_rid", "left").select(
         *RATING_COLUMNS,
         F.when(F.col("_first").isNotNull(), F.col("_first"))
-        .when(copy_no > 1, F.lit("repeat")).alias("reason"))
+        .when(F.col("_kept").isNull(), F.lit("repeat")).alias("reason"))

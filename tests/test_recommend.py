@@ -75,7 +75,7 @@ def test_residuals_and_holdout(spark, model):
     keys = {(r["user_id"], r["item_id"]) for r in held.collect()}
     assert all((u + 7 * i) % 10 == 0 for u, i in keys)
     err = recommend.holdout_error(held, uf, itf).first()
-    assert err["n_held"] == len(keys) or err["n_held"] == held.count()
+    assert err["n_held"] == held.count()
 
 
 def test_long_form_export(spark, model):
@@ -85,3 +85,10 @@ def test_long_form_export(spark, model):
     neg_zero = spark.createDataFrame([(7, [-0.0, 1.0, 2.0])], "user_id long, features array<double>")
     row = recommend.long_form(neg_zero, itf.limit(0)).orderBy("component").first()
     assert str(row["value"]) == "0.0"
+
+
+def test_top_n_blocked_path_matches_broadcast_path(spark, model):
+    _, _, _, uf, itf, ratings = model
+    whole = recommend.top_n_recommendations(ratings, uf, itf, n=5, rank=3)
+    blocked = recommend.top_n_recommendations(ratings, uf, itf, n=5, rank=3, limit_bytes=200)
+    assert_same_by_key(blocked, whole, 2, rtol=1e-12)
