@@ -19,7 +19,7 @@ from latentspark.plans.training import FitResult, fit
 # The production training run: rank 50, reg 0.1, at most 10 iterations, users up to 9e9.
 PRODUCTION = dict(rank=50, reg=0.1, max_iter=10, tol=0.05, seed=123)
 PRODUCTION_MAX_USER = 9_000_000_000
-# The reference model the reporting jobs score with: rank 50, reg 1.0, 5 iterations.
+# The model the reporting jobs score with: rank 50, reg 1.0, 5 iterations.
 REPORTING = dict(rank=50, reg=1.0, max_iter=5, tol=0.05, seed=123)
 # Parameters of the one-iteration diagnostics.
 DIAGNOSTIC = dict(rank=50, reg=0.1, seed=123)
@@ -39,7 +39,7 @@ def production_fit(spark: SparkSession, data_dir: str, state_dir: str | None = N
 
 
 def reporting_fit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> FitResult:
-    """The shared reference model; stored once per data version and reused by reports."""
+    """The shared reporting model; stored once per data version and reused by reports."""
     rows = training_ratings(spark, data_dir)
     state_dir = state_dir or model_dir(spark, data_dir, ["ratings"], "reporting", **REPORTING)
     return fit(rows, state_dir=state_dir, **REPORTING)

@@ -154,7 +154,7 @@ def _seeded(side, ids, k, seed=123):
 
 
 def numpy_als(u, i, r, k, reg, iters):
-    """Plain NumPy alternating least squares: the brute-force reference."""
+    """Plain NumPy alternating least squares, the brute-force version of the fit."""
     uids, ui = np.unique(u, return_inverse=True)
     iids, ii = np.unique(i, return_inverse=True)
     q = _seeded("item", iids, k)
