@@ -174,9 +174,26 @@ def solve_equations(keys, n, gram, rhs, rr, reg: float, with_sse: bool) -> pa.Ta
     return _factor_table([keys], [n], [feats], [norms], sses, rank)
 
 
+def _equation_table(acc: dict) -> pa.Table:
+    keys = np.fromiter(acc.keys(), np.int64, len(acc))
+    vals = list(acc.values())
+    return pa.table({
+        "key": pa.array(keys, pa.int64()),
+        "n_rows": pa.array(np.array([v[0] for v in vals], np.int64), pa.int64()),
+        "gram": list_column(np.stack([v[1] for v in vals])),
+        "rhs": list_column(np.stack([v[2] for v in vals])),
+        "sum_sq_rating": pa.array(np.array([v[3] for v in vals]), pa.float64()),
+    })
+
+
 def partial_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
-    """Map-side combine: running normal equations per key over one partition's batches."""
+    """Map-side combine: running normal equations per key over one partition's batches.
+
+    The running sums are emitted and restarted whenever they would exceed the memory budget;
+    partial sums of a key add up to the same total, so this only adds partial rows.
+    """
     acc: dict[int, list] = {}
+    budget = max(1, _GRAM_BYTES // max(1, rank * rank * 8))
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -197,19 +214,12 @@ def partial_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[
                 cur[2] += pr[i]
                 cur[3] += float(prr[i])
             else:
+                if len(acc) >= budget:
+                    yield from _equation_table(acc).to_batches()
+                    acc = {}
                 acc[key] = [int(pn[i]), pg[i].copy(), pr[i].copy(), float(prr[i])]
-    if not acc:
-        return
-    keys = np.fromiter(acc.keys(), np.int64, len(acc))
-    vals = list(acc.values())
-    table = pa.table({
-        "key": pa.array(keys, pa.int64()),
-        "n_rows": pa.array(np.array([v[0] for v in vals], np.int64), pa.int64()),
-        "gram": list_column(np.stack([v[1] for v in vals])),
-        "rhs": list_column(np.stack([v[2] for v in vals])),
-        "sum_sq_rating": pa.array(np.array([v[3] for v in vals]), pa.float64()),
-    })
-    yield from table.to_batches()
+    if acc:
+        yield from _equation_table(acc).to_batches()
 
 
 def lookup_vectors(wanted: np.ndarray, ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -313,16 +323,45 @@ def partials(*, rank: int):
 
 
 def merged(*, mode: str, rank: int, reg: float, with_sse: bool):
-    """Merge the partials of salted entities, then solve or emit the total equations."""
-    def run(table: pa.Table) -> pa.Table:
-        keys, n, gram, rhs, rr = merge_equations(table, rank)
+    """Add up the partials of one salted entity as they stream in, then solve or emit.
+
+    Memory stays at one entity's equations however many partials there are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys, n, gram, rhs, rr = merge_equations(pa.Table.from_batches([batch]), rank)
+            part = {int(k): [int(a), g, b, float(c)] for k, a, g, b, c in zip(keys, n, gram, rhs, rr)}
+            if total is None:
+                total = part
+            else:
+                for k, v in part.items():
+                    if k in total:
+                        cur = total[k]
+                        cur[0] += v[0]
+                        cur[1] = cur[1] + v[1]
+                        cur[2] = cur[2] + v[2]
+                        cur[3] += v[3]
+                    else:
+                        total[k] = v
+        if not total:
+            return
+        keys = np.fromiter(total.keys(), np.int64, len(total))
+        vals = list(total.values())
+        n = np.array([v[0] for v in vals], np.int64)
+        gram = np.stack([v[1] for v in vals])
+        rhs = np.stack([v[2] for v in vals])
+        rr = np.array([v[3] for v in vals])
         if mode == "solve":
-            return solve_equations(keys, n, gram, rhs, rr, reg, with_sse)
-        return pa.table({
-            "key": pa.array(keys, pa.int64()),
-            "n_rows": pa.array(n, pa.int64()),
-            "gram": list_column(gram.reshape(len(keys), rank * rank)),
-            "rhs": list_column(rhs),
-            "sum_sq_rating": pa.array(rr, pa.float64()),
-        })
+            yield from solve_equations(keys, n, gram, rhs, rr, reg, with_sse).to_batches()
+        else:
+            yield from pa.table({
+                "key": pa.array(keys, pa.int64()),
+                "n_rows": pa.array(n, pa.int64()),
+                "gram": list_column(gram.reshape(len(keys), rank * rank)),
+                "rhs": list_column(rhs),
+                "sum_sq_rating": pa.array(rr, pa.float64()),
+            }).to_batches()
     return run
