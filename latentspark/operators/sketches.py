@@ -45,10 +45,10 @@ def approx_top_items(ratings: DataFrame, min_share: float = 0.01, slack: float =
     of per-partition counts); items down to ``min_share - slack`` are reported so that no
     item at the threshold is missed.
     """
-    counts = training_rows(ratings).groupBy("item_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy())
-    return (counts.withColumn("_share", F.col("est_rows") / total)
-            .where(F.col("_share") >= F.lit(min_share - slack)).drop("_share"))
+    rows = training_rows(ratings)
+    total = rows.count()
+    counts = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    return counts.where(F.col("est_rows") >= F.lit((min_share - slack) * total))
 
 
 def approx_user_degree_quantiles(ratings: DataFrame, quantiles=(0.5, 0.9, 0.99),
