@@ -12,10 +12,12 @@ and stops after a converged iteration or at ``max_iter``.
 
 State layout under ``state_dir`` (all parquet, written through Spark):
 
-    items/iteration=t0      given starting item factors (seeded ones are recomputed)
-    users/iteration=t       user factors after iteration t
-    items/iteration=t       item factors after iteration t (with each item's squared error)
-    history/iteration=t.json  the cost row of iteration t, written last
+    items/start/attempt=a              given starting item factors (named in start.json;
+                                       seeded ones are recomputed, not stored)
+    users/iteration=t/attempt=a        user factors after iteration t
+    items/iteration=t/attempt=a        item factors after iteration t (with each item's error)
+    history/iteration=t.json           the cost row of iteration t and the folders of the
+                                       attempt that wrote it; written last
 
 An iteration counts as finished once its history row exists, so a rerun with the same
 ``state_dir`` continues after the last finished iteration and never repeats one. Only
@@ -27,6 +29,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,7 +40,8 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, StringType,
 
 from latentspark.operators import factors as fx
 from latentspark.operators.ratings import training_rows
-from latentspark.session import fresh_state_path, list_children, read_json_records, write_json_record
+from latentspark.session import (fresh_state_path, list_children, path_exists, read_json_records,
+                                 write_json_record)
 
 HISTORY_COLUMNS = ["iteration", "cost", "delta", "delta_delta", "converged"]
 
@@ -52,6 +56,8 @@ _HISTORY_SCHEMA = StructType([
     StructField("item_norm", DoubleType()),
     StructField("params", StringType()),
     StructField("run_iteration", IntegerType()),
+    StructField("users_path", StringType()),
+    StructField("items_path", StringType()),
 ])
 
 
@@ -179,13 +185,13 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
         layouts[side] = fx.plan_layout(rows, side, rank, n_rows=int(st["rows"]), hot_keys=hot,
                                        n_hot=int(st["hot"]), partitions=partitions, persist=True,
                                        broadcast_bytes=broadcast_bytes)
+    token = uuid.uuid4().hex[:12]
     try:
-        items_path = f"{state_dir}/items/iteration={last}"
-        if last > t0 or done or initial_item_factors is not None:
-            if last == t0 and not done:
-                initial_item_factors.select(F.col("item_id").cast("bigint"), "features") \
-                    .write.mode("overwrite").parquet(items_path)
-            items = spark.read.parquet(items_path).select("item_id", "features")
+        if done:
+            items = spark.read.parquet(_record(spark, state_dir, last)["items_path"]).select("item_id", "features")
+        elif initial_item_factors is not None:
+            items = spark.read.parquet(_start_items(spark, state_dir, initial_item_factors, token)) \
+                .select("item_id", "features")
         else:
             # Seeded starting vectors are a pure function of the ids: recomputed, not stored.
             items = fx.init_factors(rows, "item", rank, seed, min_rating, max_rating)
@@ -193,23 +199,25 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
         t = last
         while t < max_iter and not stopped:
             t += 1
+            # Every attempt writes to folders of its own; the history record names the
+            # folders of the attempt that finished, so nothing is ever overwritten.
             users_out = fx.solve_layout(layouts["user"], items, reg, n_fixed=n_entities["item"],
                                         broadcast_bytes=broadcast_bytes)
-            users_path = f"{state_dir}/users/iteration={t}"
-            user_sums = Observation(f"users-{t}")
+            users_path = f"{state_dir}/users/iteration={t}/attempt={token}"
+            user_sums = Observation(f"users-{t}-{token}")
             (users_out.observe(user_sums, F.sum("sq_norm").alias("pn"))
              .select(F.col("key").alias("user_id"), "features", "n_rows", "sq_norm")
-             .write.mode("overwrite").parquet(users_path))
+             .write.parquet(users_path))
             users = spark.read.parquet(users_path)
 
             items_out = fx.solve_layout(layouts["item"], users.select("user_id", "features"), reg,
                                         n_fixed=n_entities["user"], with_sse=True,
                                         broadcast_bytes=broadcast_bytes)
-            items_path = f"{state_dir}/items/iteration={t}"
-            item_sums = Observation(f"items-{t}")
+            items_path = f"{state_dir}/items/iteration={t}/attempt={token}"
+            item_sums = Observation(f"items-{t}-{token}")
             (items_out.observe(item_sums, F.sum("sq_norm").alias("qn"), F.sum("sse").alias("se"))
              .select(F.col("key").alias("item_id"), "features", "n_rows", "sq_norm", "sse")
-             .write.mode("overwrite").parquet(items_path))
+             .write.parquet(items_path))
             items = spark.read.parquet(items_path).select("item_id", "features")
 
             # The sums were observed while the tables were written: no extra pass.
@@ -222,7 +230,8 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
             delta, dd, conv = next_delta(t, cost, prev_cost, prev_delta, tol)
             write_json_record(spark, f"{state_dir}/history/iteration={t:06d}.json", {
                 "iteration": t, "cost": cost, "delta": delta, "delta_delta": dd, "converged": conv,
-                "squared_error": sse, "user_norm": pn, "item_norm": qn, "params": params, "run_iteration": t - t0})
+                "squared_error": sse, "user_norm": pn, "item_norm": qn, "params": params, "run_iteration": t - t0,
+                "users_path": users_path, "items_path": items_path})
             prev_cost, prev_delta, stopped = cost, delta, conv
             if stop_after is not None and t >= stop_after:
                 break
@@ -234,13 +243,26 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
             df.unpersist()
 
 
+def _record(spark: SparkSession, state_dir: str, iteration: int):
+    return _history_table(spark, state_dir).where(F.col("iteration") == iteration).first()
+
+
+def _start_items(spark: SparkSession, state_dir: str, initial: DataFrame, token: str) -> str:
+    """Folder of the given starting item factors, stored once per state folder."""
+    marker = f"{state_dir}/start.json"
+    if path_exists(spark, marker):
+        return spark.read.json(marker).first()["items_path"]
+    path = f"{state_dir}/items/start/attempt={token}"
+    initial.select(F.col("item_id").cast("bigint"), "features").write.parquet(path)
+    write_json_record(spark, marker, {"items_path": path})
+    return path
+
+
 def _result(spark: SparkSession, state_dir: str, last: int, converged: bool,
             final_cost: float | None, t0: int) -> FitResult:
-    if last > t0:
-        users = spark.read.parquet(f"{state_dir}/users/iteration={last}").select("user_id", "features")
-    else:
-        users = spark.createDataFrame([], "user_id bigint, features array<double>")
-    items = spark.read.parquet(f"{state_dir}/items/iteration={last}").select("item_id", "features")
+    record = _record(spark, state_dir, last)
+    users = spark.read.parquet(record["users_path"]).select("user_id", "features")
+    items = spark.read.parquet(record["items_path"]).select("item_id", "features")
     history = _read_history(spark, state_dir, last).where(F.col("iteration") > t0)
     return FitResult(users, items, history, state_dir, last - t0, converged, final_cost)
 

@@ -77,10 +77,8 @@ def write_json_record(spark: SparkSession, path: str, record: dict) -> None:
         out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    if not fs.rename(tmp, final):
-        raise OSError(f"could not commit {path}")
+    if fs.exists(final) or not fs.rename(tmp, final):
+        raise OSError(f"could not commit {path}: it exists already or the rename failed")
 
 
 def read_json_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
