@@ -186,6 +186,7 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
                                        n_hot=int(st["hot"]), partitions=partitions, persist=True,
                                        broadcast_bytes=broadcast_bytes)
     token = uuid.uuid4().hex[:12]
+    pending: list = []
     try:
         if done:
             items = spark.read.parquet(_record(spark, state_dir, last)["items_path"]).select("item_id", "features")
@@ -203,22 +204,27 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
             # folders of the attempt that finished, so nothing is ever overwritten.
             users_out = fx.solve_layout(layouts["user"], items, reg, n_fixed=n_entities["item"],
                                         broadcast_bytes=broadcast_bytes)
+            for df in pending:
+                df.unpersist()
             users_path = f"{state_dir}/users/iteration={t}/attempt={token}"
             user_sums = Observation(f"users-{t}")
-            (users_out.observe(user_sums, F.sum("sq_norm").alias("pn"))
-             .select(F.col("key").alias("user_id"), "features", "n_rows", "sq_norm")
-             .write.parquet(users_path))
-            users = spark.read.parquet(users_path)
+            users, pending = _write_factors(
+                users_out.observe(user_sums, F.sum("sq_norm").alias("pn"))
+                .select(F.col("key").alias("user_id"), "features", "n_rows", "sq_norm"),
+                users_path, small=n_entities["user"] * fx.row_bytes(rank) <= broadcast_bytes)
 
             items_out = fx.solve_layout(layouts["item"], users.select("user_id", "features"), reg,
                                         n_fixed=n_entities["user"], with_sse=True,
                                         broadcast_bytes=broadcast_bytes)
+            for df in pending:
+                df.unpersist()
             items_path = f"{state_dir}/items/iteration={t}/attempt={token}"
             item_sums = Observation(f"items-{t}")
-            (items_out.observe(item_sums, F.sum("sq_norm").alias("qn"), F.sum("sse").alias("se"))
-             .select(F.col("key").alias("item_id"), "features", "n_rows", "sq_norm", "sse")
-             .write.parquet(items_path))
-            items = spark.read.parquet(items_path).select("item_id", "features")
+            items, pending = _write_factors(
+                items_out.observe(item_sums, F.sum("sq_norm").alias("qn"), F.sum("sse").alias("se"))
+                .select(F.col("key").alias("item_id"), "features", "n_rows", "sq_norm", "sse"),
+                items_path, small=n_entities["item"] * fx.row_bytes(rank) <= broadcast_bytes)
+            items = items.select("item_id", "features")
 
             # The sums were observed while the tables were written: no extra pass.
             pn = float(user_sums.get["pn"] or 0.0)
@@ -237,12 +243,31 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
                 break
         return _result(spark, state_dir, t, stopped, prev_cost if t > t0 else None, t0)
     finally:
+        for df in pending:
+            df.unpersist()
         for layout in layouts.values():
             layout.release()
         for df in cached:
             df.unpersist()
 
 
+def _write_factors(table: DataFrame, path: str, small: bool) -> tuple[DataFrame, list]:
+    """Write a factor table; return the frame the next half-step should use and the caches
+    to release once that half-step is planned.
+
+    A small table is kept in memory for the single collect that shares it with the tasks
+    (the solve then refers to the shared arrays, not to this lineage). A large one is read
+    back from the files just written, which cuts the lineage.
+    """
+    spark = table.sparkSession
+    if not small:
+        table.write.parquet(path)
+        return spark.read.parquet(path), []
+    cached = table.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.write.parquet(path)
+    return cached, [cached]
+
+
 def _record(spark: SparkSession, state_dir: str, iteration: int):
     return _history_table(spark, state_dir).where(F.col("iteration") == iteration).first()
 
