@@ -279,7 +279,8 @@ def _start_items(spark: SparkSession, state_dir: str, initial: DataFrame, token:
         return spark.read.json(marker).first()["items_path"]
     path = f"{state_dir}/items/start/attempt={token}"
     initial.select(F.col("item_id").cast("bigint"), "features").write.parquet(path)
-    write_json_record(spark, marker, {"items_path": path})
+    if not write_json_record(spark, marker, {"items_path": path}):
+        return spark.read.json(marker).first()["items_path"]
     return path
 
 

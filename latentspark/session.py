@@ -62,23 +62,28 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
-def write_json_record(spark: SparkSession, path: str, record: dict) -> None:
+def write_json_record(spark: SparkSession, path: str, record: dict) -> bool:
     """Write one small JSON record as a file, atomically: a temporary name, then a rename.
 
-    Used for per-iteration bookkeeping, where a Spark job per record would cost more than
-    the record is worth.
+    Returns False when a record already exists at ``path`` (another attempt committed the
+    same step first); the temporary file this call made is then removed again. Used for
+    per-iteration bookkeeping, where a Spark job per record would cost more than it is worth.
     """
     jvm = spark._jvm
     final = jvm.org.apache.hadoop.fs.Path(path)
     fs = final.getFileSystem(spark._jsc.hadoopConfiguration())
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(final) or not fs.rename(tmp, final):
-        raise OSError(f"could not commit {path}: it exists already or the rename failed")
+    if not fs.exists(final) and fs.rename(tmp, final):
+        return True
+    fs.delete(tmp, False)
+    if fs.exists(final):
+        return False
+    raise OSError(f"could not commit {path}")
 
 
 def read_json_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
