@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from latentspark.operators.objective import convergence
 
 ITERATION_PATTERN = r"Iteration\((\d+)\) Cost: (\S+) Delta: (\S+)(?: DeltaDelta: (\S+))?"
+# A cost record needs only the iteration and its cost.
+COST_PATTERN = r"Iteration\((\d+)\) Cost: (\S+)"
 # The largest double: the "previous delta" before the first iteration of a run.
 MAX_DOUBLE = 1.7976931348623157e308
 
@@ -44,9 +46,18 @@ def parse_cost_logs(logs: DataFrame) -> DataFrame:
         F.min("line_no").cast("int").alias("first_line_no"))
 
 
+def cost_lines(logs: DataFrame) -> DataFrame:
+    """Lines that print an iteration's cost: run_id, line_no, iteration, cost."""
+    value = F.col("value")
+    return logs.where(value.rlike(COST_PATTERN)).select(
+        "run_id", "line_no",
+        F.regexp_extract(value, COST_PATTERN, 1).cast("int").alias("iteration"),
+        _number(F.regexp_extract(value, COST_PATTERN, 2)).alias("cost"))
+
+
 def run_costs(logs: DataFrame) -> DataFrame:
-    """(run_id, iteration, cost), one row per printed iteration."""
-    return parse_cost_logs(logs).select("run_id", "iteration", "cost")
+    """(run_id, iteration, cost), one row per printed iteration (copies count once)."""
+    return cost_lines(logs).groupBy("run_id", "iteration").agg(F.min_by("cost", F.col("line_no")).alias("cost"))
 
 
 def log_convergence(logs: DataFrame, tol: float = 0.05) -> DataFrame:
@@ -116,9 +127,9 @@ FROM hits GROUP BY run_id, iteration
 _COSTS_SQL = r"""
 WITH hits AS (
   SELECT run_id, line_no,
-         CAST(regexp_extract(value, 'Iteration\((\d+)\) Cost: (\S+) Delta: (\S+)', 1) AS INTEGER) AS iteration,
-         CAST(regexp_extract(value, 'Iteration\((\d+)\) Cost: (\S+) Delta: (\S+)', 2) AS DOUBLE) AS cost
-  FROM cost_logs WHERE regexp_matches(value, 'Iteration\(\d+\) Cost: \S+ Delta: \S+')),
+         CAST(regexp_extract(value, 'Iteration\((\d+)\) Cost: (\S+)', 1) AS INTEGER) AS iteration,
+         CAST(regexp_extract(value, 'Iteration\((\d+)\) Cost: (\S+)', 2) AS DOUBLE) AS cost
+  FROM cost_logs WHERE regexp_matches(value, 'Iteration\(\d+\) Cost: \S+')),
 costs AS (SELECT run_id, iteration, arg_min(cost, line_no) AS cost FROM hits GROUP BY run_id, iteration)
 """
 
