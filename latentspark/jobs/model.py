@@ -29,27 +29,34 @@ def _scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
 
 
 def user_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rows, squared error and rmse of the reporting model on its own ratings."""
     scored, _ = _scored(spark, data_dir)
     return recommend.residual_summary(scored, "user_id")
 
 
 def item_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: rows, squared error, rmse and mean residual of the reporting model."""
     scored, _ = _scored(spark, data_dir)
     return recommend.residual_summary(scored, "item_id", with_mean=True)
 
 
 def training_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, squared error and rmse of the reporting model over all training rows, with the iterations
+    it ran."""
     scored, result = _scored(spark, data_dir)
     return recommend.overall_rmse(scored).withColumn("iterations", F.lit(result.iterations).cast("int"))
 
 
 def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the reporting model for the distinct (user, item) pairs of valid incoming flat-
+    file lines; null when a vector is missing."""
     result = reporting_fit(spark, data_dir)
     pairs = valid_rating_lines(read_table(spark, data_dir, "rating_lines"))
     return recommend.predict_pairs(pairs, result.user_factors, result.item_factors)
 
 
 def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the ten unrated items with the highest predicted rating."""
     result = reporting_fit(spark, data_dir)
     rows = training_ratings(spark, data_dir)
     return recommend.top_n_recommendations(rows, result.user_factors, result.item_factors, n=10,
@@ -57,12 +64,14 @@ def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the 100 most-rated items, the ten items with the most similar trained vectors (cosine)."""
     result = reporting_fit(spark, data_dir)
     sources = most_rated(read_table(spark, data_dir, "ratings"), 100).select("item_id")
     return recommend.similar_items(result.item_factors, sources, n=10)
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for users seen only in incoming flat files, solved against the trained item factors."""
     result = reporting_fit(spark, data_dir)
     known = training_ratings(spark, data_dir).select("user_id").distinct()
     lines = valid_rating_lines(read_table(spark, data_dir, "rating_lines"))
@@ -89,6 +98,7 @@ def _holdout_fit(spark: SparkSession, data_dir: str, reg: float, rank: int = REP
 
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error: fit on rows with (user_id + 7 item_id) mod 10 != 0, score the others."""
     error, _ = _holdout_fit(spark, data_dir, REPORTING["reg"])
     return error
 

@@ -16,35 +16,43 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_max_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of users whose raw id is at most 50,000,000, all columns, repeats and nulls kept."""
     return ops.filter_max_user(read_table(spark, data_dir, "ratings"), EXPERIMENT_MAX_USER)
 
 
 def user_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense positions 0..U-1 of the training users in ascending raw id order."""
     return ops.dense_index(_training(spark, data_dir), "user")
 
 
 def item_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense positions of the items rated by users up to the 50,000,000 bound, in ascending raw id order."""
     bounded = ops.filter_max_user(_training(spark, data_dir), EXPERIMENT_MAX_USER)
     return ops.dense_index(bounded, "item")
 
 
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with raw ids replaced by dense positions; every row kept."""
     return ops.encode_ratings(_training(spark, data_dir))
 
 
 def transpose_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded training rows keyed by item position first."""
     return ops.transpose_ratings(ops.encode_ratings(_training(spark, data_dir)))
 
 
 def user_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user position, the ascending list of item positions it rated (repeats kept)."""
     return ops.links(ops.encode_ratings(_training(spark, data_dir)), "user")
 
 
 def item_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item position, the ascending list of user positions that rated it (repeats kept)."""
     return ops.links(ops.encode_ratings(_training(spark, data_dir)), "item")
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ratings row with the first failing check as its reason (null when it passes)."""
     return ops.validate_ratings(read_table(spark, data_dir, "ratings"))
 
 

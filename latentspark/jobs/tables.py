@@ -11,6 +11,7 @@ from latentspark.session import state_path
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one warehouse table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

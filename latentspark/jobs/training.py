@@ -26,12 +26,15 @@ DIAGNOSTIC = dict(rank=50, reg=0.1, seed=123)
 
 
 def training_ratings(spark: SparkSession, data_dir: str, max_user_id: int | None = None) -> DataFrame:
+    """Training rows (non-null rating) as (user_id, item_id, rating), optionally bounded by raw user id."""
     rows = training_rows(read_table(spark, data_dir, "ratings"))
     return filter_max_user(rows, max_user_id).select("user_id", "item_id", "rating")
 
 
 def production_fit(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                    stop_after: int | None = None) -> FitResult:
+    """The production training run (rank 50, reg 0.1, at most 10 iterations), resumable in its state
+    folder."""
     rows = training_ratings(spark, data_dir, PRODUCTION_MAX_USER)
     state_dir = state_dir or model_dir(spark, data_dir, ["ratings"], "production",
                                        max_user_id=PRODUCTION_MAX_USER, **PRODUCTION)
@@ -60,14 +63,17 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost history of the reporting model."""
     return reporting_fit(spark, data_dir).history
 
 
 def fit_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trained user factor table of the reporting model, keyed by raw user id."""
     return reporting_fit(spark, data_dir).user_factors
 
 
 def fit_item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trained item factor table of the reporting model, keyed by raw item id."""
     return reporting_fit(spark, data_dir).item_factors
 
 
@@ -102,30 +108,37 @@ def _one_iteration(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FitRe
 
 
 def initial_item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded rank-50 starting vectors of the training items."""
     return fx.init_factors(training_ratings(spark, data_dir), "item", DIAGNOSTIC["rank"], DIAGNOSTIC["seed"])
 
 
 def init_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded rank-50 vectors of the training users."""
     return fx.init_factors(training_ratings(spark, data_dir), "user", DIAGNOSTIC["rank"], DIAGNOSTIC["seed"])
 
 
 def init_item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded rank-50 vectors of the training items."""
     return initial_item_factors(spark, data_dir)
 
 
 def gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rows and the sum of outer products of its items' seeded vectors (row-major)."""
     rows = training_ratings(spark, data_dir)
     items = fx.init_factors(rows, "item", DIAGNOSTIC["rank"], DIAGNOSTIC["seed"])
     return fx.normal_equations(rows, items, "user", rank=DIAGNOSTIC["rank"]).select("user_id", "n_rows", "gram")
 
 
 def rating_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: the rating-weighted sum of its items' seeded vectors."""
     rows = training_ratings(spark, data_dir)
     items = fx.init_factors(rows, "item", DIAGNOSTIC["rank"], DIAGNOSTIC["seed"])
     return fx.normal_equations(rows, items, "user", rank=DIAGNOSTIC["rank"]).select("user_id", "rhs")
 
 
 def item_gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: rows, sum of outer products and rating-weighted sum of its users' seeded vectors; the
+    hot item's sums are salted."""
     rows = training_ratings(spark, data_dir)
     users = fx.init_factors(rows, "user", DIAGNOSTIC["rank"], DIAGNOSTIC["seed"])
     return fx.normal_equations(rows, users, "item", rank=DIAGNOSTIC["rank"]).select(
@@ -133,27 +146,32 @@ def item_gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solve_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ridge solve per user (reg 0.1) against the seeded item vectors."""
     rows = training_ratings(spark, data_dir)
     items = fx.init_factors(rows, "item", DIAGNOSTIC["rank"], DIAGNOSTIC["seed"])
     return fx.solve_factors(rows, items, "user", DIAGNOSTIC["reg"], rank=DIAGNOSTIC["rank"])
 
 
 def solve_item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item vectors after one full iteration (users solved first, reg 0.1)."""
     _, result = _one_iteration(spark, data_dir)
     return result.item_factors
 
 
 def squared_error_after_one_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared error of all training rows after one iteration."""
     rows, result = _one_iteration(spark, data_dir)
     return squared_error(score_ratings(rows, result.user_factors, result.item_factors))
 
 
 def factor_norms_after_one_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared Frobenius norms of both factor tables after one iteration."""
     _, result = _one_iteration(spark, data_dir)
     return factor_norms(result.user_factors, result.item_factors)
 
 
 def regularized_cost_after_one_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared error, penalty and cost after one iteration."""
     rows, result = _one_iteration(spark, data_dir)
     return regularized_cost(rows, result.user_factors, result.item_factors, DIAGNOSTIC["reg"])
 
