@@ -89,11 +89,13 @@ def factor_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_fit(spark: SparkSession, data_dir: str, reg: float, rank: int = REPORTING["rank"],
-                 max_iter: int = REPORTING["max_iter"], tol: float | None = REPORTING["tol"]):
+                 max_iter: int = REPORTING["max_iter"], tol: float | None = REPORTING["tol"],
+                 by_pair: bool = False):
     rows = training_ratings(spark, data_dir)
-    kept, held = recommend.holdout_split(rows)
+    kept, held = recommend.holdout_split_by_pair(rows) if by_pair else recommend.holdout_split(rows)
     params = dict(rank=rank, reg=reg, max_iter=max_iter, tol=tol, seed=REPORTING["seed"])
-    result = fit(kept, state_dir=model_dir(spark, data_dir, ["ratings"], "holdout", **params), **params)
+    name = "holdout-pairs" if by_pair else "holdout"
+    result = fit(kept, state_dir=model_dir(spark, data_dir, ["ratings"], name, **params), **params)
     return recommend.holdout_error(held, result.user_factors, result.item_factors), result
 
 
@@ -134,14 +136,18 @@ def train_from_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_rank_and_reg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try each valid (rank, reg) of the parameter grid on the hold-out split, with the stop
-    rule as early stopping, and mark the lowest hold-out rmse."""
+    """Try each valid (rank, reg) of the parameter grid on a hold-out split of (user, item)
+    pairs, with the stop rule as early stopping, and mark the lowest hold-out rmse.
+
+    The split hashes the pair, so held-out rows keep their users and items on the training
+    side and every candidate gets a real hold-out error."""
     grid = read_table(spark, data_dir, "fit_params").select("rank", "reg").distinct().collect()
     trials = sorted({(int(g["rank"]), float(g["reg"])) for g in grid
                      if g["reg"] is not None and g["reg"] > 0 and g["rank"] is not None and g["rank"] >= 1})
     out = []
     for rank, reg in trials:
-        error, result = _holdout_fit(spark, data_dir, reg, rank=rank, max_iter=TUNING_MAX_ITER, tol=0.05)
+        error, result = _holdout_fit(spark, data_dir, reg, rank=rank, max_iter=TUNING_MAX_ITER, tol=0.05,
+                                     by_pair=True)
         row = error.first()
         out.append((rank, reg, int(result.iterations), row["rmse"]))
     valid = [t for t in out if t[3] is not None]

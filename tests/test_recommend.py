@@ -92,3 +92,12 @@ def test_top_n_blocked_path_matches_broadcast_path(spark, model):
     whole = recommend.top_n_recommendations(ratings, uf, itf, n=5, rank=3)
     blocked = recommend.top_n_recommendations(ratings, uf, itf, n=5, rank=3, limit_bytes=200)
     assert_same_by_key(blocked, whole, 2, rtol=1e-12)
+
+
+def test_pair_holdout_keeps_repeats_together(spark, model):
+    _, _, rated, _, _, ratings = model
+    kept, held = recommend.holdout_split_by_pair(ratings, modulus=3)
+    kept_pairs = {(r["user_id"], r["item_id"]) for r in kept.collect()}
+    held_pairs = {(r["user_id"], r["item_id"]) for r in held.collect()}
+    assert not kept_pairs & held_pairs
+    assert kept.count() + held.count() == len(rated)
