@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from latentspark.sources.flat import valid_rating_lines
 REG_CANDIDATES = (0.01, 0.1, 1.0, 10.0)
 # Iteration cap of each candidate in the joint rank/reg search (the stop rule may end it sooner).
 TUNING_MAX_ITER = 10
+# Fits of a parameter grid that run at the same time.
+GRID_CONCURRENCY = 4
 # Rows scored when fitting on a sample.
 SAMPLE_TARGET_ROWS = 100_000
 
@@ -105,12 +109,21 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return error
 
 
+def _run_grid(function, items: list) -> list:
+    """Run one fit per grid entry, a few at a time: each fit is a sequence of small Spark
+    jobs, and the scheduler interleaves the jobs of concurrent fits."""
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=min(GRID_CONCURRENCY, len(items))) as pool:
+        return list(pool.map(function, items))
+
+
 def select_reg_by_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each candidate reg on the kept rows; the lowest hold-out rmse wins (ties: larger reg)."""
-    scores = []
-    for reg in REG_CANDIDATES:
+    def score(reg: float) -> tuple[float, float | None]:
         error, _ = _holdout_fit(spark, data_dir, reg)
-        scores.append((float(reg), error.first()["rmse"]))
+        return float(reg), error.first()["rmse"]
+    scores = _run_grid(score, list(REG_CANDIDATES))
     valid = [(r, e) for r, e in scores if e is not None]
     best = min(valid, key=lambda t: (t[1], -t[0]))[0] if valid else None
     return spark.createDataFrame([(r, e, r == best) for r, e in scores], "reg double, rmse double, chosen boolean")
@@ -119,20 +132,20 @@ def select_reg_by_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_from_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job once per parameter-grid row and report how each run ended."""
     grid = read_table(spark, data_dir, "fit_params").orderBy("param_id").collect()
-    out = []
-    for p in grid:
+
+    def run(p) -> tuple:
         if p["reg"] is None or not p["reg"] > 0 or p["rank"] is None or p["rank"] < 1:
-            out.append((int(p["param_id"]), "rejected", None, None, None))
-            continue
+            return int(p["param_id"]), "rejected", None, None, None
         rows = training_ratings(spark, data_dir, p["max_user_id"])
         params = dict(rank=int(p["rank"]), reg=float(p["reg"]), max_iter=int(p["max_iter"]),
                       tol=None if p["tol"] is None else float(p["tol"]), seed=int(p["seed"]))
         state = model_dir(spark, data_dir, ["ratings"], f"grid-{p['param_id']}", max_user_id=p["max_user_id"],
                           **params)
         result = fit(rows, state_dir=state, **params)
-        out.append((int(p["param_id"]), "done", int(result.iterations), result.final_cost, bool(result.converged)))
-    return spark.createDataFrame(out, "param_id bigint, status string, iterations int, final_cost double, "
-                                      "converged boolean")
+        return int(p["param_id"]), "done", int(result.iterations), result.final_cost, bool(result.converged)
+
+    return spark.createDataFrame(_run_grid(run, grid), "param_id bigint, status string, iterations int, "
+                                                       "final_cost double, converged boolean")
 
 
 def tune_rank_and_reg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +157,14 @@ def tune_rank_and_reg(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = read_table(spark, data_dir, "fit_params").select("rank", "reg").distinct().collect()
     trials = sorted({(int(g["rank"]), float(g["reg"])) for g in grid
                      if g["reg"] is not None and g["reg"] > 0 and g["rank"] is not None and g["rank"] >= 1})
-    out = []
-    for rank, reg in trials:
+
+    def trial(pair: tuple[int, float]) -> tuple:
+        rank, reg = pair
         error, result = _holdout_fit(spark, data_dir, reg, rank=rank, max_iter=TUNING_MAX_ITER, tol=0.05,
                                      by_pair=True)
-        row = error.first()
-        out.append((rank, reg, int(result.iterations), row["rmse"]))
+        return rank, reg, int(result.iterations), error.first()["rmse"]
+
+    out = _run_grid(trial, trials)
     valid = [t for t in out if t[3] is not None]
     best = min(valid, key=lambda t: (t[3], t[0], -t[1])) if valid else None
     return spark.createDataFrame([(r, g, i, e, (r, g) == (best[0], best[1]) if best else False) for r, g, i, e in out],
