@@ -20,9 +20,6 @@ import pyarrow as pa
 # Upper bound on the bytes of Gram matrices held at once while solving a group.
 _GRAM_BYTES = 64 * 1024 * 1024
 
-FACTOR_FIELDS = ["n_rows", "features", "sq_norm", "sse"]
-EQUATION_FIELDS = ["n_rows", "gram", "rhs", "sum_sq_rating"]
-
 
 def vectors(column: pa.ChunkedArray | pa.Array, rank: int) -> np.ndarray:
     """A list<double> Arrow column of equal-length vectors as an (n, rank) float64 matrix."""

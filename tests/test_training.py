@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_by_key, data_dir
 from latentspark.operators import factors as fx
 from latentspark.operators.objective import factor_norms, regularized_cost, score_ratings
-from latentspark.plans.training import fit
+from latentspark.plans.training import fit, load_fit
 from latentspark.session import fresh_state_path
 
 # The 14-rating sample matrix: users 1-4, items 29, 57, 156, 172, 174.
@@ -102,6 +102,9 @@ def test_resume_equals_uninterrupted(spark, small):
     straight = fit(small, reg=0.5, max_iter=4, rank=3, tol=None)
     assert_same_by_key(resumed.history, straight.history, 1, rtol=1e-12)
     assert_same_by_key(resumed.user_factors, straight.user_factors, 1, rtol=1e-10)
+    stored = load_fit(spark, state)
+    assert stored.iterations == 4 and stored.final_cost == pytest.approx(resumed.final_cost, rel=1e-15)
+    assert_same_by_key(stored.item_factors, resumed.item_factors, 1, rtol=0)
     with pytest.raises(ValueError):
         fit(small, reg=0.7, max_iter=4, rank=3, tol=None, state_dir=state)
 
