@@ -101,3 +101,11 @@ def test_pair_holdout_keeps_repeats_together(spark, model):
     held_pairs = {(r["user_id"], r["item_id"]) for r in held.collect()}
     assert not kept_pairs & held_pairs
     assert kept.count() + held.count() == len(rated)
+
+
+def test_top_n_with_long_rated_lists_uses_blocks(spark, model, monkeypatch):
+    _, _, _, uf, itf, ratings = model
+    whole = recommend.top_n_recommendations(ratings, uf, itf, n=5, rank=3)
+    monkeypatch.setattr(recommend, "MAX_RATED_PER_USER_ROW", 2)
+    blocked = recommend.top_n_recommendations(ratings, uf, itf, n=5, rank=3)
+    assert_same_by_key(blocked, whole, 2, rtol=1e-12)
