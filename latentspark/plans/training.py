@@ -241,7 +241,8 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
             prev_cost, prev_delta, stopped = cost, delta, conv
             if stop_after is not None and t >= stop_after:
                 break
-        return _result(spark, state_dir, t, stopped, prev_cost if t > t0 else None, t0)
+        return _result(spark, state_dir, t, stopped, prev_cost if t > t0 else None, t0,
+                       paths=(users_path, items_path) if t > last else None)
     finally:
         for df in pending:
             df.unpersist()
@@ -285,10 +286,12 @@ def _start_items(spark: SparkSession, state_dir: str, initial: DataFrame, token:
 
 
 def _result(spark: SparkSession, state_dir: str, last: int, converged: bool,
-            final_cost: float | None, t0: int) -> FitResult:
-    record = _record(spark, state_dir, last)
-    users = spark.read.parquet(record["users_path"]).select("user_id", "features")
-    items = spark.read.parquet(record["items_path"]).select("item_id", "features")
+            final_cost: float | None, t0: int, paths: tuple[str, str] | None = None) -> FitResult:
+    if paths is None:
+        record = _record(spark, state_dir, last)
+        paths = (record["users_path"], record["items_path"])
+    users = spark.read.parquet(paths[0]).select("user_id", "features")
+    items = spark.read.parquet(paths[1]).select("item_id", "features")
     history = _read_history(spark, state_dir, last).where(F.col("iteration") > t0)
     return FitResult(users, items, history, state_dir, last - t0, converged, final_cost)
 
