@@ -32,7 +32,7 @@ SYMBOL_WORDS = 400
 DIMENSIONS = 16
 BATCH = 8192
 NOISE = 64
-STEP = 0.1
+STEP = 0.02
 #: Tasks that each train on their share of the text before their models are averaged.
 LEARNERS_PER_CORE = 2
 
@@ -59,6 +59,16 @@ def contexts(symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return one, two
 
 
+def summed(rows: np.ndarray, symbols: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each symbol."""
+    order = np.argsort(symbols, kind="stable")
+    own = symbols[order]
+    starts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+    total = np.zeros((size, rows.shape[1]), np.float32)
+    total[own[starts]] = np.add.reduceat(rows[order], starts)
+    return total
+
+
 def train_nce(model: dict[str, np.ndarray], symbols: np.ndarray, end: int, noise: np.ndarray, random: np.random.Generator) -> None:
     """One pass of noise-contrastive estimation over a run of symbols, changing ``model``.
 
@@ -66,7 +76,7 @@ def train_nce(model: dict[str, np.ndarray], symbols: np.ndarray, end: int, noise
     bias. Each is told apart from ``NOISE`` symbols drawn from ``noise``, shared by a batch.
     """
     first, second = contexts(symbols, end)
-    log_noise = np.log(NOISE * noise)
+    log_noise = np.log(NOISE * noise).astype(np.float32)
     size = len(noise)
     for at in range(0, len(symbols), BATCH):
         w, c1, c2 = symbols[at:at + BATCH], first[at:at + BATCH], second[at:at + BATCH]
@@ -79,13 +89,9 @@ def train_nce(model: dict[str, np.ndarray], symbols: np.ndarray, end: int, noise
         up = (1 - right).astype(np.float32)
         back = up[:, None] * target - wrong @ other
         rate = STEP / math.sqrt(len(w))
-        grow = np.zeros_like(model["word"])
-        np.add.at(grow, w, up[:, None] * predicted)
-        np.add.at(grow, drawn, -(wrong.T @ predicted))
+        grow = summed(up[:, None] * predicted, w, size) - summed(wrong.T @ predicted, drawn, size)
         bias = np.bincount(w, up, size) - np.bincount(drawn, wrong.sum(0), size)
-        seen = np.zeros_like(model["context"])
-        np.add.at(seen, c1, back * model["near"])
-        np.add.at(seen, c2, back * model["far"])
+        seen = summed(back * model["near"], c1, size) + summed(back * model["far"], c2, size)
         near, far = (back * r1).sum(0), (back * r2).sum(0)
         for name, change in (("word", grow), ("bias", bias), ("context", seen), ("near", near), ("far", far)):
             model[name] += (rate * np.clip(change, -50, 50)).astype(np.float32)

@@ -141,7 +141,7 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str) -> dict[str, float
     """Words and word beginnings that mark documents with label 1, each with its log odds.
 
     A unit counts if it is so much more frequent there that chance would not explain it among all
-    units tried. Of a beginning and a longer unit that starts with it, the more telling one stays.
+    units tried.
     """
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
     every = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(
@@ -156,16 +156,30 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str) -> dict[str, float
     share = bad / (bad + good)
     p, n = F.col("p"), F.col("n")
     q = n - p
-    gain = 2 * (p * F.log(p / (n * share)) + F.when(q > 0, q * F.log(q / (n * (1 - share)))).otherwise(0.0))
-    odds = F.log((p + 0.5) / (bad + 1)) - F.log((q + 0.5) / (good + 1))
-    found = (counts.select("unit", "n", gain.alias("gain"), odds.alias("odds")).where("odds > 2")
-             .orderBy(F.desc("gain"), "unit").limit(LEXICON_SIZE).collect())
-    least = 2 * math.log(max(2, 100 * (bad + good)))
-    lexicon: dict[str, float] = {}
-    for row in found:
-        bare = row["unit"].rstrip("*")
-        if row["gain"] >= least and not any(bare.startswith(u.rstrip("*")) or u.startswith(bare) for u in lexicon):
-            lexicon[row["unit"]] = float(row["odds"])
+    gain = p * F.log(p / (n * share)) + F.when(q > 0, q * F.log(q / (n * (1 - share)))).otherwise(0.0)
+    tried = [r["unit"] for r in counts.where(p > n * share).orderBy(gain.desc(), "unit").limit(LEXICON_SIZE).collect()]
+    rows = docs.select("y", F.array_intersect("units", F.array(*map(F.lit, tried))).alias("units")).collect()
+    place = {u: i for i, u in enumerate(tried)}
+    has, y = np.zeros((len(rows), len(tried)), bool), np.array([r["y"] for r in rows], bool)
+    for i, row in enumerate(rows):
+        has[i, [place[u] for u in row["units"]]] = True
+
+    # The most telling unit enters; the next must tell something about the documents without it.
+    # So the other words of a document that has many copies are not taken for insults.
+    p, n = has[y].sum(0), has.sum(0)
+    odds = np.log((p + 0.5) / (bad + 1)) - np.log((n - p + 0.5) / (good + 1))
+    least, lexicon, left = math.log(100 * (bad + good)), {}, np.ones(len(rows), bool)
+    while y[left].any():
+        p, n = has[left & y].sum(0), has[left].sum(0)
+        share = y[left].mean()
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gains = p * np.log(p / (n * share)) + np.where(n > p, (n - p) * np.log((n - p) / (n * (1 - share))), 0)
+        gains = np.where((p > n * share) & (odds > 2), np.nan_to_num(gains), 0)
+        best = int(gains.argmax())
+        if gains[best] < least:
+            break
+        lexicon[tried[best]] = float(odds[best])
+        left &= ~has[:, best]
     return lexicon
 
 

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PROJECTIONS = 48
+PROJECTIONS = 64
 SEED = 42
 #: Share of the projections in which a vector must fall into the query's window to be verified.
 THRESHOLD = 0.7
 #: Half the first window's width, and its growth by round, in units of the vectors' spread.
-FIRST_REACH, GROWTH = 0.5, 1.3
+FIRST_REACH, GROWTH = 0.7, 1.1
 #: Vectors are verified until this share of a block has been (and enough for the answer).
-VERIFIED = 0.12
+VERIFIED = 0.25
+#: Places in a sorted array are 16-bit numbers, so a block stays well under 65,536 vectors.
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 
 
@@ -33,38 +34,37 @@ class CollisionIndex:
         rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))
         self.directions = np.random.default_rng(SEED).normal(size=(vectors.shape[1] + 1, projections))
         values = np.column_stack([vectors, rest]) @ self.directions
-        self.order = np.argsort(values, axis=0, kind="stable").T.astype(np.int32).copy()
         self.sorted = np.sort(values, axis=0).T.copy()
+        # Where each vector stands in each sorted array.
+        self.places = np.argsort(np.argsort(values, axis=0, kind="stable"), axis=0).T.astype(np.uint16).copy()
         self.spread = float(values.std()) or 1.0
         self.longest = longest
 
     def candidates(self, queries: np.ndarray, least: int) -> list[np.ndarray]:
         """For each query, the vectors that share enough windows with it.
 
-        The windows around the query grow round by round, and each round counts only what it adds,
-        until ``least`` vectors or a set share of the block have reached the threshold.
+        A window is a stretch of a sorted array around the query. All windows grow round by round
+        until ``least`` vectors or a set share of the block are in enough of them.
         """
         scale = self.longest / np.sqrt((queries ** 2).sum(1, keepdims=True))
         centres = np.column_stack([queries * scale, np.zeros(len(queries))]) @ self.directions
-        projections, n = self.order.shape
+        projections, n = self.places.shape
         wanted = min(n, max(least, int(VERIFIED * n)))
         needed = int(np.ceil(THRESHOLD * projections))
-        counts = np.zeros((len(queries), n), np.uint8)
-        low = np.stack([np.searchsorted(self.sorted[j], centres[:, j]) for j in range(projections)], 1)
-        high, active, reach = low.copy(), np.arange(len(queries)), FIRST_REACH * self.spread
+        found: list[np.ndarray] = [np.arange(0)] * len(queries)
+        active, reach = np.arange(len(queries)), FIRST_REACH * self.spread
         while len(active):
-            for j in range(projections):
-                lows = np.searchsorted(self.sorted[j], centres[active, j] - reach)
-                highs = np.searchsorted(self.sorted[j], centres[active, j] + reach, "right")
-                order = self.order[j]
-                for q, a, b, c, d in zip(active.tolist(), lows.tolist(), low[active, j].tolist(), high[active, j].tolist(), highs.tolist()):
-                    row = counts[q]
-                    row[order[a:b]] += 1
-                    row[order[c:d]] += 1
-                low[active, j], high[active, j] = lows, highs
-            active = active[(counts[active] >= needed).sum(1) < wanted]
-            reach *= GROWTH
-        return [np.flatnonzero(c >= needed) for c in counts]
+            low = np.stack([np.searchsorted(s, centres[active, j] - reach) for j, s in enumerate(self.sorted)], 1)
+            high = np.stack([np.searchsorted(s, centres[active, j] + reach, "right") for j, s in enumerate(self.sorted)], 1)
+            more = []
+            for q, a, b in zip(active.tolist(), low.astype(np.uint16), (high - low).astype(np.uint16)):
+                # Places before a window wrap round to large numbers.
+                within = (self.places - a[:, None]) < b[:, None]
+                found[q] = np.flatnonzero(within.view(np.uint8).sum(0, dtype=np.uint8) >= needed)
+                if len(found[q]) < wanted:
+                    more.append(q)
+            active, reach = np.array(more, int), reach * GROWTH
+        return found
 
 
 def _usable(vector: Column) -> Column:

@@ -90,7 +90,7 @@ def test_language_model_scores(spark):
 
 def test_url_filter(spark):
     urls = [("https://Shop.Example.com/en/1?x=1", "block", "example.com/en/"), ("http://www.example.com/en/2", "allow", "www.example.com/en/"),
-            ("http://a.net/es/1#x", "block", "net/es/"), ("http://com/?q", "block", None), ("http://com/", "allow", "com/"), (None, "allow", None), ("nothing", "allow", None),
+            ("http://a.net/es/1#x", "block", "net/es/"), ("http://com?q/", "allow", None), ("http://com/", "allow", "com/"), (None, "allow", None), ("nothing", "allow", None),
             ("http://x.org?a/b", "allow", None), ("http://telecom/", "allow", None)]
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     # Labelled and open URLs under the path "spam", made up so that the path decides.
