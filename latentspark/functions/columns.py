@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _HASH_RANGE = 4294967296.0
 
 # Text of a signed integer as the rating files write it: optional minus, ASCII digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def strip_one_cr(value: Column) -> Column:

@@ -93,18 +93,16 @@ def factor_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_fit(spark: SparkSession, data_dir: str, reg: float, rank: int = REPORTING["rank"],
-                 max_iter: int = REPORTING["max_iter"], tol: float | None = REPORTING["tol"],
-                 by_pair: bool = False):
+                 max_iter: int = REPORTING["max_iter"], tol: float | None = REPORTING["tol"]):
     rows = training_ratings(spark, data_dir)
-    kept, held = recommend.holdout_split_by_pair(rows) if by_pair else recommend.holdout_split(rows)
+    kept, held = recommend.holdout_split(rows)
     params = dict(rank=rank, reg=reg, max_iter=max_iter, tol=tol, seed=REPORTING["seed"])
-    name = "holdout-pairs" if by_pair else "holdout"
-    result = fit(kept, state_dir=model_dir(spark, data_dir, ["ratings"], name, **params), **params)
+    result = fit(kept, state_dir=model_dir(spark, data_dir, ["ratings"], "holdout-pairs", **params), **params)
     return recommend.holdout_error(held, result.user_factors, result.item_factors), result
 
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out error: fit on rows with (user_id + 7 item_id) mod 10 != 0, score the others."""
+    """Hold-out error: fit on about nine tenths of the (user, item) pairs, score the rows of the others."""
     error, _ = _holdout_fit(spark, data_dir, REPORTING["reg"])
     return error
 
@@ -160,8 +158,7 @@ def tune_rank_and_reg(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trial(pair: tuple[int, float]) -> tuple:
         rank, reg = pair
-        error, result = _holdout_fit(spark, data_dir, reg, rank=rank, max_iter=TUNING_MAX_ITER, tol=0.05,
-                                     by_pair=True)
+        error, result = _holdout_fit(spark, data_dir, reg, rank=rank, max_iter=TUNING_MAX_ITER, tol=0.05)
         return rank, reg, int(result.iterations), error.first()["rmse"]
 
     out = _run_grid(trial, trials)

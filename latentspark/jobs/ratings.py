@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latentspark.jobs.tables import read_table
+from latentspark.operators import history
 from latentspark.operators import ratings as ops
+from latentspark.session import fresh_state_path
 
 # User bound of the small experiments: raw user ids up to 50 million.
 EXPERIMENT_MAX_USER = 50_000_000
@@ -52,8 +55,30 @@ def item_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ratings row with the first failing check as its reason (null when it passes)."""
-    return ops.validate_ratings(read_table(spark, data_dir, "ratings"))
+    """Write the rows that pass every check as a clean ratings table and the others, with the first
+    check that they fail, to a quarantine table. Returns both; ``reason`` is null for clean rows."""
+    clean, quarantine = write_validated(read_table(spark, data_dir, "ratings"), fresh_state_path(spark, "validated"))
+    return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantine)
+
+
+def write_validated(ratings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Check ``ratings`` and write ``clean`` and ``quarantine`` tables below ``folder``; returns both."""
+    checked = ops.validate_ratings(ratings)
+    # One pass writes both, so exactly one copy of a repeated row passes.
+    kind = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("kind", kind).write.partitionBy("kind").parquet(folder)
+    reader = ratings.sparkSession.read.schema(checked.schema)
+    return reader.parquet(f"{folder}/kind=clean").drop("reason"), reader.parquet(f"{folder}/kind=quarantine")
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user thought of each item, and from when until when."""
+    return history.rating_history(read_table(spark, data_dir, "ratings"))
+
+
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's monthly mean rating and its change against the item's long-run mean."""
+    return history.rating_drift(read_table(spark, data_dir, "ratings"))
 
 
 # DuckDB statements of the same results over the ``ratings`` table.

@@ -62,6 +62,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of all files below ``path`` (empty when it does not exist)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        found.append(str(files.next().getPath().toString()))
+    return found
+
+
 def write_json_record(spark: SparkSession, path: str, record: dict) -> bool:
     """Write one small JSON record as a file, atomically: a temporary name, then a rename.
 

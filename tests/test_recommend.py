@@ -1,3 +1,4 @@
+import hashlib
 import numpy as np
 import pytest
 
@@ -73,7 +74,7 @@ def test_residuals_and_holdout(spark, model):
     kept, held = recommend.holdout_split(ratings)
     assert kept.count() + held.count() == len(rated)
     keys = {(r["user_id"], r["item_id"]) for r in held.collect()}
-    assert all((u + 7 * i) % 10 == 0 for u, i in keys)
+    assert all(int(hashlib.md5(f"{u}:{i}".encode()).hexdigest()[:8], 16) % 10 == 0 for u, i in keys)
     err = recommend.holdout_error(held, uf, itf).first()
     assert err["n_held"] == held.count()
 
@@ -96,7 +97,7 @@ def test_top_n_blocked_path_matches_broadcast_path(spark, model):
 
 def test_pair_holdout_keeps_repeats_together(spark, model):
     _, _, rated, _, _, ratings = model
-    kept, held = recommend.holdout_split_by_pair(ratings, modulus=3)
+    kept, held = recommend.holdout_split(ratings, modulus=3)
     kept_pairs = {(r["user_id"], r["item_id"]) for r in kept.collect()}
     held_pairs = {(r["user_id"], r["item_id"]) for r in held.collect()}
     assert not kept_pairs & held_pairs

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_by_key, assert_same_rows, data_dir, duck
-from latentspark.operators import costlogs, profiles, ratings as ops, sketches
+from latentspark.jobs import ratings as rating_jobs
+from latentspark.operators import costlogs, history, profiles, ratings as ops, sketches
 from latentspark.operators.objective import convergence
 
 SCALES = ["sf0.01", "odd"]
@@ -156,3 +157,16 @@ def test_top_items_and_sample_laws(spark):
         FROM ratings WHERE rating IS NOT NULL""", "sf0.01")[0][0]
     assert abs(est["est_squared_error"] - exact_sse) <= 0.05 * exact_sse
     assert est["n_scored"] < n
+
+
+def test_history_and_drift_match_sql(spark):
+    for job, sql in ((rating_jobs.rating_history, history.RATING_HISTORY_SQL), (rating_jobs.rating_drift, history.RATING_DRIFT_SQL)):
+        assert_same_rows(job(spark, data_dir("sf0.001")), duck(sql, "sf0.001"))
+
+
+def test_clean_and_quarantined_rows_add_up(spark, scratch):
+    ratings = spark.read.parquet(data_dir("sf0.001") + "/ratings.parquet")
+    clean, quarantine = rating_jobs.write_validated(ratings, scratch + "/validated")
+    assert clean.count() + quarantine.count() == ratings.count()
+    assert clean.where("rating not between 1 and 5 or rated_on is null").isEmpty()
+    assert quarantine.where("reason is null").isEmpty() and clean.count() == clean.distinct().count()
