@@ -91,9 +91,9 @@ def ring_keys(max_distance: int, chain: int, pieces: int) -> list[tuple[int, lis
 def _keys_for(count: int, max_distance: int) -> list[tuple[int, list[int]]]:
     """Keys long enough that ``count`` scattered fingerprints seldom share one; any choice finds
     the same links."""
-    for chain, pieces in ((2, 2), (2, 4), (3, 5), (4, 7)):
+    for chain, pieces in ((2, 4), (3, 5), (4, 7)):
         keys = ring_keys(max_distance, min(chain, max_distance + 1), pieces)
-        if count <= 8 << min(m.bit_count() for m, _ in keys):
+        if count <= 4 << min(m.bit_count() for m, _ in keys):
             break
     return keys
 
