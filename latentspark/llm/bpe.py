@@ -51,6 +51,15 @@ def merge_symbols(symbols: list[int], pairs: dict[tuple[int, int], tuple[int, in
     return [s for s in symbols if s >= 0]
 
 
+def concatenated(ids: np.ndarray, signs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
+    """The vocabulary strings of ``ids`` one after the other; string i is ``sizes[i]`` bytes of
+    ``signs`` from ``starts[i]``."""
+    own = sizes[ids]
+    ends = np.cumsum(own)
+    shift = np.repeat(starts[ids] - (ends - own), own)
+    return signs[shift + np.arange(len(shift))].tobytes()
+
+
 class Encoder(dict):
     """Packed ids of each stretch of text, made when first asked for."""
 
@@ -74,7 +83,10 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, path: str) -> None:
         """``path``: a tokenizer's JSON file that the Spark driver can read."""
         special, texts, pairs = read_byte_bpe(path)
-        self.shared = spark.sparkContext.broadcast({"special": special, "texts": texts, "pairs": pairs})
+        sizes = np.array([len(t) for t in texts], np.int32)
+        self.shared = spark.sparkContext.broadcast({
+            "special": special, "texts": texts, "pairs": pairs, "sizes": sizes,
+            "starts": np.cumsum(sizes, dtype=np.int32) - sizes, "signs": np.frombuffer(b"".join(texts), np.uint8)})
 
     def encode(self, text: Column | str) -> Column:
         """Token ids as ``array<int>``. Special tokens written out in a text are encoded as such;
@@ -110,11 +122,10 @@ class ByteBpe:
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            text_of = shared.value["texts"].__getitem__
+            known = shared.value
             for lists in batches:
-                yield pa.array([None if not x.is_valid else
-                                b"".join(map(text_of, x.values.to_numpy().tolist())).decode("utf-8", "replace")
-                                for x in lists], pa.string())
+                yield pa.array([concatenated(x.values.to_numpy(), **{k: known[k] for k in ("signs", "starts", "sizes")})
+                                .decode("utf-8", "replace") if x.is_valid else None for x in lists], pa.string())
 
         return decoded(ids)
 
