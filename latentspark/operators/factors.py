@@ -16,9 +16,10 @@ How the work is laid out on Spark:
   fixed vector is sent once to every bucket that needs it and cogrouped with the bucket's
   rows (the block layout of distributed ALS), so rating rows never move.
 * Entities with more rows than one bucket should hold (a hot item may hold a third of all
-  rows) are *salted*: each partition adds up partial normal equations for them (map-side
-  combine), the partials are merged per entity and solved there. The result is the same
-  sum over all of the entity's rows.
+  rows) are cut into *slices* that are spread over buckets of their own in the same way.
+  Each bucket adds up one set of normal equations per entity it has slices of, so there are
+  never more partial sums than slices; these are merged per entity and solved there. The
+  result is the same sum over all of the entity's rows.
 """
 
 from __future__ import annotations
@@ -41,11 +42,14 @@ SIDES = {"user": ("user_id", "item_id"), "item": ("item_id", "user_id")}
 
 FACTOR_SCHEMA = "key bigint, n_rows bigint, features array<double>, sq_norm double, sse double"
 EQUATION_SCHEMA = "key bigint, n_rows bigint, gram array<double>, rhs array<double>, sum_sq_rating double"
+SCHEMAS = {"solve": FACTOR_SCHEMA, "equations": EQUATION_SCHEMA}
 
 # Default size limit for broadcasting a fixed factor table to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Target bytes of joined rows (ids, rating, one vector) that one grouped call holds.
 _GROUP_BYTES = 32 * 1024 * 1024
+# Partial sums one entity may have before they are merged in two steps instead of one.
+_MERGE_WIDTH = 1024
 # Target bytes of compact rating rows per persisted partition.
 _PARTITION_BYTES = 128 * 1024 * 1024
 
@@ -80,7 +84,7 @@ class SideLayout:
     """Rating rows of one side arranged for repeated solves.
 
     ``normal`` holds (bucket, key, other, rating) hash-partitioned by ``bucket`` and sorted
-    by it; ``hot`` holds the rows of salted entities, or is None.
+    by it; ``hot`` holds the rows of sliced entities likewise, or is None.
     """
 
     side: str
@@ -89,7 +93,8 @@ class SideLayout:
     hot: DataFrame | None
     n_partitions: int
     n_buckets: int
-    _routes: DataFrame | None = None
+    n_hot_buckets: int = 0
+    _routes: dict = field(default_factory=dict)
     _cached: list = field(default_factory=list)
     _shared: list = field(default_factory=list)
 
@@ -101,15 +106,16 @@ class SideLayout:
     def other(self) -> str:
         return side_columns(self.side)[1]
 
-    def routes(self) -> DataFrame:
-        """Distinct (bucket, counterpart id): where each fixed vector must be sent."""
-        if self._routes is None:
-            routes = self.normal.select("bucket", self.other).distinct()
+    def routes(self, part: str) -> DataFrame:
+        """Distinct (bucket, counterpart id) of ``part`` ('normal' or 'hot'): where each fixed
+        vector must be sent."""
+        if part not in self._routes:
+            routes = getattr(self, part).select("bucket", self.other).distinct()
             if self._cached:
                 routes = routes.persist(StorageLevel.MEMORY_AND_DISK)
                 self._cached.append(routes)
-            self._routes = routes
-        return self._routes
+            self._routes[part] = routes
+        return self._routes[part]
 
     def share(self, value):
         """Broadcast ``value`` to the tasks; released with the layout."""
@@ -126,37 +132,53 @@ class SideLayout:
         self._shared.clear()
 
 
-def plan_layout(rows: DataFrame, side: str, rank: int, *, n_rows: int | None = None,
-                hot_keys: DataFrame | None = None, n_hot: int = 0,
-                partitions: int | None = None, persist: bool = False,
+def degrees(rows: DataFrame, side: str) -> DataFrame:
+    """Rows per entity of ``side``: (key, n)."""
+    key, _ = side_columns(side)
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+
+def size_columns(threshold: int) -> list:
+    """Aggregates over a table of degrees that size a layout: entities, rows, hot, hot_rows."""
+    hot = F.when(F.col("n") > threshold, F.col("n"))
+    return [F.count(F.lit(1)).alias("entities"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.count(hot).alias("hot"), F.coalesce(F.sum(hot), F.lit(0)).alias("hot_rows")]
+
+
+def _in_buckets(rows: DataFrame, unit: list[str], n_partitions: int, n_buckets: int) -> DataFrame:
+    """``rows`` partitioned and sorted by a bucket that all rows of one ``unit`` share."""
+    bucket = F.pmod(F.xxhash64(*unit), F.lit(n_buckets)).cast("int")
+    return rows.withColumn("bucket", bucket).repartition(n_partitions, "bucket").sortWithinPartitions("bucket")
+
+
+def plan_layout(rows: DataFrame, side: str, rank: int, *, n_rows: int, n_entities: int = 0,
+                hot_keys: DataFrame | None = None, n_hot: int = 0, n_hot_rows: int = 0, slice_rows: int = 1,
+                entity_bytes: int = 0, partitions: int | None = None, persist: bool = False,
                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> SideLayout:
-    """Arrange rating rows (user_id, item_id, rating) for solving ``side``.
+    """Arrange ``n_rows`` rating rows (user_id, item_id, rating) for solving ``side``.
 
-    ``hot_keys`` (one column, the side's key) lists the entities to salt; ``n_hot`` is its
-    row count, used to decide whether that small table may be broadcast.
+    ``hot_keys`` (the side's key, n) lists the entities to cut into slices of about
+    ``slice_rows`` rows; ``n_hot`` is its row count, used to decide whether that small table
+    may be broadcast, and ``n_hot_rows`` the sum of n. ``entity_bytes`` is what a call holds
+    per entity besides its rows.
     """
     key, other = side_columns(side)
-    spark = rows.sparkSession
     rows = rows.select(key, other, F.col("rating").cast("int").alias("rating"))
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if n_rows is None:
-        n_partitions = partitions or base
-        n_buckets = 8 * n_partitions
-    else:
-        # At least the session's parallelism, more when the compact rows need it.
-        n_partitions = partitions or max(base, math.ceil(n_rows * 24 / _PARTITION_BYTES))
-        n_buckets = max(4 * n_partitions, math.ceil(n_rows * row_bytes(rank) / _GROUP_BYTES))
-    hot = None
+    # At least the session's parallelism, more when the compact rows need it.
+    base = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = partitions or max(base, math.ceil(n_rows * 24 / _PARTITION_BYTES))
+    n_buckets = max(4 * n_partitions,
+                    math.ceil((n_rows * row_bytes(rank) + n_entities * entity_bytes) / _GROUP_BYTES))
+    hot, n_hot_buckets = None, 0
     if hot_keys is not None and n_hot > 0:
-        keys = hot_keys.select(key)
+        keys = hot_keys.select(key, F.ceil(F.col("n") / slice_rows).alias("slices"))
         if n_hot * 16 <= broadcast_bytes:
             keys = F.broadcast(keys)
-        hot = rows.join(keys, key, "left_semi")
+        n_hot_buckets = max(n_partitions, math.ceil(n_hot_rows * row_bytes(rank) / _GROUP_BYTES))
+        sliced = rows.join(keys, key).withColumn("slice", F.pmod(F.xxhash64(other, "rating"), F.col("slices")))
+        hot = _in_buckets(sliced, [key, "slice"], n_partitions, n_hot_buckets).drop("slice", "slices")
         rows = rows.join(keys, key, "left_anti")
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-    normal = (rows.withColumn("bucket", bucket)
-              .repartition(n_partitions, "bucket")
-              .sortWithinPartitions("bucket"))
+    normal = _in_buckets(rows, [key], n_partitions, n_buckets)
     cached = []
     if persist:
         normal = normal.persist(StorageLevel.MEMORY_AND_DISK)
@@ -164,11 +186,11 @@ def plan_layout(rows: DataFrame, side: str, rank: int, *, n_rows: int | None = N
         if hot is not None:
             hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(hot)
-    return SideLayout(side, rank, normal, hot, n_partitions, n_buckets, _cached=cached)
+    return SideLayout(side, rank, normal, hot, n_partitions, n_buckets, n_hot_buckets, _cached=cached)
 
 
 def hot_key_threshold(rank: int) -> int:
-    """Row count above which an entity is salted: a quarter of a grouped call's budget."""
+    """Row count above which an entity is sliced: a quarter of a grouped call's budget."""
     return max(4 * rank, (_GROUP_BYTES // 4) // row_bytes(rank))
 
 
@@ -182,35 +204,34 @@ def _run_side(layout: SideLayout, fixed: DataFrame, n_fixed: int | None, *, mode
               reg: float, with_sse: bool, broadcast_bytes: int) -> DataFrame:
     key, other = layout.key, layout.other
     rank = layout.rank
-    schema = FACTOR_SCHEMA if mode == "solve" else EQUATION_SCHEMA
     fixed = _fixed_side(fixed, other)
-    small = n_fixed is not None and n_fixed * row_bytes(rank) <= broadcast_bytes
-    if small:
+    lookup = None
+    if n_fixed is not None and n_fixed * row_bytes(rank) <= broadcast_bytes:
         # The fixed table is small (checked): every task gets it once as a NumPy matrix and
         # looks vectors up itself, so rating rows travel to Python as three numbers each.
         lookup = layout.share(kernels.fixed_vectors(fixed.toArrow(), other, rank))
-        rows = layout.normal.select("bucket", F.col(key).alias("key"), F.col(other).alias("other"), "rating")
-        out = (rows.groupBy("bucket")
-               .applyInArrow(kernels.grouped_lookup(lookup, mode=mode, rank=rank, reg=reg, with_sse=with_sse),
-                             schema))
-    else:
-        routed = (layout.routes().join(fixed, other)
+
+    def per_bucket(part: str, **how) -> DataFrame:
+        schema = SCHEMAS[how["mode"]]
+        rows = getattr(layout, part).select("bucket", F.col(key).alias("key"), F.col(other).alias("other"), "rating")
+        if lookup is not None:
+            return rows.groupBy("bucket").applyInArrow(kernels.grouped_lookup(lookup, rank=rank, **how), schema)
+        routed = (layout.routes(part).join(fixed, other)
                   .select(F.col("bucket").alias("route_bucket"), F.col(other).alias("other"), "features"))
-        rows = layout.normal.select("bucket", F.col(key).alias("key"), F.col(other).alias("other"), "rating")
-        out = (rows.groupBy("bucket").cogroup(routed.groupBy("route_bucket"))
-               .applyInArrow(kernels.cogrouped(mode=mode, rank=rank, reg=reg, with_sse=with_sse),
-                             schema))
+        return (rows.groupBy("bucket").cogroup(routed.groupBy("route_bucket"))
+                .applyInArrow(kernels.cogrouped(rank=rank, **how), schema))
+
+    how = dict(mode=mode, reg=reg, with_sse=with_sse)
+    out = per_bucket("normal", **how)
     if layout.hot is not None:
-        if small:
-            hot_rows = layout.hot.select(F.col(key).alias("key"), F.col(other).alias("other"), "rating")
-            partials = hot_rows.mapInArrow(kernels.partials_lookup(lookup, rank=rank), EQUATION_SCHEMA)
-        else:
-            hot_rows = (layout.hot.join(fixed, other)
-                        .select(F.col(key).alias("key"), "rating", "features"))
-            partials = hot_rows.mapInArrow(kernels.partials(rank=rank), EQUATION_SCHEMA)
-        merged = partials.groupBy("key").applyInArrow(
-            kernels.merged(mode=mode, rank=rank, reg=reg, with_sse=with_sse), schema)
-        out = out.unionByName(merged)
+        sums = dict(mode="equations", reg=0.0, with_sse=False)
+        partials = per_bucket("hot", **sums)
+        if layout.n_hot_buckets > _MERGE_WIDTH:
+            # One entity may have a partial sum in every bucket: no single task adds up all.
+            share = F.pmod(F.spark_partition_id(), F.lit(math.isqrt(layout.n_hot_buckets)))
+            partials = (partials.withColumn("share", share).groupBy("key", "share")
+                        .applyInArrow(kernels.merged(rank=rank, **sums), EQUATION_SCHEMA))
+        out = out.unionByName(partials.groupBy("key").applyInArrow(kernels.merged(rank=rank, **how), SCHEMAS[mode]))
     return out
 
 
@@ -234,18 +255,15 @@ def equations_layout(layout: SideLayout, fixed: DataFrame, *, n_fixed: int | Non
                      broadcast_bytes=broadcast_bytes)
 
 
-def hot_keys(rows: DataFrame, side: str, threshold: int) -> DataFrame:
-    """Entities of ``side`` with more than ``threshold`` rows, with their row counts."""
-    key, _ = side_columns(side)
-    return rows.groupBy(key).count().where(F.col("count") > threshold)
-
-
-def _layout_for(ratings: DataFrame, side: str, rank: int, hot_threshold: int | None) -> SideLayout:
-    key, _ = side_columns(side)
+def layout_for(ratings: DataFrame, side: str, rank: int, hot_threshold: int | None = None,
+               entity_bytes: int = 0) -> SideLayout:
+    """A layout for one solve, sized by counting the rows of every entity first."""
     threshold = hot_key_threshold(rank) if hot_threshold is None else hot_threshold
-    hot = hot_keys(ratings, side, threshold)
-    n_hot = hot.count()
-    return plan_layout(ratings, side, rank, hot_keys=hot.select(key) if n_hot else None, n_hot=n_hot)
+    counts = degrees(ratings, side)
+    size = counts.agg(*size_columns(threshold)).first()
+    return plan_layout(ratings, side, rank, n_rows=size["rows"], n_entities=size["entities"],
+                       hot_keys=counts.where(F.col("n") > threshold) if size["hot"] else None, n_hot=size["hot"],
+                       n_hot_rows=size["hot_rows"], slice_rows=threshold, entity_bytes=entity_bytes)
 
 
 def _count_or_none(df: DataFrame, limit_rows: int) -> int | None:
@@ -260,10 +278,10 @@ def normal_equations(ratings: DataFrame, fixed: DataFrame, side: str, *, rank: i
     """Per entity of ``side``: n_rows, ``gram = sum x x'`` (row-major) and ``rhs = sum r x``.
 
     ``x`` is the counterpart's vector from ``fixed`` (id, features); repeated rows count
-    again and no regularization is added. Hot entities are summed in salted partials.
+    again and no regularization is added. Hot entities are summed in slices.
     """
     key, _ = side_columns(side)
-    layout = _layout_for(ratings, side, rank, hot_threshold)
+    layout = layout_for(ratings, side, rank, hot_threshold, entity_bytes=8 * rank * rank)
     n_fixed = _count_or_none(fixed, broadcast_bytes // row_bytes(rank))
     out = equations_layout(layout, fixed, n_fixed=n_fixed, broadcast_bytes=broadcast_bytes)
     return out.select(F.col("key").alias(key), "n_rows", "gram", "rhs")
@@ -278,7 +296,7 @@ def solve_factors(ratings: DataFrame, fixed: DataFrame, side: str, reg: float, *
     not scaled by the entity's row count.
     """
     key, _ = side_columns(side)
-    layout = _layout_for(ratings, side, rank, hot_threshold)
+    layout = layout_for(ratings, side, rank, hot_threshold)
     n_fixed = _count_or_none(fixed, broadcast_bytes // row_bytes(rank))
     out = solve_layout(layout, fixed, reg, n_fixed=n_fixed, broadcast_bytes=broadcast_bytes)
     return out.select(F.col("key").alias(key), "features")

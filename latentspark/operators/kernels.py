@@ -1,7 +1,7 @@
 """NumPy kernels that Spark calls on Arrow data inside grouped and mapped Arrow functions.
 
-Spark decides which rows meet in one call (a bucket of entities, a partition's share of
-a hot entity, or the partial sums of one hot entity); these helpers only do the dense
+Spark decides which rows meet in one call (a bucket of entities or of slices of hot
+entities, or the partial sums of one hot entity); these helpers only do the dense
 arithmetic for the rows they are handed:
 
 * per entity, the normal equations ``G = sum x x'``, ``b = sum r x`` and ``sum r^2``;
@@ -171,54 +171,6 @@ def solve_equations(keys, n, gram, rhs, rr, reg: float, with_sse: bool) -> pa.Ta
     return _factor_table([keys], [n], [feats], [norms], sses, rank)
 
 
-def _equation_table(acc: dict) -> pa.Table:
-    keys = np.fromiter(acc.keys(), np.int64, len(acc))
-    vals = list(acc.values())
-    return pa.table({
-        "key": pa.array(keys, pa.int64()),
-        "n_rows": pa.array(np.array([v[0] for v in vals], np.int64), pa.int64()),
-        "gram": list_column(np.stack([v[1] for v in vals])),
-        "rhs": list_column(np.stack([v[2] for v in vals])),
-        "sum_sq_rating": pa.array(np.array([v[3] for v in vals]), pa.float64()),
-    })
-
-
-def partial_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
-    """Map-side combine: running normal equations per key over one partition's batches.
-
-    The running sums are emitted and restarted whenever they would exceed the memory budget;
-    partial sums of a key add up to the same total, so this only adds partial rows.
-    """
-    acc: dict[int, list] = {}
-    budget = max(1, _GRAM_BYTES // max(1, rank * rank * 8))
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        keys = _numpy(batch.column("key")).astype(np.int64)
-        ratings = _numpy(batch.column("rating")).astype(np.float64)
-        x = vectors(batch.column("features"), rank)
-        part = equation_rows(keys, ratings, x)
-        pk = _numpy(part.column("key"))
-        pn = _numpy(part.column("n_rows"))
-        pg = vectors(part.column("gram"), rank * rank)
-        pr = vectors(part.column("rhs"), rank)
-        prr = _numpy(part.column("sum_sq_rating"))
-        for i, key in enumerate(pk.tolist()):
-            if key in acc:
-                cur = acc[key]
-                cur[0] += int(pn[i])
-                cur[1] += pg[i]
-                cur[2] += pr[i]
-                cur[3] += float(prr[i])
-            else:
-                if len(acc) >= budget:
-                    yield from _equation_table(acc).to_batches()
-                    acc = {}
-                acc[key] = [int(pn[i]), pg[i].copy(), pr[i].copy(), float(prr[i])]
-    if acc:
-        yield from _equation_table(acc).to_batches()
-
-
 def lookup_vectors(wanted: np.ndarray, ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``x`` for each wanted id (ids unique); returns the matrix and a found mask."""
     if len(ids) == 0:
@@ -269,34 +221,9 @@ def grouped_lookup(shared, *, mode: str, rank: int, reg: float, with_sse: bool):
     return run
 
 
-def partials_lookup(shared, *, rank: int):
-    """Partial normal equations of salted entities, vectors looked up in the broadcast."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def with_vectors():
-            for batch in batches:
-                keys, ratings, x = _rows_with_vectors(batch, shared.value)
-                yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64()),
-                                                  "rating": pa.array(ratings, pa.float64()),
-                                                  "features": list_column(x)})
-        yield from partial_equations(with_vectors(), rank)
-    return run
-
-
 # Entry points handed to Spark's Arrow functions. Each factory returns a closure with
 # Arrow type hints; like the rest of this module they need only NumPy and PyArrow.
 
-def grouped(*, mode: str, rank: int, reg: float, with_sse: bool):
-    """For one bucket of rows (key, rating, features): solve or emit normal equations per key."""
-    def run(table: pa.Table) -> pa.Table:
-        keys = _numpy(table.column("key")).astype(np.int64)
-        ratings = _numpy(table.column("rating")).astype(np.float64)
-        x = vectors(table.column("features"), rank)
-        if mode == "solve":
-            return solve_rows(keys, ratings, x, reg, with_sse)
-        return equation_rows(keys, ratings, x)
-    return run
-
-
 def cogrouped(*, mode: str, rank: int, reg: float, with_sse: bool):
     """For one bucket of rows (key, other, rating) with the fixed vectors routed to it."""
     def run(rows: pa.Table, fixed: pa.Table) -> pa.Table:
@@ -312,15 +239,8 @@ def cogrouped(*, mode: str, rank: int, reg: float, with_sse: bool):
     return run
 
 
-def partials(*, rank: int):
-    """Partial normal equations of the salted entities found in one partition."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from partial_equations(batches, rank)
-    return run
-
-
 def merged(*, mode: str, rank: int, reg: float, with_sse: bool):
-    """Add up the partials of one salted entity as they stream in, then solve or emit.
+    """Add up the partials of one hot entity as they stream in, then solve or emit.
 
     Memory stays at one entity's equations however many partials there are.
     """

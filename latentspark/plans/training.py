@@ -143,6 +143,7 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
     t0, base_cost, base_delta = (0, 0.0, None) if start is None else (int(start[0]), float(start[1]), float(start[2]))
     done = _finished(spark, state_dir)
     last = max(done) if done else t0
+    end = max_iter if stop_after is None else min(max_iter, stop_after)
     if done:
         stored = _history_table(spark, state_dir).where(F.col("iteration") == last).select("params").first()
         if stored is not None and stored["params"] != params:
@@ -152,26 +153,23 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
     prev_delta = prior[-1]["delta"] if prior else base_delta
     stopped = bool(prior and prior[-1]["converged"])
 
-    if not done and max_iter <= t0:
+    if not done and end <= t0:
         empty_users = spark.createDataFrame([], "user_id bigint, features array<double>")
         start_items = (initial_item_factors.select(F.col("item_id").cast("bigint"), "features")
                        if initial_item_factors is not None
                        else fx.init_factors(rows, "item", rank, seed, min_rating, max_rating))
         return FitResult(empty_users, start_items, _read_history(spark, state_dir, 0), state_dir, 0, False, None)
-    if last >= max_iter or stopped:
+    if last >= end or stopped:
         return _result(spark, state_dir, last, stopped, prev_cost if prior else None, t0)
 
     # Degrees are fixed for the whole run: they size the layouts and pick the hot entities.
     # One job measures both sides.
     threshold = fx.hot_key_threshold(rank) if hot_threshold is None else hot_threshold
-    degrees = (rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-               .select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "n")
-               .unionByName(rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    degrees = (fx.degrees(rows, "user").select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "n")
+               .unionByName(fx.degrees(rows, "item")
                             .select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "n"))
                .persist(StorageLevel.MEMORY_AND_DISK))
-    stats = {r["side"]: r for r in degrees.groupBy("side").agg(
-        F.count(F.lit(1)).alias("entities"), F.sum("n").alias("rows"),
-        F.count(F.when(F.col("n") > threshold, 1)).alias("hot")).collect()}
+    stats = {r["side"]: r for r in degrees.groupBy("side").agg(*fx.size_columns(threshold)).collect()}
     if "user" not in stats or not stats["user"]["entities"]:
         degrees.unpersist()
         raise ValueError("no training rows: every rating is null or the input is empty")
@@ -180,10 +178,11 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
         key, _ = fx.side_columns(side)
         st = stats[side]
         n_entities[side] = int(st["entities"])
-        hot = (degrees.where((F.col("side") == side) & (F.col("n") > threshold)).select(F.col("id").alias(key))
+        hot = (degrees.where((F.col("side") == side) & (F.col("n") > threshold)).select(F.col("id").alias(key), "n")
                if st["hot"] else None)
         layouts[side] = fx.plan_layout(rows, side, rank, n_rows=int(st["rows"]), hot_keys=hot,
-                                       n_hot=int(st["hot"]), partitions=partitions, persist=True,
+                                       n_hot=int(st["hot"]), n_hot_rows=int(st["hot_rows"]), slice_rows=threshold,
+                                       partitions=partitions, persist=True,
                                        broadcast_bytes=broadcast_bytes)
     token = uuid.uuid4().hex[:12]
     pending: list = []
@@ -198,7 +197,7 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
             items = fx.init_factors(rows, "item", rank, seed, min_rating, max_rating)
 
         t = last
-        while t < max_iter and not stopped:
+        while t < end and not stopped:
             t += 1
             # Every attempt writes to folders of its own; the history record names the
             # folders of the attempt that finished, so nothing is ever overwritten.
@@ -239,8 +238,6 @@ def fit(ratings: DataFrame, *, reg: float, max_iter: int, rank: int = 50, tol: f
                 "squared_error": sse, "user_norm": pn, "item_norm": qn, "params": params, "run_iteration": t - t0,
                 "users_path": users_path, "items_path": items_path})
             prev_cost, prev_delta, stopped = cost, delta, conv
-            if stop_after is not None and t >= stop_after:
-                break
         return _result(spark, state_dir, t, stopped, prev_cost if t > t0 else None, t0,
                        paths=(users_path, items_path) if t > last else None)
     finally:

@@ -12,10 +12,10 @@ from latentspark.operators.objective import factor_norms, regularized_cost, scor
 from latentspark.plans.training import fit, load_fit
 from latentspark.session import fresh_state_path
 
-# The 14-rating sample matrix: users 1-4, items 29, 57, 156, 172, 174.
-SMALL = [(1, 29, 3), (1, 156, 2), (1, 172, 4), (1, 174, 5), (2, 29, 4), (2, 172, 3), (3, 57, 5),
-         (3, 156, 3), (3, 172, 4), (4, 29, 4), (4, 57, 2), (4, 156, 5), (4, 172, 3), (4, 174, 1)]
-RANK2_START = [(29, [3.0, 5.0]), (57, [3.0, 4.0]), (156, [2.0, 5.0]), (172, [2.0, 5.0]), (174, [4.0, 5.0])]
+# A small made-up matrix: every user and item has two or more ratings.
+SMALL = [(1, 10, 5), (1, 20, 1), (2, 10, 4), (2, 30, 2), (2, 40, 3), (3, 20, 2), (3, 30, 5),
+         (4, 10, 1), (4, 40, 4), (4, 50, 5), (5, 20, 3), (5, 50, 2)]
+RANK2_START = [(10, [1.0, 2.0]), (20, [2.0, 1.0]), (30, [1.5, 0.5]), (40, [0.5, 3.0]), (50, [2.5, 2.0])]
 
 
 @pytest.fixture
@@ -32,36 +32,34 @@ def vectors(df, key):
     return {r[key]: list(r["features"]) for r in df.collect()}
 
 
-def test_first_iteration_factors_and_history(spark, small, rank2_start):
+def small_by_numpy(reg, iters, start=RANK2_START):
+    u, i, r = (np.array(x) for x in zip(*SMALL))
+    return numpy_als(u, i, r.astype(float), len(start[0][1]), reg, iters, np.array([v for _, v in start]))
+
+
+def test_first_iterations_match_numpy(spark, small, rank2_start):
     res = fit(small, reg=1.0, max_iter=3, rank=2, tol=None, initial_item_factors=rank2_start)
+    costs, users, items = small_by_numpy(1.0, 3)
     hist = res.history.orderBy("iteration").collect()
-    assert [round(r["cost"], 6) for r in hist] == [90.147381, 50.035895, 42.770259]
-    assert round(hist[1]["delta"], 6) == 40.111485
+    assert np.allclose([r["cost"] for r in hist], costs, rtol=1e-12)
+    assert hist[1]["delta"] == pytest.approx(abs(costs[1] - costs[0]))
     assert hist[0]["delta_delta"] is None
-    one = fit(small, reg=1.0, max_iter=1, rank=2, tol=None, initial_item_factors=rank2_start)
-    users = vectors(one.user_factors, "user_id")
-    items = vectors(one.item_factors, "item_id")
-    expected_users = {1: [0.711491, 0.305623], 2: [0.483146, 0.449438], 3: [1.005495, 0.340659],
-                      4: [-0.821033, 1.094096]}
-    expected_items = {29: [0.903184, 3.013028], 57: [1.693221, 2.089197], 156: [0.423997, 3.011488],
-                      172: [1.810239, 2.850330], 174: [1.777552, 1.673226]}
-    for k, v in expected_users.items():
-        assert np.allclose(users[k], v, atol=1e-6)
-    for k, v in expected_items.items():
-        assert np.allclose(items[k], v, atol=1e-6)
-    # A count-scaled ridge term would give user 1 these values instead.
-    assert not np.allclose(users[1], [0.503038, 0.407047], atol=1e-4)
+    for got, expected in ((vectors(res.user_factors, "user_id"), users), (vectors(res.item_factors, "item_id"), items)):
+        assert set(got) == set(expected)
+        assert all(np.allclose(got[k], v, rtol=1e-10) for k, v in expected.items())
 
 
 def test_rank_one_closed_form_and_repeats_count(spark, small):
-    ones = spark.createDataFrame([(i, [1.0]) for i in (29, 57, 156, 172, 174)], "item_id long, features array<double>")
+    start = [(i, [1.0]) for i in (10, 20, 30, 40, 50)]
+    ones = spark.createDataFrame(start, "item_id long, features array<double>")
     res = fit(small, reg=1.0, max_iter=1, rank=1, tol=None, initial_item_factors=ones)
     users = vectors(res.user_factors, "user_id")
-    assert np.allclose([users[u][0] for u in (1, 2, 3, 4)], [2.8, 7 / 3, 3.0, 2.5])
-    assert round(res.final_cost, 6) == 53.812102
-    extra = small.unionByName(spark.createDataFrame([(2, 29, 4)], small.schema))
+    # With unit item vectors: sum of ratings / (rows + reg), reg not scaled by the rows.
+    assert np.allclose([users[u][0] for u in (1, 2, 3, 4, 5)], [6 / 3, 9 / 4, 7 / 3, 10 / 4, 5 / 3])
+    assert res.final_cost == pytest.approx(small_by_numpy(1.0, 1, start)[0][0])
+    extra = small.unionByName(spark.createDataFrame([(2, 10, 4)], small.schema))
     again = fit(extra, reg=1.0, max_iter=1, rank=1, tol=None, initial_item_factors=ones)
-    assert math.isclose(vectors(again.user_factors, "user_id")[2][0], 2.75)
+    assert math.isclose(vectors(again.user_factors, "user_id")[2][0], 13 / 5)
 
 
 def test_layout_paths_agree(spark, small, rank2_start):
@@ -76,7 +74,7 @@ def test_layout_paths_agree(spark, small, rank2_start):
 
 
 def test_null_ratings_are_skipped(spark, small, rank2_start):
-    with_null = small.unionByName(spark.createDataFrame([(1, 57, None)], small.schema))
+    with_null = small.unionByName(spark.createDataFrame([(1, 50, None)], small.schema))
     a = fit(with_null, reg=1.0, max_iter=1, rank=2, tol=None, initial_item_factors=rank2_start)
     b = fit(small, reg=1.0, max_iter=1, rank=2, tol=None, initial_item_factors=rank2_start)
     assert math.isclose(a.final_cost, b.final_cost, rel_tol=1e-12)
@@ -98,6 +96,8 @@ def test_resume_equals_uninterrupted(spark, small):
     state = fresh_state_path(spark, "test-resume")
     first = fit(small, reg=0.5, max_iter=4, rank=3, tol=None, state_dir=state, stop_after=2)
     assert first.iterations == 2
+    again = fit(small, reg=0.5, max_iter=4, rank=3, tol=None, state_dir=state, stop_after=2)
+    assert again.iterations == 2
     resumed = fit(small, reg=0.5, max_iter=4, rank=3, tol=None, state_dir=state)
     straight = fit(small, reg=0.5, max_iter=4, rank=3, tol=None)
     assert_same_by_key(resumed.history, straight.history, 1, rtol=1e-12)
@@ -136,8 +136,8 @@ def test_seeded_initial_value(spark):
 
 def test_normal_equations_and_solve_law(spark, small, rank2_start):
     eq = {r["user_id"]: r for r in fx.normal_equations(small, rank2_start, "user", rank=2).collect()}
-    assert list(eq[2]["gram"]) == [13.0, 25.0, 25.0, 50.0]
-    assert list(eq[2]["rhs"]) == [18.0, 35.0]
+    assert list(eq[2]["gram"]) == [3.5, 4.25, 4.25, 13.25]
+    assert list(eq[2]["rhs"]) == [8.5, 18.0]
     salted = {r["user_id"]: r for r in fx.normal_equations(small, rank2_start, "user", rank=2,
                                                             hot_threshold=1).collect()}
     assert list(salted[4]["gram"]) == list(eq[4]["gram"])
@@ -156,11 +156,11 @@ def _seeded(side, ids, k, seed=123):
     return out
 
 
-def numpy_als(u, i, r, k, reg, iters):
+def numpy_als(u, i, r, k, reg, iters, start=None):
     """Plain NumPy alternating least squares, the brute-force version of the fit."""
     uids, ui = np.unique(u, return_inverse=True)
     iids, ii = np.unique(i, return_inverse=True)
-    q = _seeded("item", iids, k)
+    q = _seeded("item", iids, k) if start is None else start
     costs = []
     for _ in range(iters):
         p = np.array([np.linalg.solve(q[ii[ui == a]].T @ q[ii[ui == a]] + reg * np.eye(k),
@@ -188,11 +188,34 @@ def test_full_rank_matches_numpy(spark):
 
 def test_objective_operators_agree_with_fit(spark, small, rank2_start):
     res = fit(small, reg=1.0, max_iter=1, rank=2, tol=None, initial_item_factors=rank2_start)
+    costs, users, items = small_by_numpy(1.0, 1)
     cost = regularized_cost(small, res.user_factors, res.item_factors, 1.0).first()
-    assert cost["cost"] == pytest.approx(90.147381, abs=1e-6)
+    assert cost["cost"] == pytest.approx(costs[0])
     norms = factor_norms(res.user_factors, res.item_factors).first()
-    assert norms["user_norm"] == pytest.approx(4.033260, abs=1e-6)
-    assert norms["item_norm"] == pytest.approx(43.735373, abs=1e-6)
+    assert norms["user_norm"] == pytest.approx(sum((v ** 2).sum() for v in users.values()))
+    assert norms["item_norm"] == pytest.approx(sum((v ** 2).sum() for v in items.values()))
     scored = score_ratings(small, res.user_factors, res.item_factors)
     assert scored.count() == len(SMALL)
-    assert cost["squared_error"] == pytest.approx(42.378748, abs=1e-6)
+    assert cost["squared_error"] == pytest.approx(sum((r - users[u] @ items[i]) ** 2 for u, i, r in SMALL))
+
+
+def test_many_hot_items_give_no_more_sums_than_slices(spark, monkeypatch):
+    rows = (spark.range(5500 * 6).select((F.col("id") % 11).alias("user_id"), (F.col("id") % 5500).alias("item_id"),
+                                         (F.col("id") % 5 + 1).cast("int").alias("rating")))
+    users = fx.init_factors(rows, "user", 2)
+    layout = fx.layout_for(rows, "item", 2, hot_threshold=4)
+    assert layout.normal.count() == 0 and layout.hot.count() == 5500 * 6
+    assert layout.hot.select("bucket", "item_id").distinct().count() <= 5500 * 2
+    plain = fx.solve_factors(rows, users, "item", 0.5, rank=2)
+    sliced = fx.solve_factors(rows, users, "item", 0.5, rank=2, hot_threshold=4)
+    assert_same_by_key(sliced, plain, 1, rtol=1e-9)
+    monkeypatch.setattr(fx, "_MERGE_WIDTH", 1)
+    two_steps = fx.solve_factors(rows, users, "item", 0.5, rank=2, hot_threshold=4, broadcast_bytes=0)
+    assert_same_by_key(two_steps, plain, 1, rtol=1e-9)
+
+
+def test_groups_follow_the_data(spark, small):
+    few = fx.plan_layout(small, "user", 50, n_rows=12)
+    many = fx.plan_layout(small, "user", 50, n_rows=12 * 10**7)
+    wide = fx.plan_layout(small, "user", 50, n_rows=12, n_entities=10**6, entity_bytes=20_000)
+    assert few.n_buckets < wide.n_buckets and few.n_buckets < many.n_buckets
