@@ -18,12 +18,8 @@ from latentspark.sources.flat import valid_rating_lines
 
 # Regularization strengths compared on the hold-out split.
 REG_CANDIDATES = (0.01, 0.1, 1.0, 10.0)
-# Iteration cap of each candidate in the joint rank/reg search (the stop rule may end it sooner).
-TUNING_MAX_ITER = 10
 # Fits of a parameter grid that run at the same time.
 GRID_CONCURRENCY = 4
-# Rows scored when fitting on a sample.
-SAMPLE_TARGET_ROWS = 100_000
 
 
 def _scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
@@ -146,9 +142,9 @@ def train_from_params(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        "final_cost double, converged boolean")
 
 
-def tune_rank_and_reg(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_rank_and_reg(spark: SparkSession, data_dir: str, max_iter: int = 10) -> DataFrame:
     """Try each valid (rank, reg) of the parameter grid on a hold-out split of (user, item)
-    pairs, with the stop rule as early stopping, and mark the lowest hold-out rmse.
+    pairs, with the stop rule as early stopping and at most ``max_iter`` iterations, and mark the lowest hold-out rmse.
 
     The split hashes the pair, so held-out rows keep their users and items on the training
     side and every candidate gets a real hold-out error."""
@@ -158,7 +154,7 @@ def tune_rank_and_reg(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trial(pair: tuple[int, float]) -> tuple:
         rank, reg = pair
-        error, result = _holdout_fit(spark, data_dir, reg, rank=rank, max_iter=TUNING_MAX_ITER, tol=0.05)
+        error, result = _holdout_fit(spark, data_dir, reg, rank=rank, max_iter=max_iter, tol=0.05)
         return rank, reg, int(result.iterations), error.first()["rmse"]
 
     out = _run_grid(trial, trials)
@@ -168,21 +164,23 @@ def tune_rank_and_reg(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "rank int, reg double, iterations int, holdout_rmse double, chosen boolean")
 
 
-def fit_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the reporting model on a Bernoulli sample of rows and score it on every row."""
+def fit_on_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Fit the reporting model on a ``fraction`` of the users and judge it on all of them.
+
+    Users are drawn by a hash of their id, with all their ratings. The others get vectors by
+    one solve against the fitted items. ``n_scored`` counts the rows whose item a drawn user
+    rated; only those have a prediction and enter ``full_rmse``.
+    """
     rows = training_ratings(spark, data_dir)
-    n = rows.count()
-    fraction = recommend.sample_fraction_for(n, SAMPLE_TARGET_ROWS)
-    sample = rows.sample(withReplacement=False, fraction=fraction, seed=17) if fraction < 1 else rows
-    sample_path = fresh_state_path(spark, "fit-sample")
-    sample.write.parquet(f"{sample_path}/rows")
-    sampled = spark.read.parquet(f"{sample_path}/rows")
-    result = fit(sampled, state_dir=f"{sample_path}/model", **REPORTING)
-    scored = score_ratings(rows, result.user_factors, result.item_factors)
-    summary = recommend.overall_rmse(scored)
+    sampled = rows.where(F.pmod(F.xxhash64("user_id"), F.lit(1_000_000)) < int(fraction * 1_000_000))
+    result = fit(sampled, state_dir=model_dir(spark, data_dir, ["ratings"], "user-sample", fraction=fraction, **REPORTING),
+                 **REPORTING)
+    users = recommend.fold_in(rows, result.item_factors, REPORTING["reg"], REPORTING["rank"])
+    summary = recommend.overall_rmse(score_ratings(rows, users, result.item_factors))
     return summary.select(
-        F.lit(fraction).alias("sample_fraction"),
+        F.lit(float(fraction)).alias("sample_fraction"),
         F.lit(sampled.count()).cast("bigint").alias("n_sampled"),
         F.lit(result.iterations).cast("int").alias("iterations"),
         F.lit(result.final_cost).cast("double").alias("sample_cost"),
+        F.lit(rows.count()).cast("bigint").alias("n_rows"),
         F.col("n_rows").alias("n_scored"), F.col("rmse").alias("full_rmse"))

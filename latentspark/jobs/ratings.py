@@ -54,6 +54,12 @@ def item_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.links(ops.encode_ratings(_training(spark, data_dir)), "item")
 
 
+def item_link_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user positions that rated each item, in blocks of 100,000 positions: for items whose whole
+    list would be too long for one row."""
+    return ops.link_blocks(ops.encode_ratings(_training(spark, data_dir)), "item")
+
+
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that pass every check as a clean ratings table and the others, with the first
     check that they fail, to a quarantine table. Returns both; ``reason`` is null for clean rows."""
@@ -111,6 +117,11 @@ ITEM_LINKS_SQL = f"""
 SELECT item_idx, list(user_idx ORDER BY user_idx) AS user_idxs FROM ({ENCODE_RATINGS_SQL}) GROUP BY item_idx
 """
 
+ITEM_LINK_BLOCKS_SQL = f"""
+SELECT item_idx, user_idx // 100000 AS block, list(user_idx ORDER BY user_idx) AS user_idxs
+FROM ({ENCODE_RATINGS_SQL}) GROUP BY ALL
+"""
+
 VALIDATE_RATINGS_SQL = """
 SELECT user_id, item_id, rating, rated_on, loaded_at,
   CASE WHEN rating IS NULL THEN 'null_rating'

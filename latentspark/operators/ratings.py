@@ -68,15 +68,26 @@ def links(encoded: DataFrame, side: str) -> DataFrame:
     """For each position of ``side``, the ascending list of counterpart positions.
 
     A counterpart appears as often as rows name it. ``collect_list`` is combined map-side;
-    the list of one entity is one value, so it must fit in a row.
+    the list of one entity is one value, so it must fit in a row (see :func:`link_blocks`).
     """
-    if side == "user":
-        key, other, name = "user_idx", "item_idx", "item_idxs"
-    elif side == "item":
-        key, other, name = "item_idx", "user_idx", "user_idxs"
-    else:
-        raise ValueError(f"side must be 'user' or 'item', not {side!r}")
-    return encoded.groupBy(key).agg(F.sort_array(F.collect_list(other)).alias(name))
+    key, other = _positions(side)
+    return encoded.groupBy(key).agg(F.sort_array(F.collect_list(other)).alias(f"{other}s"))
+
+
+def link_blocks(encoded: DataFrame, side: str, span: int = 100_000) -> DataFrame:
+    """The lists of :func:`links` cut into blocks, for entities with very many rows.
+
+    Block b of an entity lists its counterparts at positions b * span up to (b + 1) * span,
+    so its blocks in order make up the whole list and no row grows with the entity.
+    """
+    key, other = _positions(side)
+    block = F.floor(F.col(other) / span).alias("block")
+    return encoded.groupBy(key, block).agg(F.sort_array(F.collect_list(other)).alias(f"{other}s"))
+
+
+def _positions(side: str) -> tuple[str, str]:
+    key, other = side_columns(side)
+    return key.replace("_id", "_idx"), other.replace("_id", "_idx")
 
 
 def validate_ratings(ratings: DataFrame) -> DataFrame:

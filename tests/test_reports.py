@@ -170,3 +170,24 @@ def test_clean_and_quarantined_rows_add_up(spark, scratch):
     assert clean.count() + quarantine.count() == ratings.count()
     assert clean.where("rating not between 1 and 5 or rated_on is null").isEmpty()
     assert quarantine.where("reason is null").isEmpty() and clean.count() == clean.distinct().count()
+
+
+def test_item_link_blocks_match_sql_and_make_up_the_lists(spark):
+    got = rating_jobs.item_link_blocks(spark, data_dir("sf0.01"))
+    assert_same_by_key(got, duck(rating_jobs.ITEM_LINK_BLOCKS_SQL, "sf0.01"), 2)
+    encoded = spark.createDataFrame([(u, 0, 3) for u in (7, 1, 4, 4, 12)] + [(5, 1, 2)],
+                                    "user_idx long, item_idx long, rating int")
+    blocks = [tuple(r) for r in ops.link_blocks(encoded, "item", span=5).orderBy("item_idx", "block").collect()]
+    assert blocks == [(0, 0, [1, 4, 4]), (0, 1, [7]), (0, 2, [12]), (1, 1, [5])]
+
+
+def test_filter_profile_scans_ratings_twice_for_any_grid(spark):
+    plan = profiles.filter_profile(ratings(spark, "sf0.01"), [(i, i * 1000) for i in range(12)])
+    assert plan._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") <= 2
+
+
+def test_daily_active_users_are_near_the_exact_count(spark):
+    exact = {r["day"]: r["n_users"] for r in profiles.daily_rating_counts(ratings(spark, "sf0.01")).collect()}
+    got = {r[0]: r[1] for r in sketches.approx_daily_active_users(ratings(spark, "sf0.01")).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - n) <= max(2, 0.1 * n) for d, n in exact.items())
