@@ -18,6 +18,9 @@ from latentspark.llm.pieces import KEPT_STRETCHES, read_byte_bpe, stretches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Token ids of one text that are turned into bytes in one step, to bound memory.
+IDS_AT_ONCE = 1 << 16
+
 
 def merge_symbols(symbols: list[int], pairs: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Merge neighbouring symbols, lowest rank first and leftmost first among equals.
@@ -54,10 +57,13 @@ def merge_symbols(symbols: list[int], pairs: dict[tuple[int, int], tuple[int, in
 def concatenated(ids: np.ndarray, signs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
     """The vocabulary strings of ``ids`` one after the other; string i is ``sizes[i]`` bytes of
     ``signs`` from ``starts[i]``."""
-    own = sizes[ids]
-    ends = np.cumsum(own)
-    shift = np.repeat(starts[ids] - (ends - own), own)
-    return signs[shift + np.arange(len(shift))].tobytes()
+    parts = []
+    for at in range(0, len(ids), IDS_AT_ONCE):
+        some = ids[at:at + IDS_AT_ONCE]
+        own = sizes[some]
+        shift = np.repeat(starts[some] - (np.cumsum(own) - own), own)
+        parts.append(signs[shift + np.arange(len(shift))].tobytes())
+    return b"".join(parts)
 
 
 class Encoder(dict):
@@ -84,16 +90,17 @@ class ByteBpe:
         """``path``: a tokenizer's JSON file that the Spark driver can read."""
         special, texts, pairs = read_byte_bpe(path)
         sizes = np.array([len(t) for t in texts], np.int32)
-        self.shared = spark.sparkContext.broadcast({
-            "special": special, "texts": texts, "pairs": pairs, "sizes": sizes,
-            "starts": np.cumsum(sizes, dtype=np.int32) - sizes, "signs": np.frombuffer(b"".join(texts), np.uint8)})
+        self.merges = spark.sparkContext.broadcast({"special": special, "texts": texts, "pairs": pairs})
+        self.strings = spark.sparkContext.broadcast({
+            "sizes": sizes, "starts": np.cumsum(sizes, dtype=np.int32) - sizes, "signs": np.frombuffer(b"".join(texts), np.uint8)})
 
-    def encode(self, text: Column | str) -> Column:
-        """Token ids as ``array<int>``. Special tokens written out in a text are encoded as such;
-        none are added. Null and empty texts have no tokens."""
-        shared = self.shared
+    def encode(self, text: Column | str, packed: bool = False) -> Column:
+        """Token ids as ``array<int>``, or if ``packed`` as binary, each id as four bytes, lowest
+        first. Special tokens written out in a text are encoded as such; none are added. Null and
+        empty texts have no tokens."""
+        shared = self.merges
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("binary" if packed else "array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = shared.value
             special = known["special"]
@@ -109,32 +116,28 @@ class ByteBpe:
                                 for some in ([None] if i % 2 else stretches(part)))
 
             for texts in batches:
-                packed = [ids(t.as_py() or "") for t in texts]
-                ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                found = [ids(t.as_py() or "") for t in texts]
+                if packed:
+                    yield pa.array([np.frombuffer(f, np.int32).astype("<i4", copy=False).tobytes() for f in found], pa.binary())
+                else:
+                    ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
+                    yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
         return encoded(text)
 
     def decode(self, ids: Column | str) -> Column:
-        """The text that ``array<int>`` ids stand for, special tokens included; bytes that are no
-        UTF-8 become U+FFFD. Null for null."""
-        shared = self.shared
+        """The text that ids stand for, given in either form of :meth:`encode`, special tokens included;
+        bytes that are no UTF-8 become U+FFFD. Null for null."""
+        shared = self.strings
+
+        def numbers(some: pa.Scalar) -> np.ndarray:
+            return some.values.to_numpy() if isinstance(some, pa.ListScalar) else np.frombuffer(some.as_buffer(), "<i4")
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = shared.value
-            for lists in batches:
-                yield pa.array([concatenated(x.values.to_numpy(), **{k: known[k] for k in ("signs", "starts", "sizes")})
-                                .decode("utf-8", "replace") if x.is_valid else None for x in lists], pa.string())
+            strings = shared.value
+            for rows in batches:
+                yield pa.array([concatenated(numbers(x), **strings).decode("utf-8", "replace") if x.is_valid else None
+                                for x in rows], pa.string())
 
         return decoded(ids)
-
-
-def little_endian(ids: Column | str) -> Column:
-    """``array<int>`` as binary: each number as four bytes, lowest first."""
-
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        return pa.array([x.values.to_numpy().astype("<i4").tobytes() if x.is_valid else None for x in lists], pa.binary())
-
-    return packed(ids)

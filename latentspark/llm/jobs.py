@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentspark.jobs.tables import read_table
-from latentspark.llm.bpe import ByteBpe, little_endian
+from latentspark.llm.bpe import ByteBpe
 from latentspark.llm.decontamination import benchmark_hits
 from latentspark.llm.language_model import fit_language_model
 from latentspark.llm.line_dedup import drop_repeated_lines
@@ -49,8 +49,8 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Documents encoded and decoded again: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
     bpe = ByteBpe(spark, vocabulary or vocabulary_path())
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
+    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", packed=True).alias("ids"))
+    return ids.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(F.encode(bpe.decode("ids"), "UTF-8"), 256).alias("decoded_sha256"))
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from latentspark.llm.bpe import ByteBpe, little_endian
+from latentspark.llm.bpe import ByteBpe
 from latentspark.llm.pieces import vocabulary_path
 from latentspark.llm.token_counts import PieceCounter, build_automaton, count_pieces
 
@@ -24,11 +24,12 @@ def test_ids_and_decoded_text_equal_the_librarys(spark, library):
     texts = ODD_TEXTS + ["".join(rng.choice("aábcde ' \n.,1ñ　") for _ in range(rng.randint(0, 200))) for _ in range(100)]
     bpe = ByteBpe(spark, vocabulary_path())
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "id int, text string, ids string")
-    rows = docs.withColumn("ids", bpe.encode("text")).withColumn("back", bpe.decode("ids")).withColumn("packed", little_endian("ids")).collect()
+    docs = docs.withColumn("ids", bpe.encode("text")).withColumn("packed", bpe.encode("text", packed=True))
+    rows = docs.withColumn("back", bpe.decode("ids")).withColumn("back_packed", bpe.decode("packed")).collect()
     for row in rows:
         expected = library.encode(texts[row["id"]] or "", add_special_tokens=False).ids
         assert row["ids"] == expected, repr(texts[row["id"]])[:80]
-        assert row["back"] == library.decode(expected, skip_special_tokens=False)
+        assert row["back"] == row["back_packed"] == library.decode(expected, skip_special_tokens=False)
         assert hashlib.sha256(row["packed"]).digest() == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in expected)).digest()
     assert docs.limit(0).select(bpe.encode("text")).count() == 0
 
