@@ -138,7 +138,7 @@ def rating_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: rows, sum of outer products and rating-weighted sum of its users' seeded vectors; the
-    hot item's sums are salted."""
+    hot item is summed in slices."""
     rows = training_ratings(spark, data_dir)
     users = fx.init_factors(rows, "user", DIAGNOSTIC["rank"], DIAGNOSTIC["seed"])
     return fx.normal_equations(rows, users, "item", rank=DIAGNOSTIC["rank"]).select(
