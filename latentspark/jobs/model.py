@@ -103,7 +103,7 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return error
 
 
-def _run_grid(function, items: list) -> list:
+def run_grid(function, items: list) -> list:
     """Run one fit per grid entry, a few at a time: each fit is a sequence of small Spark
     jobs, and the scheduler interleaves the jobs of concurrent fits."""
     if not items:
@@ -117,7 +117,7 @@ def select_reg_by_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     def score(reg: float) -> tuple[float, float | None]:
         error, _ = _holdout_fit(spark, data_dir, reg)
         return float(reg), error.first()["rmse"]
-    scores = _run_grid(score, list(REG_CANDIDATES))
+    scores = run_grid(score, list(REG_CANDIDATES))
     valid = [(r, e) for r, e in scores if e is not None]
     best = min(valid, key=lambda t: (t[1], -t[0]))[0] if valid else None
     return spark.createDataFrame([(r, e, r == best) for r, e in scores], "reg double, rmse double, chosen boolean")
@@ -138,7 +138,7 @@ def train_from_params(spark: SparkSession, data_dir: str) -> DataFrame:
         result = fit(rows, state_dir=state, **params)
         return int(p["param_id"]), "done", int(result.iterations), result.final_cost, bool(result.converged)
 
-    return spark.createDataFrame(_run_grid(run, grid), "param_id bigint, status string, iterations int, "
+    return spark.createDataFrame(run_grid(run, grid), "param_id bigint, status string, iterations int, "
                                                        "final_cost double, converged boolean")
 
 
@@ -157,7 +157,7 @@ def tune_rank_and_reg(spark: SparkSession, data_dir: str, max_iter: int = 10) ->
         error, result = _holdout_fit(spark, data_dir, reg, rank=rank, max_iter=max_iter, tol=0.05)
         return rank, reg, int(result.iterations), error.first()["rmse"]
 
-    out = _run_grid(trial, trials)
+    out = run_grid(trial, trials)
     valid = [t for t in out if t[3] is not None]
     best = min(valid, key=lambda t: (t[3], t[0], -t[1])) if valid else None
     return spark.createDataFrame([(r, g, i, e, (r, g) == (best[0], best[1]) if best else False) for r, g, i, e in out],

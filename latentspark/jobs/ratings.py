@@ -60,6 +60,11 @@ def item_link_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.link_blocks(ops.encode_ratings(_training(spark, data_dir)), "item")
 
 
+def item_link_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user positions that rated each item, in chunks of 1,000 entries."""
+    return ops.link_chunks(ops.encode_ratings(_training(spark, data_dir)), "item", size=1000)
+
+
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that pass every check as a clean ratings table and the others, with the first
     check that they fail, to a quarantine table. Returns both; ``reason`` is null for clean rows."""
@@ -122,6 +127,12 @@ SELECT item_idx, user_idx // 100000 AS block, list(user_idx ORDER BY user_idx) A
 FROM ({ENCODE_RATINGS_SQL}) GROUP BY ALL
 """
 
+ITEM_LINK_CHUNKS_SQL = f"""
+SELECT item_idx, place // 1000 AS chunk_no, list(user_idx ORDER BY user_idx) AS user_idxs
+FROM (SELECT *, row_number() OVER (PARTITION BY item_idx ORDER BY user_idx) - 1 AS place FROM ({ENCODE_RATINGS_SQL}))
+GROUP BY ALL
+"""
+
 VALIDATE_RATINGS_SQL = """
 SELECT user_id, item_id, rating, rated_on, loaded_at,
   CASE WHEN rating IS NULL THEN 'null_rating'

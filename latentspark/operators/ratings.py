@@ -85,6 +85,30 @@ def link_blocks(encoded: DataFrame, side: str, span: int = 100_000) -> DataFrame
     return encoded.groupBy(key, block).agg(F.sort_array(F.collect_list(other)).alias(f"{other}s"))
 
 
+def link_chunks(encoded: DataFrame, side: str, size: int = 1000, span: int = 100_000) -> DataFrame:
+    """The lists of :func:`links` cut every ``size`` entries; ``chunk_no`` counts from 0.
+
+    Where an entry stands in its list follows from the row counts of the spans of ``span``
+    counterpart positions before it, so no window holds all rows of an entity.
+    """
+    key, other = _positions(side)
+    pairs = encoded.groupBy(key, other).agg(F.count("*").alias("_n")).withColumn("_span", F.floor(F.col(other) / span))
+    spans = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(key, "_span").orderBy(other).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (pairs.groupBy(key, "_span").agg(F.sum("_n").alias("_rows"))
+               .select(key, "_span", F.coalesce(F.sum("_rows").over(spans), F.lit(0)).alias("_offset")))
+    placed = (pairs.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0))).join(offsets, [key, "_span"])
+              .select(key, other, (F.col("_offset") + F.col("_before")).alias("_start"), "_n"))
+    end = F.col("_start") + F.col("_n")
+    chunk = F.col("chunk_no")
+    # The repeats of a counterpart may reach over several chunks.
+    held = F.least(end, (chunk + 1) * size) - F.greatest(F.col("_start"), chunk * size)
+    pieces = placed.withColumn("chunk_no", F.explode(F.sequence(F.floor(F.col("_start") / size), F.floor((end - 1) / size))))
+    entries = F.array_sort(F.collect_list(F.struct(F.col(other).alias("at"), held.cast("int").alias("times"))))
+    return pieces.groupBy(key, "chunk_no").agg(
+        F.flatten(F.transform(entries, lambda x: F.array_repeat(x["at"], x["times"]))).alias(f"{other}s"))
+
+
 def _positions(side: str) -> tuple[str, str]:
     key, other = side_columns(side)
     return key.replace("_id", "_idx"), other.replace("_id", "_idx")
