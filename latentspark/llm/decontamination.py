@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WINDOW_WORDS = 10
 #: Benchmark text that one broadcast carries, in characters; a larger benchmark is searched in
 #: several passes over the same rows.
-PART_CHARS = 1 << 26
+PART_CHARS = 1 << 24
 #: Turns lower-cased UTF-8 into words and white space: letters, digits and non-ASCII bytes stay.
 SEPARATORS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -46,40 +46,42 @@ def rolling(codes: np.ndarray, length: int) -> np.ndarray:
 
 
 def index_windows(items: list[tuple[str, str | None]], length: int) -> dict:
-    """The word windows of benchmark items: a code for each word, and by window length the sorted
-    hashes with the windows and items behind them."""
+    """The word windows of benchmark items in flat arrays: a code for each word, the codes of all
+    items one after the other, and by window length the sorted hashes with the place and the item
+    of each window."""
     codes: dict[bytes, int] = {}
-    held: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        found = [codes.setdefault(w, len(codes) + 1) for w in words_of(text)]
-        size = min(length, len(found))
-        for i in range(len(found) - size + 1 if size else 0):
-            held[size][tuple(found[i:i + size])].add(item)
+    found: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
+    parts, at = [np.zeros(0, np.int32)], 0
+    for number, (_, text) in enumerate(items):
+        own = np.array([codes.setdefault(w, len(codes) + 1) for w in words_of(text)], np.int32)
+        if size := min(length, len(own)):
+            hashes = rolling(own.astype(np.uint64), size)
+            places = np.arange(at, at + len(hashes), dtype=np.int32)
+            found[size].append((hashes, places, np.full(len(hashes), number, np.int32)))
+        parts.append(own)
+        at += len(own)
     tables = []
-    for size, windows in held.items():
-        keys = [*windows]
-        hashes = np.array([rolling(np.array(w, np.uint64), size)[0] for w in keys], np.uint64)
+    for size, some in found.items():
+        hashes, places, owners = map(np.concatenate, zip(*some))
         order = np.argsort(hashes, kind="stable")
-        tables.append((size, hashes[order], [(keys[i], sorted(windows[keys[i]])) for i in order]))
-    return {"codes": codes, "tables": tables}
+        tables.append((size, hashes[order], places[order], owners[order]))
+    return {"codes": codes, "words": np.concatenate(parts), "items": [item for item, _ in items], "tables": tables}
 
 
-def occurring(codes: np.ndarray, tables: list) -> Iterator[tuple[int, int, list[str]]]:
-    """First word, length and items of each indexed window that occurs among a text's word codes."""
+def occurring(codes: np.ndarray, windows: dict) -> Iterator[tuple[int, int, str]]:
+    """First word, length and item of each indexed window that occurs among a text's word codes."""
     unknown = np.concatenate(([0], np.cumsum(codes == 0)))
-    for size, hashes, windows in tables:
+    for size, hashes, places, owners in windows["tables"]:
         starts = np.flatnonzero(unknown[size:] == unknown[:-size])
         if not len(starts):
             continue
         seen = rolling(codes, size)[starts]
-        at = np.searchsorted(hashes, seen)
-        hit = hashes[np.minimum(at, len(hashes) - 1)] == seen
-        for start, value, i in zip(starts[hit].tolist(), seen[hit], at[hit].tolist()):
-            words = tuple(codes[start:start + size].tolist())
-            while i < len(hashes) and hashes[i] == value:
-                if windows[i][0] == words:
-                    yield start, size, windows[i][1]
-                i += 1
+        first, last = np.searchsorted(hashes, seen), np.searchsorted(hashes, seen, "right")
+        hit = last > first
+        for start, a, b in zip(starts[hit].tolist(), first[hit].tolist(), last[hit].tolist()):
+            for i in range(a, b):
+                if np.array_equal(windows["words"][places[i]:places[i] + size], codes[start:start + size]):
+                    yield start, size, windows["items"][owners[i]]
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -98,9 +100,9 @@ def scan(text: str | None, windows: dict, before: dict | None) -> dict:
     codes = np.fromiter(map(windows["codes"].get, words, itertools.repeat(0)), np.uint64, len(words))
     ranges = [(r["a"], r["b"]) for r in before["words"]] if before else []
     items = set(before["items"]) if before else set()
-    for start, size, found in occurring(codes, windows["tables"]):
+    for start, size, item in occurring(codes, windows):
         ranges.append((start, start + size))
-        items.update(found)
+        items.add(item)
     ranges, spans = _merged(ranges), []
     if ranges:
         body = text.encode()
