@@ -99,6 +99,11 @@ def units(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEM_LENGTHS if len(word) >= n)]
 
 
+def _shorter(unit: str) -> list[str]:
+    """The beginnings in ``units`` that also stand for every word that ``unit`` does."""
+    return [b for b in units(unit.rstrip("*"))[1:] if b != unit]
+
+
 def _finder(lexicon: dict[str, float]) -> re.Pattern | None:
     """Finds any word that may count as an insult or threat."""
     whole = [re.escape(u) + r"(?![^\W\d_])" for u in lexicon if not u.endswith("*")]
@@ -137,15 +142,39 @@ def clause_outcomes(text: Column | str, lexicon: dict[str, float]) -> Column:
     return outcomes(text)
 
 
+def _gains(has: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How much better each unit's documents fit the label share among them than the share ``y`` has
+    overall, in nats; 0 for units that are no more frequent under label 1."""
+    p, n, share = has[y].sum(0), has.sum(0), y.mean()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = p * np.log(p / (n * share)) + np.where(n > p, (n - p) * np.log((n - p) / (n * (1 - share))), 0)
+    return np.where(p > n * share, np.nan_to_num(gains), 0)
+
+
+def _units(word: Column) -> Column:
+    """``units`` of a word column; null where the word is too short for a beginning."""
+    return F.array(word, *[F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS])
+
+
+def _surroundings(words: DataFrame, tried: list[str]) -> np.ndarray:
+    """Between how many different pairs of neighbours each unit of ``tried`` stands in the arrays ``words``."""
+    near = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.xxhash64(
+        F.when(i > 0, F.get("words", i - 1)), F.lit(0), F.get("words", i + 1)).alias("near")))
+    found = (words.select(F.explode(near).alias("x")).select("x.*").distinct()
+             .select("near", F.explode(F.array_intersect(_units(F.col("word")), F.array(*map(F.lit, tried)))).alias("unit"))
+             .groupBy("unit").agg(F.count_distinct("near").alias("n")))
+    counts = {row["unit"]: row["n"] for row in found.collect()}
+    return np.array([counts.get(u, 0) for u in tried])
+
+
 def learn_lexicon(labelled: DataFrame, text: str, label: str) -> dict[str, float]:
     """Words and word beginnings that mark documents with label 1, each with its log odds.
 
     A unit counts if it is so much more frequent there that chance would not explain it among all
     units tried.
     """
-    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
-    every = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(
-        w, *[F.when(F.length(w) >= n, F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEM_LENGTHS]))))
+    words = F.split(F.lower(text), r"[^\p{L}]+")
+    every = F.array_distinct(F.flatten(F.transform(F.array_distinct(words), _units)))
     docs = labelled.select(F.col(label).alias("y"), every.alias("units"))
     sizes = {r["y"]: r["count"] for r in docs.groupBy("y").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
@@ -158,29 +187,32 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str) -> dict[str, float
     q = n - p
     gain = p * F.log(p / (n * share)) + F.when(q > 0, q * F.log(q / (n * (1 - share)))).otherwise(0.0)
     tried = [r["unit"] for r in counts.where(p > n * share).orderBy(gain.desc(), "unit").limit(LEXICON_SIZE).collect()]
+    if not tried:
+        return {}
     rows = docs.select("y", F.array_intersect("units", F.array(*map(F.lit, tried))).alias("units")).collect()
     place = {u: i for i, u in enumerate(tried)}
     has, y = np.zeros((len(rows), len(tried)), bool), np.array([r["y"] for r in rows], bool)
     for i, row in enumerate(rows):
         has[i, [place[u] for u in row["units"]]] = True
 
-    # The most telling unit enters; the next must tell something about the documents without it.
-    # So the other words of a document that has many copies are not taken for insults.
+    # The other words of a document that has many copies are no insults. They stand between the same
+    # neighbours in each copy, so a telling unit enters if its neighbours differ from text to text.
     p, n = has[y].sum(0), has.sum(0)
     odds = np.log((p + 0.5) / (bad + 1)) - np.log((n - p + 0.5) / (good + 1))
-    least, lexicon, left = math.log(100 * (bad + good)), {}, np.ones(len(rows), bool)
+    telling = (odds > 2) & (_gains(has, y) >= math.log(100 * (bad + good)))
+    telling &= _surroundings(labelled.where(F.col(label) == 1).select(words.alias("words")), tried) >= p
+    lexicon = {tried[i]: float(odds[i]) for i in np.flatnonzero(telling)}
+    # Rarer units enter, the most telling first, if they explain documents that no other unit does.
+    rare = (odds > 2) & ~telling
+    left = ~has[:, telling].any(1)
     while y[left].any():
-        p, n = has[left & y].sum(0), has[left].sum(0)
-        share = y[left].mean()
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gains = p * np.log(p / (n * share)) + np.where(n > p, (n - p) * np.log((n - p) / (n * (1 - share))), 0)
-        gains = np.where((p > n * share) & (odds > 2), np.nan_to_num(gains), 0)
+        gains = np.where(rare, _gains(has[left], y[left]), 0)
         best = int(gains.argmax())
-        if gains[best] < least:
+        if gains[best] < math.log(100 * (bad + good)):
             break
         lexicon[tried[best]] = float(odds[best])
         left &= ~has[:, best]
-    return lexicon
+    return {u: w for u, w in lexicon.items() if not any(lexicon.get(b, 0) >= w for b in _shorter(u))}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -64,6 +64,12 @@ def test_toxicity_learns_insults_and_their_stems(spark):
     assert {r[0] for r in docs.limit(3).select(nothing.score("text")).collect()} == {0.5}
 
 
+def test_toxicity_of_labels_that_no_word_explains(spark):
+    docs = spark.createDataFrame([(i, "" if i % 3 else None, i % 2) for i in range(12)], "doc_id bigint, text string, toxic int")
+    scores = {r["s"] for r in docs.select(fit_toxicity(docs, docs).score("text").alias("s")).collect()}
+    assert len(scores) == 1 and abs(scores.pop() - 0.5) < 0.01
+
+
 def test_language_model_scores(spark):
     rng = random.Random(7)
     # Words come in a fixed order, which the counts alone cannot know.
