@@ -160,8 +160,9 @@ def _surroundings(words: DataFrame, tried: list[str]) -> np.ndarray:
     """Between how many different pairs of neighbours each unit of ``tried`` stands in the arrays ``words``."""
     near = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.xxhash64(
         F.when(i > 0, F.get("words", i - 1)), F.lit(0), F.get("words", i + 1)).alias("near")))
+    wanted = words.sparkSession.createDataFrame([(u,) for u in tried], "unit string")
     found = (words.select(F.explode(near).alias("x")).select("x.*").distinct()
-             .select("near", F.explode(F.array_intersect(_units(F.col("word")), F.array(*map(F.lit, tried)))).alias("unit"))
+             .select("near", F.explode(_units(F.col("word"))).alias("unit")).join(F.broadcast(wanted), "unit")
              .groupBy("unit").agg(F.count_distinct("near").alias("n")))
     counts = {row["unit"]: row["n"] for row in found.collect()}
     return np.array([counts.get(u, 0) for u in tried])
