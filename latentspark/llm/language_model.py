@@ -1,7 +1,9 @@
 """A log-bilinear language model with an open vocabulary, and unigram statistics beside it.
 
-Frequent words are symbols of the neural model. Other words share a few symbols by frequency; a
-word's share of its symbol follows its count, so every word has a probability.
+Frequent words are symbols of the neural model, each with vectors of its own. A symbol's
+probability is that of its class times its own within the class, so both sums over all choices stay
+short. Other words share a symbol; a word's share of it follows its count, so every word has a
+probability.
 """
 
 from __future__ import annotations
@@ -25,14 +27,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: The token that ends every text. It holds a space, as no word does.
 END = " "
 SEED = 42
-#: Words known to every task with their counts, by frequency; the others are looked up in a join.
+#: Words known to every task with their counts and vectors, by frequency, besides as many as the square
+#: root of the number of tokens. The others are looked up in a join.
 FREQUENT_WORDS = 50_000
-#: Words that are symbols of their own in the neural model.
-SYMBOL_WORDS = 400
 DIMENSIONS = 16
-BATCH = 8192
+BATCH = 1024
 NOISE = 64
-STEP = 0.02
+STEP = 0.1
+#: Squared change that every number of the model starts with; steps shrink as changes add up.
+FIRST_CHANGE = 0.1
+#: Texts, and characters of each, from which the start that all learners share is trained.
+START_TEXTS, START_CHARS = 5000, 10_000
+#: Tokens scored at a time, and numbers of the model that are averaged at a time.
+SCORED_TOKENS, BLOCK = 1 << 15, 1 << 12
 #: Tasks that each train on their share of the text before their models are averaged.
 LEARNERS_PER_CORE = 2
 
@@ -59,61 +66,89 @@ def contexts(symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return one, two
 
 
-def summed(rows: np.ndarray, symbols: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the rows of each symbol."""
-    order = np.argsort(symbols, kind="stable")
-    own = symbols[order]
+def symbol_classes(masses: np.ndarray) -> np.ndarray:
+    """The class of each symbol: runs of symbols with equal sums of the roots of their counts, about as
+    many as a class has symbols. The first two symbols have classes of their own."""
+    roots = np.cumsum(np.sqrt(masses[2:] + 1))
+    count = math.isqrt(len(masses))
+    runs = np.minimum(roots * count / max(1, *roots[-1:]), count - 1).astype(np.int32)
+    return np.concatenate(([0, 1], np.unique(runs, return_inverse=True)[1] + 2)).astype(np.int32)
+
+
+def predictions(model: dict[str, np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """What each context predicts, and a one that meets the biases."""
+    out = np.ones((len(first), DIMENSIONS + 1), np.float32)
+    np.add(model["near"][first], model["far"][second], out=out[:, :-1])
+    return out
+
+
+def step(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, at: np.ndarray) -> None:
+    """Move the rows ``at`` of ``table`` along the sums of their ``rows``, the less the more they moved before."""
+    order = np.argsort(at, kind="stable")
+    own = at[order]
     starts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-    total = np.zeros((size, rows.shape[1]), np.float32)
-    total[own[starts]] = np.add.reduceat(rows[order], starts)
-    return total
+    total, own = np.add.reduceat(rows[order], starts), own[starts]
+    changed = seen[own] + total * total
+    seen[own] = changed
+    table[own] += STEP * total / np.sqrt(changed)
 
 
-def train_nce(model: dict[str, np.ndarray], symbols: np.ndarray, end: int, noise: np.ndarray, random: np.random.Generator) -> None:
-    """One pass of noise-contrastive estimation over a run of symbols, changing ``model``.
+def train_nce(model: dict[str, np.ndarray], seen: dict[str, np.ndarray], symbols: np.ndarray, end: int, classes: np.ndarray,
+              noise: dict[str, np.ndarray], random: np.random.Generator) -> None:
+    """One pass of noise-contrastive estimation over a run of symbols, changing ``model`` and ``seen``,
+    the squared changes so far.
 
-    A symbol's score is the product of its vector with the prediction from its context, plus a
-    bias. Each is told apart from ``NOISE`` symbols drawn from ``noise``, shared by a batch.
+    The score of a symbol, and that of its class, is the product of its vector with the prediction
+    from the context. Each is told apart from ``NOISE`` others drawn from ``noise``, shared by a batch.
     """
     first, second = contexts(symbols, end)
-    log_noise = np.log(NOISE * noise).astype(np.float32)
-    size = len(noise)
+    targets = {"word": symbols, "class": classes[symbols]}
+    sums = {k: np.cumsum(p) for k, p in noise.items()}
+    log_noise = {k: np.log(NOISE * p).astype(np.float32) for k, p in noise.items()}
     for at in range(0, len(symbols), BATCH):
-        w, c1, c2 = symbols[at:at + BATCH], first[at:at + BATCH], second[at:at + BATCH]
-        r1, r2 = model["context"][c1], model["context"][c2]
-        predicted = r1 * model["near"] + r2 * model["far"]
-        drawn = random.choice(size, NOISE, p=noise)
-        target, other = model["word"][w], model["word"][drawn]
-        right = 1 / (1 + np.exp(-((predicted * target).sum(1) + model["bias"][w] - log_noise[w])))
-        wrong = 1 / (1 + np.exp(-(predicted @ other.T + model["bias"][drawn] - log_noise[drawn])))
-        up = (1 - right).astype(np.float32)
-        back = up[:, None] * target - wrong @ other
-        rate = STEP / math.sqrt(len(w))
-        grow = summed(up[:, None] * predicted, w, size) - summed(wrong.T @ predicted, drawn, size)
-        bias = np.bincount(w, up, size) - np.bincount(drawn, wrong.sum(0), size)
-        seen = summed(back * model["near"], c1, size) + summed(back * model["far"], c2, size)
-        near, far = (back * r1).sum(0), (back * r2).sum(0)
-        for name, change in (("word", grow), ("bias", bias), ("context", seen), ("near", near), ("far", far)):
-            model[name] += (rate * np.clip(change, -50, 50)).astype(np.float32)
-
-
-def log_normalizers(model: dict[str, np.ndarray]) -> np.ndarray:
-    """For each pair of context symbols, the log of the sum over all symbols, in matrix products."""
-    size = len(model["bias"])
-    out = np.empty((size, size), np.float32)
-    far = model["context"] * model["far"]
-    for i in range(size):
-        scores = (model["context"][i] * model["near"] + far) @ model["word"].T + model["bias"]
-        top = scores.max(1, keepdims=True)
-        out[i] = top[:, 0] + np.log(np.exp(scores - top).sum(1))
-    return out
-
-
-def symbol_log_probabilities(model: dict[str, np.ndarray], normalizers: np.ndarray, symbols: np.ndarray, end: int) -> np.ndarray:
-    """The natural log probability of each symbol after its context."""
+        c1, c2 = first[at:at + BATCH], second[at:at + BATCH]
+        predicted = predictions(model, c1, c2)
+        back = np.zeros_like(predicted)
+        for name, goals in targets.items():
+            w, logs = goals[at:at + BATCH], log_noise[name]
+            drawn = np.minimum(np.searchsorted(sums[name], random.random(NOISE)), len(logs) - 1).astype(np.int32)
+            target, other = model[name][w], model[name][drawn]
+            right = np.einsum("ij,ij->i", predicted, target) - logs[w]
+            wrong = predicted @ other.T - logs[drawn]
+            up = 1 / (1 + np.exp(np.minimum(right, 80)))
+            down = -1 / (1 + np.exp(np.minimum(-wrong, 80)))
+            back += up[:, None] * target + down @ other
+            step(model[name], seen[name], np.concatenate([up[:, None] * predicted, down.T @ predicted]), np.concatenate([w, drawn]))
+        step(model["near"], seen["near"], back[:, :-1], c1)
+        step(model["far"], seen["far"], back[:, :-1], c2)
+
+
+def symbol_log_probabilities(model: dict[str, np.ndarray], classes: np.ndarray, symbols: np.ndarray, end: int) -> np.ndarray:
+    """The natural log probability of each symbol after its context: that of its class among all
+    classes, and its own among the symbols of the class."""
     first, second = contexts(symbols, end)
-    predicted = model["context"][first] * model["near"] + model["context"][second] * model["far"]
-    return np.einsum("ij,ij->i", predicted, model["word"][symbols]) + model["bias"][symbols] - normalizers[first, second]
+    starts = np.searchsorted(classes, np.arange(classes[-1] + 2))
+    out = np.zeros(len(symbols), np.float32)
+
+    def among(predicted: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        scores = predicted @ vectors.T
+        scores -= scores.max(1, keepdims=True)
+        own = scores[np.arange(len(chosen)), chosen]
+        return own - np.log(np.exp(scores, out=scores).sum(1))
+
+    for at in range(0, len(symbols), SCORED_TOKENS):
+        w = symbols[at:at + SCORED_TOKENS]
+        predicted, group = predictions(model, first[at:at + SCORED_TOKENS], second[at:at + SCORED_TOKENS]), classes[w]
+        found = out[at:at + SCORED_TOKENS]
+        for i in range(0, len(w), BATCH):
+            found[i:i + BATCH] = among(predicted[i:i + BATCH], model["class"], group[i:i + BATCH])
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(len(starts)))
+        for c in np.flatnonzero((np.diff(starts) > 1) & (np.diff(ends) > 0)):
+            for i in range(ends[c], ends[c + 1], BATCH):
+                own = order[i:min(i + BATCH, ends[c + 1])]
+                found[own] += among(predicted[own], model["word"][starts[c]:starts[c + 1]], w[own] - starts[c])
+    return out
 
 
 class LanguageModel:
@@ -133,21 +168,23 @@ class LanguageModel:
 
         @F.arrow_udf("struct<n_tokens bigint, n_known bigint, counted double, neural double, rare array<bigint>>")
         def read(texts: pa.Array) -> pa.Array:
-            known, rows = shared.value, []
+            known, rows, read = shared.value, [], []
             for text in texts:
                 codes, words = encode_text(text.as_py(), known["codes"])
                 rare = [xxhash.xxh64_intdigest(w, SEED) for w in itertools.compress(words, codes[:-1] == 0)]
-                symbols = known["symbol"][codes]
-                neural = symbol_log_probabilities(known["model"], known["normalizers"], symbols, known["end"])
-                rows.append((len(codes), len(codes) - len(rare), float(known["log_count"][codes].sum()),
-                             float(neural.sum(dtype=np.float64)) / math.log(10) + float(known["share"][codes].sum()),
+                read.append(known["symbol"][codes])
+                rows.append((len(codes), len(codes) - len(rare), float(known["log_count"][codes].sum()), float(known["share"][codes].sum()),
                              np.array(rare, np.uint64).view(np.int64)))
             columns = [*zip(*rows)] if rows else [[]] * 5
+            neural = np.array(columns[3], np.float64)
+            if read:
+                logs = symbol_log_probabilities(known["model"], known["classes"], np.concatenate(read), known["end"])
+                neural += np.add.reduceat(logs, np.cumsum([0, *columns[0][:-1]]), dtype=np.float64) / math.log(10)
             ends = np.cumsum([0, *map(len, columns[4])], dtype=np.int32)
             rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *columns[4]])))
             return pa.StructArray.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.float64()), rare],
+                 pa.array(columns[2], pa.float64()), pa.array(neural), rare],
                 ["n_tokens", "n_known", "counted", "neural", "rare"])
 
         kept = [c for c in docs.columns if c.lower() != text.lower()]
@@ -168,18 +205,22 @@ class LanguageModel:
             (F.col("neural") + more - (F.col("n_tokens") - F.col("n_known")) * math.log10(self.rare_total + 1)).alias("score"))
 
 
-def fit_language_model(texts: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS,
-                       symbol_words: int = SYMBOL_WORDS) -> LanguageModel:
+def fit_language_model(texts: DataFrame, text: str = "text", frequent_words: int | None = None,
+                       symbol_words: int | None = None) -> LanguageModel:
     """Count the words of all ``texts`` and train the neural model on all of them.
 
-    Word counts stay a table; only the ``frequent_words`` most frequent words reach the tasks whole.
-    Each learner reads its share of the texts once, from the same start, and the models are
-    averaged by the tokens read. An empty table gives a model that knows the end token alone.
+    Word counts stay a table; only the ``frequent_words`` most frequent words reach the tasks whole,
+    by default 50,000 and the square root of the number of tokens. All of them have vectors, or the
+    first ``symbol_words``; then the others share symbols by size of count. Each learner reads its
+    share of the texts once, from the same start, and each number of the model is averaged by how much
+    the learners changed it. An empty table gives a model that knows the end token alone.
     """
     spark = texts.sparkSession
     counts = stored(word_counts(texts, text), "word-counts")
     totals = counts.agg(F.sum("n"), F.count("*")).first()
     tokens, distinct = totals[0] or 0, totals[1]
+    if frequent_words is None:
+        frequent_words = FREQUENT_WORDS + math.isqrt(tokens)
     top = [(r["word"].encode(), r["n"]) for r in counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent_words).collect()]
     ended = counts.where(F.col("word") == END).select("n").first()
     n = np.array([0, ended[0] if ended else 0, *(c for _, c in top)], np.int64)
@@ -188,6 +229,7 @@ def fit_language_model(texts: DataFrame, text: str = "text", frequent_words: int
 
     # Symbol 0 is a rare word, 1 the end, then the most frequent words, then words by size of count.
     symbol = np.arange(len(n), dtype=np.int32)
+    symbol_words = len(top) if symbol_words is None else symbol_words
     tail = slice(symbol_words + 2, None)
     sizes = np.log2(np.maximum(n[tail], 1)).astype(np.int32)
     symbol[tail] = np.unique(sizes, return_inverse=True)[1] + symbol_words + 2
@@ -198,48 +240,69 @@ def fit_language_model(texts: DataFrame, text: str = "text", frequent_words: int
     share = np.log10(np.maximum(n, 1)) - np.log10(np.maximum(masses[symbol], 1))
     share[:2] = 0.0
 
+    classes = symbol_classes(masses)
     random = np.random.default_rng(SEED)
-    noise = (masses + 1) / (masses + 1).sum()
-    start = {"context": random.normal(0, 0.1, (size, DIMENSIONS)), "word": random.normal(0, 0.1, (size, DIMENSIONS)),
-             "bias": np.log(noise), "near": np.ones(DIMENSIONS), "far": np.full(DIMENSIONS, 0.5)}
-    start = {k: v.astype(np.float32) for k, v in start.items()}
-    setup = spark.sparkContext.broadcast({"codes": codes, "symbol": symbol, "noise": noise, "start": start})
-    model = _train(texts.select(F.col(text).alias("text")), setup, start)
+    noise = {"word": (masses + 1) / (masses + 1).sum()}
+    noise["class"] = np.bincount(classes, noise["word"])
+    start = {k: random.normal(0, 0.1, (size, DIMENSIONS)).astype(np.float32) for k in ("near", "far")}
+    for name, p in noise.items():
+        start[name] = np.column_stack([np.zeros((len(p), DIMENSIONS)), np.log(p)]).astype(np.float32)
+    setup = {"codes": codes, "symbol": symbol, "classes": classes, "noise": noise, "start": start}
+    model = _train(texts.select(F.col(text).alias("text")), setup)
     shared = spark.sparkContext.broadcast({
-        "codes": codes, "symbol": symbol, "end": 1, "share": share, "model": model, "normalizers": log_normalizers(model),
+        "codes": codes, "symbol": symbol, "end": 1, "share": share, "model": model, "classes": classes,
         "log_count": np.where(np.arange(len(n)) == 0, 0.0, np.log10(n + 1))})
     return LanguageModel(counts, tokens, distinct, shared, rare_total)
 
 
-def _train(texts: DataFrame, setup, start: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Train a copy of ``start`` in each of a set number of tasks and average the results."""
-    names = [*start]
-    learners = LEARNERS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+def _learn(texts: Iterator[str | None], setup: dict) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """A copy of the start trained on ``texts``, and how much each of its numbers was changed."""
+    model = {k: v.copy() for k, v in setup["start"].items()}
+    seen = {k: np.full_like(v, FIRST_CHANGE) for k, v in model.items()}
+    random, waiting, held = np.random.default_rng(SEED), [], 0
+    for text in texts:
+        waiting.append(setup["symbol"][encode_text(text, setup["codes"])[0]])
+        held += len(waiting[-1])
+        if held >= 128 * BATCH:
+            train_nce(model, seen, np.concatenate(waiting), 1, setup["classes"], setup["noise"], random)
+            waiting, held = [], 0
+    if held:
+        train_nce(model, seen, np.concatenate(waiting), 1, setup["classes"], setup["noise"], random)
+    return model, {k: v - np.float32(FIRST_CHANGE) for k, v in seen.items()}
+
+
+def _train(texts: DataFrame, setup: dict) -> dict[str, np.ndarray]:
+    """Train a copy of one start in each of a set number of tasks and average the results.
+
+    Models that start at random learn vectors that do not fit together, so the start is trained first,
+    on some of the texts.
+    """
+    context = texts.sparkSession.sparkContext
+    some = texts.select(F.substring("text", 1, START_CHARS)).take(START_TEXTS)
+    setup = setup | {"start": _learn((r[0] for r in some), setup)[0]}
+    start, sent = setup["start"], context.broadcast(setup)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = setup.value
-        model = {k: v.copy() for k, v in known["start"].items()}
-        random, read, waiting, held = np.random.default_rng(SEED), 0, [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                waiting.append(known["symbol"][encode_text(text.as_py(), known["codes"])[0]])
-                held += len(waiting[-1])
-                if held >= 16 * BATCH:
-                    train_nce(model, np.concatenate(waiting), 1, known["noise"], random)
-                    read, waiting, held = read + held, [], 0
-        if held:
-            train_nce(model, np.concatenate(waiting), 1, known["noise"], random)
-        if read + held:
-            flat = np.concatenate([model[k].ravel() for k in names]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array([float(read + held)]), pa.array([flat])], ["tokens", "flat"])
-
-    learned = texts.coalesce(learners).mapInArrow(learn, "tokens double, flat array<double>")
-    rows = (learned.select("tokens", F.posexplode("flat").alias("i", "x"))
-            .groupBy("i").agg((F.sum(F.col("x") * F.col("tokens")) / F.sum("tokens")).alias("x")).toArrow())
-    flat = np.concatenate([v.ravel() for v in start.values()]).astype(np.float32)
-    flat[rows["i"].to_numpy()] = rows["x"].to_numpy()
-    model, at = {}, 0
-    for name in names:
-        model[name] = flat[at:at + start[name].size].reshape(start[name].shape)
-        at += start[name].size
-    return model
+        texts = (text.as_py() for batch in batches for text in batch.column(0))
+        first = next(texts, texts)
+        if first is texts:
+            return
+        model, seen = _learn(itertools.chain([first], texts), sent.value)
+        weight = np.concatenate([seen[k].ravel() for k in model])
+        moved = np.concatenate([(model[k] - sent.value["start"][k]).ravel() for k in model]) * weight
+        for at in range(0, len(moved), 64 * BLOCK):
+            blocks = range(at, min(at + 64 * BLOCK, len(moved)), BLOCK)
+            yield pa.RecordBatch.from_arrays([pa.array([b // BLOCK for b in blocks]), *[
+                pa.array([x[b:b + BLOCK] for b in blocks], pa.list_(pa.float32())) for x in (moved, weight)]], ["block", "moved", "weight"])
+
+    def average(learned: pa.Table) -> pa.Table:
+        moved, weight = (sum(x.values.to_numpy().astype(np.float64) for x in learned[c]) for c in ("moved", "weight"))
+        return pa.table({"block": learned["block"][:1], "moved": pa.array([moved / np.maximum(weight, 1e-12)], pa.list_(pa.float32()))})
+
+    learned = texts.coalesce(LEARNERS_PER_CORE * context.defaultParallelism).mapInArrow(learn, "block bigint, moved array<float>, weight array<float>")
+    flat = np.concatenate([v.ravel() for v in start.values()])
+    rows = learned.groupBy("block").applyInArrow(average, "block bigint, moved array<float>").toArrow()
+    for block, moved in zip(rows["block"].to_pylist(), rows["moved"]):
+        flat[block * BLOCK:(block + 1) * BLOCK] += moved.values.to_numpy()
+    ends = np.cumsum([v.size for v in start.values()])
+    return {k: part.reshape(start[k].shape) for k, part in zip(start, np.split(flat, ends[:-1]))}

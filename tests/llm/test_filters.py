@@ -94,6 +94,17 @@ def test_language_model_scores(spark):
         assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) or frequent == 3
 
 
+def test_every_frequent_word_has_its_own_context(spark):
+    # Made-up words, each too rare to be among the first few hundred and always followed by the same one.
+    rng = random.Random(8)
+    pairs = [f"left{i} right{i}" for i in range(600)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(pairs, k=60))) for i in range(1500)], "doc_id int, text string")
+    model = fit_language_model(docs)
+    tests = spark.createDataFrame([(i, f"left{i} right{(i + wrong) % 600}", wrong) for i in range(600) for wrong in (0, 7)], "i int, text string, wrong int")
+    scores = {(r["i"], r["wrong"]): r["score"] for r in model.score(tests).collect()}
+    assert sum(scores[i, 0] > scores[i, 7] + 0.5 for i in range(600)) > 540
+
+
 def test_url_filter(spark):
     urls = [("https://Shop.Example.com/en/1?x=1", "block", "example.com/en/"), ("http://www.example.com/en/2", "allow", "www.example.com/en/"),
             ("http://a.net/es/1#x", "block", "net/es/"), ("http://com?q/", "allow", None), ("http://com/", "allow", "com/"), (None, "allow", None), ("nothing", "allow", None),
