@@ -1,4 +1,4 @@
-"""Allowing and blocking URLs: listed rules first, then rules mined from the URLs they decide."""
+"""Allowing and blocking URLs: listed rules first, then rules mined from all URLs."""
 
 from __future__ import annotations
 
@@ -50,10 +50,11 @@ def listed_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Col
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Association rules from tokens to a verdict: ``tokens, verdict, confidence, support``.
 
-    ``labelled`` has ``tokens`` and ``verdict``. A rule is left out when one with a token less is
+    ``labelled`` has ``tokens`` and ``verdict``; rows with a null verdict make every rule that fits
+    them less sure. A rule is left out when one with a token less is
     at least as sure of the same verdict.
     """
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(VERDICT_MARK), "verdict"))).alias("items"))
+    baskets = labelled.select(F.concat("tokens", F.array_compact(F.array(F.concat(F.lit(VERDICT_MARK), "verdict")))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = stored(model.associationRules
                    .where(F.col("consequent")[0].startswith(VERDICT_MARK) & (F.size("antecedent") <= LONGEST_RULE))
@@ -73,7 +74,8 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url"
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (added or replaced).
 
     URLs that a listed rule fits get its verdict and serve as labels: frequent combinations of
-    their tokens that nearly always go with one verdict become rules for the other URLs. The surest
+    tokens that nearly always go with one verdict, among all URLs, become rules for the others. URLs
+    without a label count against every verdict. The surest
     mined rule decides (then the better supported, then ``block``); without any, ``default`` does.
     A null url, or one without ``://``, has an empty host and path.
     """
@@ -83,7 +85,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url"
     judged = pages.select(row.alias("_row"), host.alias("host"), path.alias("path"),
                           F.coalesce(url_tokens(address, host, path), F.array().cast("array<string>")).alias("tokens"))
     judged = judged.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
-    mined = mine_rules(judged.where("listed is not null").select("tokens", "listed.verdict"), min_support, min_confidence)
+    mined = mine_rules(judged.select("tokens", "listed.verdict"), min_support, min_confidence)
 
     # Inverted index: each mined rule stands under its rarest token.
     heads = mined.select("tokens", F.explode("tokens").alias("token"))

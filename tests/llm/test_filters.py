@@ -122,3 +122,11 @@ def test_url_filter(spark):
         host = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
         assert (row["host"], row["path"]) == ((host[1].lower(), host[2]) if host else ("", ""))
     assert filter_urls(spark.createDataFrame([], "page_id bigint, url string"), rules).count() == 0
+
+
+def test_listed_rules_say_nothing_of_other_hosts(spark):
+    # Made-up URLs: only English pages of one host are listed, and most English pages are elsewhere.
+    urls = ["http://bad.com/en/"] * 40 + ["http://fine.org/en/"] * 60
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id int, url string")
+    found = filter_urls(pages, [("bad.com/en/", "block")])
+    assert {(r["host"], r["verdict"]) for r in found.collect()} == {("bad.com", "block"), ("fine.org", "allow")}
