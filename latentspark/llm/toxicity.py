@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latentspark.llm.common import stored
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -34,7 +36,6 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that can carry a meaning of their own.
 STEM_LENGTHS = (4, 5, 6, 7)
 LABELLED_ROWS = 4000
-LEXICON_SIZE = 2000
 FEATURES = 5
 
 
@@ -142,10 +143,9 @@ def clause_outcomes(text: Column | str, lexicon: dict[str, float]) -> Column:
     return outcomes(text)
 
 
-def _gains(has: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """How much better each unit's documents fit the label share among them than the share ``y`` has
-    overall, in nats; 0 for units that are no more frequent under label 1."""
-    p, n, share = has[y].sum(0), has.sum(0), y.mean()
+def _gains(p: np.ndarray, n: np.ndarray, share: float) -> np.ndarray:
+    """How much better the ``n`` documents of each unit, ``p`` of them with label 1, fit the label share
+    among them than ``share``, in nats; 0 for units that are no more frequent under label 1."""
     with np.errstate(divide="ignore", invalid="ignore"):
         gains = p * np.log(p / (n * share)) + np.where(n > p, (n - p) * np.log((n - p) / (n * (1 - share))), 0)
     return np.where(p > n * share, np.nan_to_num(gains), 0)
@@ -156,63 +156,56 @@ def _units(word: Column) -> Column:
     return F.array(word, *[F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS])
 
 
-def _surroundings(words: DataFrame, tried: list[str]) -> np.ndarray:
-    """Between how many different pairs of neighbours each unit of ``tried`` stands in the arrays ``words``."""
-    near = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.xxhash64(
-        F.when(i > 0, F.get("words", i - 1)), F.lit(0), F.get("words", i + 1)).alias("near")))
-    wanted = words.sparkSession.createDataFrame([(u,) for u in tried], "unit string")
-    found = (words.select(F.explode(near).alias("x")).select("x.*").distinct()
-             .select("near", F.explode(_units(F.col("word"))).alias("unit")).join(F.broadcast(wanted), "unit")
-             .groupBy("unit").agg(F.count_distinct("near").alias("n")))
-    counts = {row["unit"]: row["n"] for row in found.collect()}
-    return np.array([counts.get(u, 0) for u in tried])
-
-
 def learn_lexicon(labelled: DataFrame, text: str, label: str) -> dict[str, float]:
     """Words and word beginnings that mark documents with label 1, each with its log odds.
 
     A unit counts if it is so much more frequent there that chance would not explain it among all
-    units tried.
+    units tried. Equal texts with the same label are one document. So are edited copies: in each
+    document a unit stands for the pair of neighbours with the smallest hash, which copies share, and
+    documents with the same pair count once.
     """
-    words = F.split(F.lower(text), r"[^\p{L}]+")
-    every = F.array_distinct(F.flatten(F.transform(F.array_distinct(words), _units)))
-    docs = labelled.select(F.col(label).alias("y"), every.alias("units"))
-    sizes = {r["y"]: r["count"] for r in docs.groupBy("y").count().collect()}
+    texts = labelled.select(F.col(text).alias("text"), F.col(label).alias("y")).distinct()
+    near = F.transform("words", lambda w, i: F.struct(_units(w).alias("units"), F.xxhash64(
+        F.when(i > 0, F.get("words", i - 1)), F.lit(0), F.get("words", i + 1)).alias("near")))
+    sizes = {r["y"]: r["count"] for r in texts.groupBy("y").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
         return {}
-    counts = (docs.select("y", F.explode("units").alias("unit")).where("unit is not null and length(unit) > 2")
-              .groupBy("unit").agg(F.sum("y").alias("p"), F.count("*").alias("n")).where("p >= 3"))
-    share = bad / (bad + good)
-    p, n = F.col("p"), F.col("n")
-    q = n - p
-    gain = p * F.log(p / (n * share)) + F.when(q > 0, q * F.log(q / (n * (1 - share)))).otherwise(0.0)
-    tried = [r["unit"] for r in counts.where(p > n * share).orderBy(gain.desc(), "unit").limit(LEXICON_SIZE).collect()]
-    if not tried:
-        return {}
-    rows = docs.select("y", F.array_intersect("units", F.array(*map(F.lit, tried))).alias("units")).collect()
-    place = {u: i for i, u in enumerate(tried)}
-    has, y = np.zeros((len(rows), len(tried)), bool), np.array([r["y"] for r in rows], bool)
-    for i, row in enumerate(rows):
-        has[i, [place[u] for u in row["units"]]] = True
-
-    # The other words of a document that has many copies are no insults. They stand between the same
-    # neighbours in each copy, so a telling unit enters if its neighbours differ from text to text.
-    p, n = has[y].sum(0), has.sum(0)
-    odds = np.log((p + 0.5) / (bad + 1)) - np.log((n - p + 0.5) / (good + 1))
-    telling = (odds > 2) & (_gains(has, y) >= math.log(100 * (bad + good)))
-    telling &= _surroundings(labelled.where(F.col(label) == 1).select(words.alias("words")), tried) >= p
-    lexicon = {tried[i]: float(odds[i]) for i in np.flatnonzero(telling)}
+    docs = stored(texts.select("y", F.xxhash64("text", "y").alias("doc"), F.split(F.lower("text"), r"[^\p{L}]+").alias("words"))
+                  .select("y", "doc", F.explode(near).alias("x")).select("y", "doc", "x.near", F.explode("x.units").alias("unit"))
+                  .where("unit is not null and length(unit) > 2").groupBy("y", "doc", "unit").agg(F.min("near").alias("near")), "text-units")
+    p, q = F.col("p"), F.col("n") - F.col("p")
+    odds = F.log((p + 0.5) / (bad + 1)) - F.log((q + 0.5) / (good + 1))
+    tried = (docs.select("unit", "y", "near").distinct().groupBy("unit").agg(F.sum("y").alias("p"), F.count("*").alias("n"))
+             .withColumn("odds", odds).where("p >= 3 and odds > 2").orderBy("unit").toArrow())
+    names, odds = tried["unit"].to_pylist(), tried["odds"].to_numpy()
+    least, share = math.log(100 * (bad + good)), bad / (bad + good)
+    telling = _gains(tried["p"].to_numpy(), tried["n"].to_numpy(), share) >= least
+    lexicon = {names[i]: float(odds[i]) for i in np.flatnonzero(telling)}
+
     # Rarer units enter, the most telling first, if they explain documents that no other unit does.
-    rare = (odds > 2) & ~telling
-    left = ~has[:, telling].any(1)
-    while y[left].any():
-        gains = np.where(rare, _gains(has[left], y[left]), 0)
+    marks = labelled.sparkSession.createDataFrame([*zip(names, range(len(names)), telling.tolist())], "unit string, i int, telling boolean")
+    mark = F.struct("i", F.xxhash64("i", "y", "near").alias("near"))
+    rows = (docs.join(marks, "unit").groupBy("doc", "y")
+            .agg(F.max("telling").alias("told"), F.collect_list(F.when(~F.col("telling"), mark)).alias("rare"))
+            .select("y", "told", F.when(~F.col("told"), F.col("rare")).alias("rare")).collect())
+    left = {y: sizes.get(y, 0) - sum(r["told"] and r["y"] == y for r in rows) for y in (0, 1)}
+    open_rows = [r for r in rows if not r["told"]]
+    doc = np.repeat(np.arange(len(open_rows)), [len(r["rare"]) for r in open_rows])
+    unit, place = np.array([m for r in open_rows for m in r["rare"]], np.int64).reshape(-1, 2).T
+    toxic = np.array([r["y"] for r in open_rows], bool)
+    while left[1] and len(unit):
+        once = np.unique(place, return_index=True)[1]
+        p, n = (np.bincount(unit[x], minlength=len(names)) for x in (once[toxic[doc[once]]], once))
+        gains = _gains(p, n, left[1] / (left[0] + left[1]))
         best = int(gains.argmax())
-        if gains[best] < math.log(100 * (bad + good)):
+        if gains[best] < least:
             break
-        lexicon[tried[best]] = float(odds[best])
-        left &= ~has[:, best]
+        lexicon[names[best]] = float(odds[best])
+        told = np.unique(doc[unit == best])
+        left = {y: left[y] - int((toxic[told] == y).sum()) for y in (0, 1)}
+        kept = ~np.isin(doc, told)
+        doc, unit, place = doc[kept], unit[kept], place[kept]
     return {u: w for u, w in lexicon.items() if not any(lexicon.get(b, 0) >= w for b in _shorter(u))}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from latentspark.llm.decontamination import benchmark_hits, without_spans
 from latentspark.llm.language_model import fit_language_model
-from latentspark.llm.toxicity import fit_toxicity
+from latentspark.llm.toxicity import fit_toxicity, learn_lexicon
 from latentspark.llm.url_filters import filter_urls
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -64,6 +64,20 @@ def test_toxicity_learns_insults_and_their_stems(spark):
     assert {r[0] for r in docs.limit(3).select(nothing.score("text")).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_copies_of_a_long_text_do_not_displace_insults(spark, edited):
+    # Made-up words; "blarf" stands for an insult, and the copied text has 3,000 words of its own.
+    rng = random.Random(9)
+    word = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    plain = [word("aeioklmnt", 5) for _ in range(300)]
+    copied = ["q" + word("uvwxyz", 7) for _ in range(3000)]
+    rows = [(" ".join(rng.choices(plain, k=30) + ["blarf"] * (i % 5 == 0) + rng.choices(plain, k=9)), int(i % 5 == 0)) for i in range(400)]
+    for i in range(120):
+        rows.append((" ".join(copied[:i * 25] + [word("aeiou", 9)] * edited + copied[i * 25:]), 1))
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"), "text", "toxic")
+    assert lexicon and all(u.startswith("blar") for u in lexicon)
+
+
 def test_toxicity_of_labels_that_no_word_explains(spark):
     docs = spark.createDataFrame([(i, "" if i % 3 else None, i % 2) for i in range(12)], "doc_id bigint, text string, toxic int")
     scores = {r["s"] for r in docs.select(fit_toxicity(docs, docs).score("text").alias("s")).collect()}
