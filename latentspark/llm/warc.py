@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import itertools
 import sys
@@ -22,11 +23,11 @@ END_OF_LINE = "\r\n"
 LEAST_SHARED_BYTES = 100
 RECORDS_PER_FILE = 5000
 CAPTURES = ("url_key string, captured_at string, page_id bigint, url string, record_type string, refers_to bigint, "
-            "payload_bytes bigint, payload_digest string, file string, offset bigint")
+            "payload_bytes bigint, payload_digest string, file string, member bigint, offset bigint")
 _CAPTURES = pa.schema([
     ("url_key", pa.string()), ("captured_at", pa.string()), ("page_id", pa.int64()), ("url", pa.string()),
     ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-    ("file", pa.string()), ("offset", pa.int64())])
+    ("file", pa.string()), ("member", pa.int64()), ("offset", pa.int64())])
 
 
 def url_key(url: str) -> str:
@@ -81,6 +82,25 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
      .option("maxRecordsPerFile", records_per_file).text(path))
 
 
+def unpack(packed: bytes) -> tuple[bytes, list[int], list[int]]:
+    """The content of all gzip members of an archive, and where each starts in the archive and in the content."""
+    view, at, parts, size, members, starts = memoryview(packed), 0, [], 0, [], []
+    while at < len(view):
+        if not view[at]:  # Archives may be padded with zeros.
+            at += 1
+            continue
+        members.append(at)
+        starts.append(size)
+        reader = zlib.decompressobj(31)
+        while not reader.eof:
+            if at >= len(view):
+                raise EOFError(f"the archive ends within the member at {members[-1]}")
+            parts.append(reader.decompress(view[at:at + (1 << 16)]))
+            size += len(parts[-1])
+            at = min(at + (1 << 16), len(view)) - len(reader.unused_data)
+    return b"".join(parts), members, starts
+
+
 def parse_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields (names in lower case) and block of each record of an archive."""
     at = 0
@@ -95,7 +115,7 @@ def parse_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         at = start + size + 4
 
 
-def _capture(file: str, offset: int, fields: dict[str, str], block: bytes) -> dict:
+def _capture(file: str, member: int, offset: int, fields: dict[str, str], block: bytes) -> dict:
     head, _, payload = block.partition(b"\r\n\r\n")
     number = {k: int(fields[k]) if k in fields else None for k in ("x-page-id", "x-refers-to-page")}
     revisit = fields["warc-type"] == "revisit"
@@ -105,7 +125,7 @@ def _capture(file: str, offset: int, fields: dict[str, str], block: bytes) -> di
             "record_type": fields["warc-type"], "refers_to": number["x-refers-to-page"],
             "payload_bytes": int(http["content-length"]) if revisit else len(payload),
             "payload_digest": fields["warc-payload-digest"].partition(":")[2] if revisit else hashlib.sha256(payload).hexdigest(),
-            "file": file, "offset": offset}
+            "file": file, "member": member, "offset": offset}
 
 
 def _order(row: dict) -> tuple:
@@ -116,14 +136,19 @@ def capture_runs(spark: SparkSession, path: str) -> DataFrame:
     """The captures of every archive in a folder, each archive's sorted by URL key and time.
 
     Lengths and digests come from the payloads read; a revisit's are those of the payload that it
-    refers to, as its header has them. One task holds one archive at a time.
+    refers to, as its header has them. A capture's place is the gzip member of its archive (the byte at
+    which it starts) and the offset in the member's content. One task holds one archive at a time.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column(0), batch.column(1)):
-                data = zlib.decompress(content.as_py(), 31) if content.as_py() else b""
-                rows = sorted((_capture(file.as_py(), *x) for x in parse_records(data)), key=_order)
+                data, members, starts = unpack(content.as_py())
+                rows = []
+                for at, fields, block in parse_records(data):
+                    i = bisect.bisect_right(starts, at) - 1
+                    rows.append(_capture(file.as_py(), members[i], at - starts[i], fields, block))
+                rows.sort(key=_order)
                 yield pa.RecordBatch.from_pylist(rows, _CAPTURES)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)

@@ -36,6 +36,22 @@ def test_archives_give_back_every_page(spark, scratch):
         assert all(f["warc-type"] in ("response", "revisit") for _, f, _ in parse_records(file.read()))
 
 
+def test_archives_with_a_member_per_record(spark, scratch):
+    pages = spark.createDataFrame([(i, f"http://a.example.com/{i}", f"page {i} " * 9000 * i) for i in range(5)], "page_id bigint, url string, html string")
+    write_warc(pages.coalesce(1), scratch + "/whole")
+    name = next(n for n in os.listdir(scratch + "/whole") if n.endswith(".gz"))
+    with gzip.open(f"{scratch}/whole/{name}") as file:
+        data = file.read()
+    starts = [at for at, *_ in parse_records(data)]
+    members = [gzip.compress(data[a:b]) for a, b in zip(starts, [*starts[1:], len(data)])]
+    os.mkdir(scratch + "/parts")
+    with open(scratch + "/parts/a.warc.gz", "wb") as file:
+        file.write(b"".join(members))
+    found = capture_runs(spark, scratch + "/parts").orderBy("member").collect()
+    assert [(r["member"], r["offset"]) for r in found] == [(sum(map(len, members[:i])), 0) for i in range(5)]
+    assert sorted(r["page_id"] for r in found) == [*range(5)]
+
+
 def test_merging_runs():
     rng = random.Random(9)
     row = lambda: {"url_key": rng.choice("abc"), "captured_at": str(rng.randrange(9)), "page_id": rng.choice([None, 1, 2])}
