@@ -10,8 +10,6 @@ from latentspark.llm.common import lower_ascii, stored
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.8
-#: Tokens that a mined rule may combine.
-LONGEST_RULE = 3
 VERDICT_MARK = "="
 
 
@@ -57,7 +55,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     baskets = labelled.select(F.concat("tokens", F.array_compact(F.array(F.concat(F.lit(VERDICT_MARK), "verdict")))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = stored(model.associationRules
-                   .where(F.col("consequent")[0].startswith(VERDICT_MARK) & (F.size("antecedent") <= LONGEST_RULE))
+                   .where(F.col("consequent")[0].startswith(VERDICT_MARK))
                    .where(~F.exists("antecedent", lambda x: x.startswith(VERDICT_MARK)))
                    .select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 2, 1 << 30).alias("verdict"),
                            "confidence", "support"), "mined-rules")

@@ -144,3 +144,10 @@ def test_listed_rules_say_nothing_of_other_hosts(spark):
     pages = spark.createDataFrame([*enumerate(urls)], "page_id int, url string")
     found = filter_urls(pages, [("bad.com/en/", "block")])
     assert {(r["host"], r["verdict"]) for r in found.collect()} == {("bad.com", "block"), ("fine.org", "allow")}
+
+
+def test_rules_of_four_tokens(spark):
+    # Made-up URLs: any three of the four tokens are mostly allowed, all four together are blocked.
+    urls = ["http://a.b.c/d/"] * 40 + ["http://b.c/d/", "http://a.c/d/", "http://a.b/d/", "http://a.b.c/"] * 20 + ["http://b.a.c/d/"]
+    found = filter_urls(spark.createDataFrame([*enumerate(urls)], "page_id int, url string"), [("a.b.c/d/", "block")])
+    assert {r["host"] + r["path"] for r in found.where("verdict = 'block'").collect()} == {"a.b.c/d/", "b.a.c/d/"}
