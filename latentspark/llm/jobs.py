@@ -15,6 +15,7 @@ from latentspark.llm.bpe import ByteBpe
 from latentspark.llm.decontamination import benchmark_hits
 from latentspark.llm.language_model import fit_language_model
 from latentspark.llm.line_dedup import drop_repeated_lines
+from latentspark.llm.packing import WordTokenizer, pack_sequences, token_pieces
 from latentspark.llm.pieces import read_byte_bpe, vocabulary_path
 from latentspark.llm.simhash import near_duplicates
 from latentspark.llm.token_counts import PieceCounter
@@ -109,3 +110,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_fold(F.col("doc_id"), 7) == 2).alias("held_out"))
     model = fit_language_model(docs.where(~F.col("held_out")))
     return model.score(docs).withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Documents packed into sequences of 4,096 tokens: ``doc_id, piece, start, length, ids_crc32,
+    sequence_id, offset``. Token 1 ends every document."""
+    words = WordTokenizer(spark, vocabulary or vocabulary_path("word_bpe_49k.json"))
+    docs = read_table(spark, data_dir, "documents")
+    pieces = token_pieces(docs.select("doc_id", "text"), words.encode("text", end=1))
+    return pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
