@@ -18,6 +18,7 @@ from latentspark.llm.line_dedup import drop_repeated_lines
 from latentspark.llm.packing import WordTokenizer, pack_sequences, token_pieces
 from latentspark.llm.pieces import read_byte_bpe, vocabulary_path
 from latentspark.llm.simhash import near_duplicates
+from latentspark.llm.source_divergence import source_divergence
 from latentspark.llm.token_counts import PieceCounter
 from latentspark.llm.toxicity import ToxicityModel, fit_toxicity
 from latentspark.llm.url_filters import filter_urls
@@ -119,3 +120,8 @@ def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     docs = read_table(spark, data_dir, "documents")
     pieces = token_pieces(docs.select("doc_id", "text"), words.encode("text", end=1))
     return pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def differing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sources of one language differ in their words: ``lang, source, part, item, value, rank``."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
