@@ -4,6 +4,8 @@ from helpers import data_dir
 from latentspark.operators import factors as fx
 from latentspark.operators.ratings import filter_max_user, training_rows
 from latentspark.plans.training import fit
+from latentspark.sources.flat import read_ratings, write_ratings
+from latentspark.sources.lines import read_text_lines
 
 
 def plan_text(df) -> str:
@@ -18,6 +20,20 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:int>" in text
 
 
+def test_text_files_are_parsed_where_they_are_read(spark, scratch):
+    folder = f"{scratch}/flat"
+    write_ratings(spark.createDataFrame([(1, 2, 3)], "user_id long, item_id long, rating int"), folder)
+    text = plan_text(read_ratings(spark, folder))
+    assert "FileScan text" in text and "Exchange" not in text and "ExistingRDD" not in text
+
+
+def test_numbering_lines_shuffles_no_text(spark, scratch):
+    folder = f"{scratch}/flat"
+    write_ratings(spark.createDataFrame([(1, 2, 3), (4, 5, 6)], "user_id long, item_id long, rating int"), folder)
+    text = plan_text(read_text_lines(spark, folder))
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
 def test_half_step_moves_no_rating_rows(spark):
     ratings = spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet")
     rows = training_rows(ratings).select("user_id", "item_id", "rating")
