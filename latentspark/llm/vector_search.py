@@ -25,10 +25,11 @@ BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 
 
 class CollisionIndex:
-    """Sorted arrays of a block's vectors along single random directions."""
+    """Sorted arrays of a block's vectors along single random directions.
+
+    No component may exceed 1, so that squares stay finite; ``longest`` is the largest length of any vector."""
 
     def __init__(self, vectors: np.ndarray, longest: float, projections: int = PROJECTIONS) -> None:
-        self.vectors = vectors
         # One more component gives all vectors the same length: then the nearest by distance have
         # the largest inner product.
         rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))
@@ -46,8 +47,9 @@ class CollisionIndex:
         A window is a stretch of a sorted array around the query. All windows grow round by round
         until ``least`` vectors or a set share of the block are in enough of them.
         """
-        scale = self.longest / np.sqrt((queries ** 2).sum(1, keepdims=True))
-        centres = np.column_stack([queries * scale, np.zeros(len(queries))]) @ self.directions
+        queries = queries / np.abs(queries).max(1, keepdims=True)
+        queries *= self.longest / np.sqrt((queries ** 2).sum(1, keepdims=True))
+        centres = np.column_stack([queries, np.zeros(len(queries))]) @ self.directions
         projections, n = self.places.shape
         wanted = min(n, max(least, int(VERIFIED * n)))
         needed = int(np.ceil(THRESHOLD * projections))
@@ -78,15 +80,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: s
 
     Every vector is indexed. Vectors and queries are cut into blocks of bounded size, and each pair
     of blocks is searched in a task of its own. Most, not all, of the true nearest are found. Rows
-    without an id, and vectors that are null, zero, of another length than the longest, or hold null
-    or non-finite components, take no part. No usable vectors give no rows.
+    without an id, and vectors that are null, zero, of another dimension than most (the larger, if
+    two are as frequent), or hold null or non-finite components, take no part. No usable vectors give no rows.
     """
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & F.col("v").isNotNull()).where(_usable(F.col("v")))
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    count, asking, longest, size = rows.agg(F.count("*"), F.count_if("asks"), F.max(length), F.max(F.size("v"))).first()
-    blocks, query_blocks = -(-count // BLOCK_VECTORS) or 1, -(-(asking or 0) // BLOCK_QUERIES) or 1
-    rows = rows.where(F.size("v") == F.lit(size or 0))
+    # Lengths as logarithms, as the square of a component may be too large or small for a double.
+    largest = F.array_max(F.transform("v", F.abs))
+    length = F.log(largest) + F.log(F.aggregate("v", F.lit(0.0), lambda a, x: a + (x / largest) * (x / largest))) / 2
+    sizes = rows.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("n"), F.count_if("asks"), F.max(length), F.max(largest))
+    size, count, asking, longest, unit = sizes.orderBy(F.desc("n"), F.desc("size")).first() or (0, 0, 0, 0.0, 1.0)
+    longest = float(np.exp(longest - np.log(unit)))
+    blocks, query_blocks = -(-count // BLOCK_VECTORS) or 1, -(-asking // BLOCK_QUERIES) or 1
+    rows = rows.where(F.size("v") == size)
     own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     asked = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(query_blocks)).cast("int")
     spread = (rows.select("id", "v", F.lit(False).alias("asks"), own.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"))
@@ -98,12 +104,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: s
         flat = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         found: list[list[np.ndarray]] = []
         if asks.any() and not asks.all():
-            index, queries, names, owners = CollisionIndex(flat[~asks], longest), flat[asks], ids[~asks], ids[asks]
+            vectors, queries, names, owners = flat[~asks], flat[asks], ids[~asks], ids[asks]
+            index = CollisionIndex(vectors / unit, longest)
             for at in range(0, len(queries), 256):
                 part = queries[at:at + 256]
                 for q, query, near in zip(owners[at:at + 256], part, index.candidates(part, k + 1)):
                     near = near[names[near] != q]
-                    scores = index.vectors[near] @ query
+                    scores = vectors[near] @ query
                     best = np.lexsort((names[near], -scores))[:k]
                     found.append([np.full(len(best), q), names[near][best], scores[best]])
         columns = [np.concatenate(c) for c in zip(*found)] if found else [ids[:0], ids[:0], np.zeros(0)]

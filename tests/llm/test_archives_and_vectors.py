@@ -80,3 +80,23 @@ def test_nearest_vectors_reach_the_recall(spark):
     few = nearest_vectors(table.where("vec_id < 3"), F.col("vec_id") == 0, k=20).collect()
     assert {r["vec_id"] for r in few} == {1, 2}
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_recall_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr("latentspark.llm.vector_search.BLOCK_VECTORS", 700)
+    monkeypatch.setattr("latentspark.llm.vector_search.BLOCK_QUERIES", 60)
+    vectors = np.random.default_rng(11).normal(size=(2500, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=20).toPandas()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    true = {(q, v) for q in range(0, 2500, 20) for v in np.argsort(-scores[q])[:20].tolist()}
+    assert len(found) == len(true) and len(true & {*zip(found["query_id"], found["vec_id"])}) >= 0.9 * len(true)
+
+
+def test_extreme_components_and_mixed_dimensions(spark):
+    rows = [(i, [1.0 + i, float(i % 5), 0.5, -1.0]) for i in range(60)]
+    odd = [(60, [1e200, 0.0, 0.0, 1.0]), (61, [1e-300, 0.0, 0.0, 0.0]), (62, [1.0] * 5)]
+    table = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id").isin(0, 60, 61), k=3).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in found] == [60, 59, 58, 59, 58, 57, 60, 59, 58]
