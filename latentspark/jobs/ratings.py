@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentspark.jobs.tables import read_table
-from latentspark.operators import history
+from latentspark.operators import audiences, history
 from latentspark.operators import ratings as ops
 from latentspark.session import fresh_state_path
 
@@ -92,6 +92,23 @@ def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rating_drift(read_table(spark, data_dir, "ratings"))
 
 
+def ratings_with_known_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating with the user's mean as known at the start of its day."""
+    return history.with_known_mean(read_table(spark, data_dir, "ratings"))
+
+
+def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items with at least 30 % of their users in common."""
+    return audiences.similar_audiences(read_table(spark, data_dir, "ratings"))
+
+
+def shared_users_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of users who rated in both of any two months, from stored daily summaries."""
+    path = fresh_state_path(spark, "daily-users")
+    audiences.daily_user_sketches(read_table(spark, data_dir, "ratings")).write.parquet(path)
+    return audiences.shared_users(spark.read.parquet(path), "month_a", "month_b", "month")
+
+
 # DuckDB statements of the same results over the ``ratings`` table.
 _TRAINING_SQL = "SELECT user_id, item_id, rating FROM ratings WHERE rating IS NOT NULL"
 

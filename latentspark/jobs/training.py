@@ -14,6 +14,7 @@ from latentspark.jobs.tables import model_dir, read_table
 from latentspark.operators import factors as fx
 from latentspark.operators.objective import factor_norms, regularized_cost, score_ratings, squared_error
 from latentspark.operators.ratings import filter_max_user, training_rows
+from latentspark.plans.presence import fit_presence
 from latentspark.plans.training import FitResult, fit
 
 # The production training run: rank 50, reg 0.1, at most 10 iterations, users up to 9e9.
@@ -53,6 +54,13 @@ def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return production_fit(spark, data_dir).history
 
 
+def train_presence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on which items users rated, not on how they rated them; returns the cost history (the factor
+    tables stay in the state folder)."""
+    rows = training_ratings(spark, data_dir)
+    return fit_presence(rows, weight=10.0, state_dir=model_dir(spark, data_dir, ["ratings"], "presence", weight=10.0, **REPORTING), **REPORTING).history
+
+
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run until iteration 3 is persisted, stop, then restart from the stored state."""
     rows = training_ratings(spark, data_dir, PRODUCTION_MAX_USER)

@@ -36,6 +36,33 @@ def rating_drift(ratings: DataFrame) -> DataFrame:
             .withColumn("change", F.col("mean_rating") - F.col("long_run_mean")))
 
 
+def with_known_mean(ratings: DataFrame) -> DataFrame:
+    """``ratings`` with ``n_known`` and ``known_mean``: how many of the user's ratings had arrived before
+    the day of each rating began, and their mean.
+
+    Rows without a rating are left out. Both columns are null without a day, and the mean also where
+    nothing was known. Arrivals are added up per user and day, so no step holds all rows of a user.
+    """
+    rows = ratings.where(F.col("rating").isNotNull())
+    # What arrives on a day is known from the next day on.
+    arrived = rows.select("user_id", F.date_add(F.to_date("loaded_at"), 1).alias("rated_on"), F.lit(1).cast("bigint").alias("n"),
+                          F.col("rating").cast("bigint").alias("total"))
+    asked = rows.where(F.col("rated_on").isNotNull()).select("user_id", "rated_on", F.lit(0).cast("bigint"), F.lit(0).cast("bigint"))
+    before = Window.partitionBy("user_id").orderBy("rated_on").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (arrived.union(asked).groupBy("user_id", "rated_on").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+             .select("user_id", "rated_on", F.sum("n").over(before).alias("n_known"), F.sum("total").over(before).alias("total")))
+    mean = F.when(F.col("n_known") > 0, F.col("total") / F.col("n_known"))
+    return rows.join(known, ["user_id", "rated_on"], "left").select(*ratings.columns, "n_known", mean.alias("known_mean"))
+
+
+KNOWN_MEAN_SQL = """
+WITH r AS (SELECT * FROM ratings WHERE rating IS NOT NULL),
+d AS (SELECT DISTINCT user_id, rated_on FROM r WHERE rated_on IS NOT NULL),
+k AS (SELECT d.user_id, d.rated_on, count(o.rating) AS n_known, avg(o.rating) AS known_mean
+      FROM d LEFT JOIN r o ON o.user_id = d.user_id AND o.loaded_at < d.rated_on GROUP BY d.user_id, d.rated_on)
+SELECT r.*, n_known, known_mean FROM r LEFT JOIN k USING (user_id, rated_on)
+"""
+
 RATING_HISTORY_SQL = """
 WITH d AS (SELECT user_id, item_id, rated_on, arg_max(rating, (loaded_at, rating)) AS rating
            FROM ratings WHERE rating BETWEEN 1 AND 5 AND rated_on IS NOT NULL GROUP BY ALL),
