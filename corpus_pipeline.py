@@ -1,7 +1,9 @@
 """The corpus pipeline: documents in, encoded training text out.
 
 Each stage takes ``(spark, docs, data_dir)``, where ``docs`` is what the stage before it kept, and
-returns a DataFrame. All but the last return the columns of ``documents``.
+returns a DataFrame. All but the last return the columns of ``documents``, whatever others it has
+besides ``doc_id, text, lang, source``. A null text counts as empty and passes every stage; of equal rows one stays.
+An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,19 +21,23 @@ from latentspark.llm.pieces import vocabulary_path
 from latentspark.llm.simhash import keep_one_of_each
 
 
+def _with_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns, and whole rows in ``_row``, so that no column can clash with those a step adds."""
+    return docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold, learned from two thirds of the labels."""
     model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
-    return docs.withColumn("_score", model.score("text")).where(F.col("_score") < TOXIC_SCORE).drop("_score")
+    return docs.where(model.score("text") < TOXIC_SCORE)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without later copies of passages; those with nothing left go, and ``n_chars``
     follows the text."""
-    kept = drop_repeated_lines(docs).where("n_removed = 0 or text != ''").drop("n_lines", "n_removed")
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    kept = drop_repeated_lines(_with_row(docs, "doc_id", "text")).where("n_removed = 0 or text != ''")
+    made = {"text": F.col("text"), "n_chars": F.coalesce(F.length("text"), F.lit(0))}
+    return kept.select(*[made.get(c, F.col("_row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no benchmark passage."""
-    found = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where("hits.n_hit = 0").drop("hits")
+    found = benchmark_hits(_with_row(docs, "text"), read_table(spark, data_dir, "benchmark"))
+    return found.where("hits.n_hit = 0").select("_row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latentspark.llm.common import stored
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW_WORDS = 10
@@ -47,8 +49,8 @@ def rolling(codes: np.ndarray, length: int) -> np.ndarray:
 
 def index_windows(items: list[tuple[str, str | None]], length: int) -> dict:
     """The word windows of benchmark items in flat arrays: a code for each word, the codes of all
-    items one after the other, and by window length the sorted hashes with the place and the item
-    of each window."""
+    items one after the other, and by window length the sorted hashes of distinct windows with the place of
+    each, and the items that have it."""
     codes: dict[bytes, int] = {}
     found: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
     parts, at = [np.zeros(0, np.int32)], 0
@@ -57,60 +59,74 @@ def index_windows(items: list[tuple[str, str | None]], length: int) -> dict:
         if size := min(length, len(own)):
             hashes = rolling(own.astype(np.uint64), size)
             places = np.arange(at, at + len(hashes), dtype=np.int32)
-            found[size].append((hashes, places, np.full(len(hashes), number, np.int32)))
+            found[size].append((hashes, places, np.full(len(hashes), number, np.int64)))
         parts.append(own)
         at += len(own)
-    tables = []
+    words, tables = np.concatenate(parts), []
     for size, some in found.items():
         hashes, places, owners = map(np.concatenate, zip(*some))
         order = np.argsort(hashes, kind="stable")
-        tables.append((size, hashes[order], places[order], owners[order]))
-    return {"codes": codes, "words": np.concatenate(parts), "items": [item for item, _ in items], "tables": tables}
+        hashes, places, owners = hashes[order], places[order], owners[order]
+        new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | ~equal_windows(words, places[1:], words, places[:-1], size)))
+        # Repeats within an item count once.
+        pairs = np.unique((np.cumsum(new) - 1) * len(items) + owners)
+        ends = np.concatenate(([0], np.cumsum(np.bincount(pairs // len(items), minlength=int(new.sum())))))
+        tables.append((size, hashes[new], places[new], ends, pairs % len(items)))
+    return {"codes": codes, "words": words, "items": [item for item, _ in items], "tables": tables}
+
+
+def equal_windows(a: np.ndarray, at: np.ndarray, b: np.ndarray, bt: np.ndarray, size: int) -> np.ndarray:
+    """Whether the ``size`` numbers of ``a`` from each place ``at`` are those of ``b`` from ``bt``."""
+    same = np.ones(len(at), bool)
+    for k in range(size):
+        same &= a[at + k] == b[bt + k]
+    return same
 
 
-def occurring(codes: np.ndarray, windows: dict) -> Iterator[tuple[int, int, str]]:
-    """First word, length and item of each indexed window that occurs among a text's word codes."""
+def occurring(codes: np.ndarray, windows: dict) -> Iterator[tuple[np.ndarray, int, set[str]]]:
+    """First words, length and items of the indexed windows that occur among a text's word codes."""
     unknown = np.concatenate(([0], np.cumsum(codes == 0)))
-    for size, hashes, places, owners in windows["tables"]:
+    for size, hashes, places, ends, owners in windows["tables"]:
         starts = np.flatnonzero(unknown[size:] == unknown[:-size])
         if not len(starts):
             continue
         seen = rolling(codes, size)[starts]
-        first, last = np.searchsorted(hashes, seen), np.searchsorted(hashes, seen, "right")
-        hit = last > first
-        for start, a, b in zip(starts[hit].tolist(), first[hit].tolist(), last[hit].tolist()):
-            for i in range(a, b):
-                if np.array_equal(windows["words"][places[i]:places[i] + size], codes[start:start + size]):
-                    yield start, size, windows["items"][owners[i]]
-
-
-def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for a, b in sorted(ranges):
-        if out and a <= out[-1][1]:
-            out[-1] = out[-1][0], max(b, out[-1][1])
-        else:
-            out.append((a, b))
-    return out
+        entry, last = np.searchsorted(hashes, seen), np.searchsorted(hashes, seen, "right")
+        # Different windows with one hash are next to each other.
+        while len(starts := starts[entry < last]):
+            entry, last = entry[entry < last], last[entry < last]
+            same = equal_windows(codes, starts, windows["words"], places[entry], size)
+            found = np.unique(entry[same])
+            if len(found):
+                items = np.unique(np.concatenate([owners[ends[e]:ends[e + 1]] for e in found]))
+                yield starts[same], size, {windows["items"][i] for i in items}
+            entry = entry + 1
 
 
 def scan(text: str | None, windows: dict, before: dict | None) -> dict:
     """The words and items hit in one text, with what an earlier pass found."""
     words = words_of(text)
     codes = np.fromiter(map(windows["codes"].get, words, itertools.repeat(0)), np.uint64, len(words))
-    ranges = [(r["a"], r["b"]) for r in before["words"]] if before else []
+    change = np.zeros(len(words) + 1, np.int64)
+    for r in before["words"] if before else ():
+        change[r["a"]] += 1
+        change[r["b"]] -= 1
     items = set(before["items"]) if before else set()
-    for start, size, item in occurring(codes, windows):
-        ranges.append((start, start + size))
-        items.add(item)
-    ranges, spans = _merged(ranges), []
+    for starts, size, some in occurring(codes, windows):
+        np.add.at(change, starts, 1)
+        np.add.at(change, starts + size, -1)
+        items |= some
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False)).tolist()
+    ranges, spans = [*zip(edges[::2], edges[1::2])], []
     if ranges:
         body = text.encode()
         places = [m.span() for m in WORD.finditer(body)]
+        known, at = 0, 0
         for a, b in ranges:
             first, last = places[a][0], places[b - 1][1]
-            start = len(body[:first].decode())
-            spans.append({"a": start, "b": start + len(body[first:last].decode())})
+            start = known + len(body[at:first].decode())
+            known, at = start + len(body[first:last].decode()), last
+            spans.append({"a": start, "b": known})
     return {"n_words": len(words), "n_hit": sum(b - a for a, b in ranges), "items": sorted(items),
             "words": [{"a": a, "b": b} for a, b in ranges], "spans": spans}
 
@@ -140,12 +156,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("body")).where("item is not null")
     chars = items.agg(F.sum(F.length("body"))).first()[0] or 0
     parts = -(-chars // part_chars) or 1
-    hits = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(parts)) == part)
         shared = docs.sparkSession.sparkContext.broadcast(index_windows([tuple(r) for r in own.collect()], window_words))
-        hits = _scanner(shared, F.col(text), hits)
-    return docs.withColumn("hits", hits)
+        docs = docs.withColumn("hits", _scanner(shared, F.col(text), F.col("hits") if part else None))
+        if part < parts - 1:
+            # One part of the benchmark is in memory at a time.
+            docs = stored(docs, "searched-texts")
+    return docs
 
 
 def without_spans(text: Column, spans: Column) -> Column:

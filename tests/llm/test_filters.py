@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 import re
 from collections import Counter
 
@@ -151,3 +152,12 @@ def test_rules_of_four_tokens(spark):
     urls = ["http://a.b.c/d/"] * 40 + ["http://b.c/d/", "http://a.c/d/", "http://a.b/d/", "http://a.b.c/"] * 20 + ["http://b.a.c/d/"]
     found = filter_urls(spark.createDataFrame([*enumerate(urls)], "page_id int, url string"), [("a.b.c/d/", "block")])
     assert {r["host"] + r["path"] for r in found.where("verdict = 'block'").collect()} == {"a.b.c/d/", "b.a.c/d/"}
+
+
+def test_repeated_words_in_text_and_benchmark_take_linear_time(spark):
+    docs = spark.createDataFrame([(1, "word " * 100_000), (2, "word " * 9)], "doc_id int, text string")
+    items = spark.createDataFrame([(i, "word " * 100_000) for i in (1, 1, 2)], "item_id int, text string")
+    started = time.monotonic()
+    hits = [r["hits"] for r in benchmark_hits(docs, items).orderBy("doc_id").collect()]
+    assert time.monotonic() - started < 30
+    assert [(h["n_words"], h["n_hit"], h["items"]) for h in hits] == [(100_000, 100_000, ["1", "2"]), (9, 0, [])]
