@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ LEAST_DOCUMENTS, SMOOTHING, TOP_TERMS = 30, 5, 50
 #: Shares of words are whole numbers of this part.
 UNIT = 1_000_000_000
 #: Text whose chunks are counted together, in bytes; terms and sources compared together in one task.
-BLOCK_BYTES, BLOCK_TERMS, BLOCK_SOURCES = 1 << 24, 4096, 256
+BLOCK_BYTES, BLOCK_TERMS, BLOCK_SOURCES = 1 << 25, 4096, 256
 
 #: What ``source_divergence`` returns, for DuckDB over a table ``documents``.
 SOURCE_DIVERGENCE_SQL = r"""
@@ -65,66 +66,91 @@ select lang, source, part, item, value, rank from ranked where part = 'pair' or
 """
 
 
-def chunk_counts(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """Which documents hold each chunk between white space: ``lang, source, chunk, block, docs, n``.
-
-    Documents are counted in blocks of bounded size; ``docs`` has their numbers in the block, once each,
-    and ``n`` the occurrences. A-Z are in lower case. Every block and source has a row with a null chunk.
+def _counted(docs: list[tuple[str, str, bytes]], least: int, block: int) -> Iterator[pa.RecordBatch]:
+    """The chunks of some documents; see ``chunk_counts``."""
+    docs.sort(key=lambda d: d[:2])
+    first = 0
+    for language, own in itertools.groupby(docs, key=lambda d: d[0]):
+        found: dict[bytes, list[int]] = defaultdict(list)
+        origins: list[str] = []
+        for number, (_, origin, body) in enumerate(own, first):
+            origins.append(origin)
+            for chunk in body.split():
+                found[chunk].append(number)
+        names, codes = np.unique(np.array(origins, object), return_inverse=True)
+        chunks, places = [*found], [*found.values()]
+        for at in range(0, len(chunks), 100_000):
+            some = places[at:at + 100_000]
+            sizes = np.fromiter(map(len, some), np.int64, len(some))
+            row = np.repeat(np.arange(len(some)), sizes)
+            flat = np.fromiter(itertools.chain.from_iterable(some), np.int32, len(row))
+
+            def runs(values: np.ndarray) -> np.ndarray:
+                """Where a new value or row starts. Documents are in order of their sources, so equal ones are neighbours."""
+                return np.flatnonzero(np.concatenate(([True], (values[1:] != values[:-1]) | (row[1:] != row[:-1]))))
+
+            once, used = runs(flat), runs(codes[flat - first])
+            in_docs = np.bincount(row[once], minlength=len(some))
+            few = once[in_docs[row[once]] < least]
+            sources, uses = pa.array(names, pa.string()).take(pa.array(codes[flat[used] - first])), np.diff(np.append(used, len(flat)))
+
+            def ends(rows: np.ndarray) -> pa.Array:
+                return pa.array(np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=len(some))))), pa.int32())
+
+            yield pa.RecordBatch.from_arrays([
+                pa.array([block] * len(some), pa.int64()), pa.array([language] * len(some), pa.string()), pa.array(chunks[at:at + 100_000], pa.binary()),
+                pa.array(in_docs, pa.int64()), pa.ListArray.from_arrays(ends(row[few]), pa.array(flat[few])),
+                pa.ListArray.from_arrays(ends(row[used]), sources), pa.ListArray.from_arrays(ends(row[used]), pa.array(uses, pa.int32()))],
+                ["block", "lang", "chunk", "docs", "few", "sources", "uses"])
+        first += len(origins)
+
+
+def chunk_counts(docs: DataFrame, text: str, lang: str, source: str, least: int) -> DataFrame:
+    """How often documents use each chunk between white space: ``block, lang, chunk, docs, few, sources, uses``.
+
+    Documents are counted in blocks of bounded size. A chunk is in ``docs`` documents of the block; if these
+    are fewer than ``least``, ``few`` has their numbers. ``uses`` has the occurrences in each of ``sources``. A-Z are in lower case.
     """
-    strings = {"lang": pa.string(), "source": pa.string(), "chunk": pa.binary()}
-    fields = pa.schema([*strings.items(), ("block", pa.int64()), ("docs", pa.list_(pa.int32())), ("n", pa.int64())])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = TaskContext.get().partitionId() << 32, 0
-        found: dict[tuple[str, str], dict[bytes, list[int]]] = {}
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for (language, origin), seen in found.items():
-                names = [None, *seen]
-                places = [[], *seen.values()]
-                for at in range(0, len(names), 50_000):
-                    own, some = names[at:at + 50_000], places[at:at + 50_000]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([language] * len(own)), pa.array([origin] * len(own)), pa.array(own, pa.binary()),
-                        pa.array([block] * len(own), pa.int64()), pa.array([[*dict.fromkeys(p)] for p in some], pa.list_(pa.int32())),
-                        pa.array([len(p) for p in some], pa.int64())], schema=fields)
-
-        number = 0
+        block, held, waiting = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
-            for body, language, origin in zip(*(column.to_pylist() for column in batch.columns)):
-                seen = found.setdefault((language, origin), defaultdict(list))
-                body = body.encode().lower()
-                for chunk in body.split():
-                    seen[chunk].append(number)
-                number, held = number + 1, held + len(body)
+            for language, origin, body in zip(*(column.to_pylist() for column in batch.columns)):
+                waiting.append((language, origin, body.encode().lower()))
+                held += len(waiting[-1][2])
                 if held >= BLOCK_BYTES:
-                    yield from counted()
-                    found, block, held, number = {}, block + 1, 0, 0
-        yield from counted()
+                    yield from _counted(waiting, least, block)
+                    block, held, waiting = block + 1, 0, []
+        yield from _counted(waiting, least, block)
+
+    return _named(docs, lang, source, text).mapInArrow(
+        count, "block bigint, lang string, chunk binary, docs bigint, few array<int>, sources array<string>, uses array<int>")
+
 
-    named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (text, lang, source)])
-    schema = "lang string, source string, chunk binary, block bigint, docs array<int>, n bigint"
-    return named.mapInArrow(count, schema)
+def _named(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
 
 
-def term_counts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """``lang, source, term, documents, n``: distinct documents and occurrences of each term. Every
-    language and source has a row with a null term too.
+def term_counts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
+                least: int = LEAST_DOCUMENTS) -> DataFrame:
+    """``lang, source, term, n``: the occurrences of each term in at least ``least`` documents of its language.
 
-    Each distinct chunk is taken apart once. Its terms are joined back to the chunk's counts, so
-    texts themselves are never searched for terms.
+    Each distinct chunk is taken apart once, and its terms are joined back to the chunk's counts. A term is
+    in as many documents as one of its chunks at least, and as all of them together at most. Only where that leaves
+    it open are documents told apart.
     """
-    counted = stored(chunk_counts(docs, text, lang, source), "chunk-counts")
-    terms = (counted.select("chunk").where("chunk is not null").distinct()
-             .select("chunk", F.explode(F.regexp_extract_all(F.col("chunk").cast("string"), F.lit(TERM), F.lit(1))).alias("term"))
-             .groupBy("chunk", "term").agg(F.count("*").alias("times")))
-    groups = counted.where("chunk is null").select("lang", "source").distinct()
-    found = (counted.join(terms, "chunk").groupBy("lang", "source", "term", "block")
-             .agg(F.sum(F.col("n") * F.col("times")).alias("n"), F.collect_list("docs").alias("docs"))
-             .select("lang", "source", "term", "n", F.when(F.size("docs") == 1, F.size(F.get("docs", F.lit(0))))
-                     .otherwise(F.size(F.array_distinct(F.flatten("docs")))).alias("documents"))
-             .groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n")))
-    return found.unionByName(groups, allowMissingColumns=True)
+    counted = stored(chunk_counts(docs, text, lang, source, least), "chunk-counts")
+    terms = F.regexp_extract_all(F.col("chunk").cast("string"), F.lit(TERM), F.lit(1))
+    forms = stored(counted.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")).select("lang", "chunk", "docs", F.explode(terms).alias("term")), "term-forms")
+    likely = (forms.groupBy("lang", "term").agg(F.sum("docs").alias("most"), F.max("docs").alias("fewest"))
+              .where(F.col("most") >= least).select("lang", "term", (F.col("fewest") >= least).alias("sure")))
+    used = stored(counted.join(forms.drop("docs").join(likely, ["lang", "term"]), ["lang", "chunk"])
+                  .select("lang", "term", "sure", "block", F.when(~F.col("sure"), F.col("few")).alias("few"), "sources", "uses"), "term-uses")
+    open_terms = (used.where("not sure").groupBy("lang", "term", "block").agg(F.size(F.array_distinct(F.flatten(F.collect_list("few")))).alias("docs"))
+                  .groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least).drop("docs"))
+    columns = ["lang", "term", "sources", "uses"]
+    kept = used.where("sure").select(columns).union(used.where("not sure").join(open_terms, ["lang", "term"]).select(columns))
+    return (kept.select("lang", "term", "uses", F.posexplode("sources").alias("i", "source"))
+            .groupBy("lang", "source", "term").agg(F.sum(F.get("uses", "i")).alias("n")))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -176,13 +202,10 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     uses more than its language does, the ``top_terms`` first. Ranks go by value, then by item. Null texts, languages
     and sources count as empty strings; equal rows are separate documents. An empty table has no rows.
     """
-    counts = stored(term_counts(docs, text, lang, source), "term-counts")
-    used = counts.where("term is not null")
-    kept = stored(used.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"))
-                  .where(F.col("documents") >= least_documents).drop("documents"), "kept-terms")
-    own = stored(used.join(kept, ["lang", "term"]).select("lang", "source", "term", "n", "lang_n"), "kept-counts")
+    own = stored(term_counts(docs, text, lang, source, least_documents), "term-counts")
+    kept = own.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    groups = counts.where("term is null").select("lang", "source")
+    groups = _named(docs, lang, source).toDF("lang", "source").distinct()
     groups = (groups.join(groups.groupBy("lang").agg(F.count("*").alias("sources")), "lang")
               .join(own.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(languages, "lang", "left")
               .fillna(0, ["terms", "lang_total", "total"]))
@@ -190,7 +213,7 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
                                   F.greatest(F.ceil(F.col("terms") / BLOCK_TERMS), F.lit(1)).cast("int").alias("term_blocks"),
                                   F.ceil(F.col("sources") / BLOCK_SOURCES).cast("int").alias("source_blocks"))
                     .withColumn("source_block", F.pmod(F.xxhash64("source"), F.col("source_blocks")).cast("int")), "sources")
-    shares = own.join(groups, ["lang", "source"]).select(
+    shares = own.join(kept, ["lang", "term"]).join(groups, ["lang", "source"]).select(
         "lang", "source", "term", share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
         share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"),
         F.pmod(F.xxhash64("term"), F.col("term_blocks")).cast("int").alias("term_block"), "source_blocks", "source_block")
