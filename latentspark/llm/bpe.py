@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +83,23 @@ class Encoder(dict):
         return found
 
 
+def encoder(known: dict) -> Callable[[str], bytes]:
+    """Encodes texts into packed ids; ``known`` holds what is shared, and the results kept, in a process."""
+    special = known["special"]
+    marks = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+    if "encoder" not in known:
+        known["encoder"] = Encoder(known["texts"], known["pairs"])
+    look = known["encoder"].__getitem__
+
+    def ids(text: str) -> bytes:
+        plain = [text] if not marks or not marks.search(text) else marks.split(text)
+        return b"".join(array("i", [special[part]]).tobytes() if i % 2 else b"".join(map(look, some))
+                        for i, part in enumerate(plain)
+                        for some in ([None] if i % 2 else stretches(part)))
+
+    return ids
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary, shared with all tasks. ``encode`` and ``decode`` work on columns."""
 
@@ -102,19 +119,7 @@ class ByteBpe:
 
         @F.arrow_udf("binary" if packed else "array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = shared.value
-            special = known["special"]
-            marks = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-            if "encoder" not in known:
-                known["encoder"] = Encoder(known["texts"], known["pairs"])
-            look = known["encoder"].__getitem__
-
-            def ids(text: str) -> bytes:
-                plain = [text] if not marks or not marks.search(text) else marks.split(text)
-                return b"".join(array("i", [special[part]]).tobytes() if i % 2 else b"".join(map(look, some))
-                                for i, part in enumerate(plain)
-                                for some in ([None] if i % 2 else stretches(part)))
-
+            ids = encoder(shared.value)
             for texts in batches:
                 found = [ids(t.as_py() or "") for t in texts]
                 if packed:
@@ -125,6 +130,21 @@ class ByteBpe:
 
         return encoded(text)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """What :meth:`encode` and then :meth:`decode` give, as ``struct<ids: binary, decoded: binary>``: packed
+        ids and the decoded text in UTF-8. One worker process does both, with one copy of the vocabulary."""
+        merges, strings = self.merges, self.strings
+
+        @F.arrow_udf("struct<ids: binary, decoded: binary>")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            ids = encoder(merges.value)
+            for texts in batches:
+                found = [np.frombuffer(ids(t.as_py() or ""), np.int32).astype("<i4", copy=False) for t in texts]
+                decoded = [concatenated(x, **strings.value).decode("utf-8", "replace").encode() for x in found]
+                yield pa.StructArray.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+        return both(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text that ids stand for, given in either form of :meth:`encode`, special tokens included;
         bytes that are no UTF-8 become U+FFFD. Null for null."""

@@ -51,9 +51,9 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Documents encoded and decoded again: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
     bpe = ByteBpe(spark, vocabulary or vocabulary_path())
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", packed=True).alias("ids"))
-    return ids.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(F.encode(bpe.decode("ids"), "UTF-8"), 256).alias("decoded_sha256"))
+    made = read_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip("text").alias("made"))
+    return made.select("doc_id", F.floor(F.length("made.ids") / 4).alias("n_tokens"), F.sha2("made.ids", 256).alias("ids_sha256"),
+                       F.sha2("made.decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
