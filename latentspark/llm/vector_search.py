@@ -87,7 +87,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: s
     rows = rows.where(F.col("id").isNotNull() & F.col("v").isNotNull()).where(_usable(F.col("v")))
     # Lengths as logarithms, as the square of a component may be too large or small for a double.
     largest = F.array_max(F.transform("v", F.abs))
-    length = F.log(largest) + F.log(F.aggregate("v", F.lit(0.0), lambda a, x: a + (x / largest) * (x / largest))) / 2
+    # The largest component is a variable here, so that it is looked for once and not for every component.
+    length = F.get(F.transform(F.array(largest), lambda m: F.log(m) + F.log(
+        F.aggregate("v", F.lit(0.0), lambda a, x: a + (x / m) * (x / m))) / 2), F.lit(0))
     sizes = rows.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("n"), F.count_if("asks"), F.max(length), F.max(largest))
     size, count, asking, longest, unit = sizes.orderBy(F.desc("n"), F.desc("size")).first() or (0, 0, 0, 0.0, 1.0)
     longest = float(np.exp(longest - np.log(unit)))
