@@ -104,9 +104,11 @@ def cost_log_convergence(logs: DataFrame, tol: float = 0.05) -> DataFrame:
 
 
 def cost_log_regressions(logs: DataFrame) -> DataFrame:
-    """Logged iterations whose cost rose above the previous logged iteration's cost."""
+    """Logged iterations whose cost rose above that of the iteration just before; none where that was not logged."""
     w = Window.partitionBy("run_id").orderBy("iteration")
-    costs = run_costs(logs).withColumn("previous_cost", F.lag("cost").over(w))
+    before = F.lag(F.struct("iteration", "cost")).over(w)
+    costs = run_costs(logs).withColumn("_before", before).where(F.col("_before.iteration") == F.col("iteration") - 1).withColumn(
+        "previous_cost", F.col("_before.cost"))
     rose = (F.col("cost") > F.col("previous_cost")) & ~F.isnan(F.col("cost")) & ~F.isnan(F.col("previous_cost"))
     return costs.where(rose).select("run_id", "iteration", "cost", "previous_cost")
 
@@ -166,6 +168,7 @@ FROM runs r
 
 COST_LOG_REGRESSIONS_SQL = _COSTS_SQL + """
 SELECT run_id, iteration, cost, previous_cost FROM (
-  SELECT *, lag(cost) OVER (PARTITION BY run_id ORDER BY iteration) AS previous_cost FROM costs)
-WHERE cost > previous_cost AND NOT isnan(cost) AND NOT isnan(previous_cost)
+  SELECT *, lag(cost) OVER w AS previous_cost, lag(iteration) OVER w AS previous FROM costs
+  WINDOW w AS (PARTITION BY run_id ORDER BY iteration))
+WHERE previous = iteration - 1 AND cost > previous_cost AND NOT isnan(cost) AND NOT isnan(previous_cost)
 """
