@@ -61,11 +61,13 @@ HIT, AIMED, DENIED, REPORTED, THREATENED = (1 << i for i in range(FEATURES))
 
 
 def clause_grammar() -> Transducer:
-    """The composed transducer of a clause. Insults and threats give a hit; a target before them
-    aims it, a negation up to three words before denies it, a reporting verb before reports it."""
+    """The composed transducer of a clause. An insult gives a hit, and a threat does with a target before or
+    after it; a target before or after an insult aims it. A negation up to three words before either denies it, a
+    reporting verb before reports it."""
     insult = Transducer(1, {(0, INSULT): (0, HIT)})
-    threat = Transducer(2, {(0, TARGET): (1, 0), (0, THREAT): (0, 0), (1, THREAT): (1, HIT | THREATENED)})
-    target = Transducer(2, {(0, TARGET): (1, 0), (1, INSULT): (1, AIMED)})
+    # States: nothing yet, a target seen, a threat or insult that waits for its target.
+    threat = Transducer(3, {(0, TARGET): (1, 0), (0, THREAT): (2, 0), (1, THREAT): (1, HIT | THREATENED), (2, TARGET): (1, HIT | THREATENED)})
+    target = Transducer(3, {(0, TARGET): (1, 0), (0, INSULT): (2, 0), (1, INSULT): (1, AIMED), (2, TARGET): (1, AIMED)})
     fading = {(s, symbol): (max(0, s - 1), 0) for s in range(4) for symbol in range(6)}
     negation = Transducer(4, fading | {(s, NEGATION): (3, 0) for s in range(4)}
                           | {(s, x): (s - 1, DENIED) for s in (1, 2, 3) for x in (INSULT, THREAT)})
@@ -228,12 +230,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     y = np.array([r[0] for r in rows], float)
     if not 0 < y.sum() < len(y):
         return ToxicityModel({}, [0.0] * FEATURES, 0.0)
-    x = np.column_stack([np.array([r[1] for r in rows], float), np.ones(len(rows))])
-    weights, ridge = np.zeros(FEATURES + 1), np.diag([0.01] * FEATURES + [0.0])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) + ridge @ weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + ridge + 1e-6 * np.eye(FEATURES + 1)
-        change = np.linalg.solve(curve, slope)
-        weights -= change * min(1.0, 5 / max(1e-9, np.abs(change).max()))
+    weights = outcome_weights(np.array([r[1] for r in rows], float), y)
     return ToxicityModel(lexicon, weights[:-1].tolist(), float(weights[-1]))
+
+
+def outcome_weights(outcomes: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Logistic regression of labels on the outcomes of the grammar, the bias last. What is denied or
+    reported never makes a text more toxic: such a weight is left out where it would be positive."""
+    x, lessening = np.column_stack([outcomes, np.ones(len(outcomes))]), [FEATURES - 3, FEATURES - 2]
+    ridge = np.diag([0.01] * FEATURES + [0.0])
+    while True:
+        weights = np.zeros(FEATURES + 1)
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope = x.T @ (p - y) + ridge @ weights
+            curve = (x * (p * (1 - p))[:, None]).T @ x + ridge + 1e-6 * np.eye(FEATURES + 1)
+            change = np.linalg.solve(curve, slope)
+            weights -= change * min(1.0, 5 / max(1e-9, np.abs(change).max()))
+        wrong = [i for i in lessening if weights[i] > 1e-9]
+        if not wrong:
+            return weights
+        x[:, wrong] = 0

@@ -6,12 +6,13 @@ import time
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from latentspark.llm.decontamination import benchmark_hits, without_spans
 from latentspark.llm.language_model import fit_language_model
-from latentspark.llm.toxicity import fit_toxicity, learn_lexicon
+from latentspark.llm.toxicity import _finder, clause_features, clause_grammar, fit_toxicity, learn_lexicon, outcome_weights
 from latentspark.llm.url_filters import filter_urls
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -161,3 +162,26 @@ def test_repeated_words_in_text_and_benchmark_take_linear_time(spark):
     hits = [r["hits"] for r in benchmark_hits(docs, items).orderBy("doc_id").collect()]
     assert time.monotonic() - started < 30
     assert [(h["n_words"], h["n_hit"], h["items"]) for h in hits] == [(100_000, 100_000, ["1", "2"]), (9, 0, [])]
+
+
+def test_clauses_of_insults_threats_denials_and_reports():
+    """Made-up clauses; "blarf" stands for an insult."""
+    grammar, lexicon = clause_grammar(), {"blarf": 1.0}
+
+    def outcomes(text):
+        found = clause_features(text, lexicon, grammar, _finder(lexicon))
+        return {name for name, value in zip(("hit", "aimed", "denied", "reported", "threat"), found) if value}
+
+    assert outcomes("I will kill you") == outcomes("you they will hurt") == {"hit", "threat"}
+    assert outcomes("we kill time") == set()
+    assert outcomes("you blarf") == outcomes("blarf, you") == {"hit", "aimed"}
+    assert outcomes("you are not a blarf") == {"hit", "aimed", "denied"}
+    assert outcomes("she said you are a blarf") >= {"hit", "reported"}
+    assert outcomes("you. blarf") == {"hit"}
+
+
+def test_denials_and_reports_never_add_toxicity():
+    draw = np.random.default_rng(3)
+    outcomes = draw.integers(0, 2, (400, 5)).astype(float)
+    weights = outcome_weights(outcomes, (outcomes[:, 0] + outcomes[:, 2] + draw.normal(0, 0.3, 400) > 0.9).astype(float))
+    assert weights[0] > 1 and weights[2] == 0 and weights[3] <= 0
