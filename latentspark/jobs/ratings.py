@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentspark.jobs.tables import read_table
-from latentspark.operators import audiences, history
+from latentspark.operators import audiences, current, history
 from latentspark.operators import ratings as ops
 from latentspark.session import fresh_state_path
 
@@ -109,6 +109,24 @@ def shared_users_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.shared_users(spark.read.parquet(path), "month_a", "month_b", "month")
 
 
+def build_dense_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a training set of valid current ratings in which every user and every item has at least ten,
+    and read it back."""
+    valid = read_table(spark, data_dir, "ratings").where(F.col("rating").between(1, 5))
+    path = fresh_state_path(spark, "dense-ratings")
+    current.dense_ratings(current.current_ratings(valid), min_per_user=10, min_per_item=10).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def upsert_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a table of current ratings up to date with newly delivered flat files; returns what changed
+    per pair. Lines that do not parse are kept in the table's quarantine."""
+    table = current.CurrentRatings(spark, fresh_state_path(spark, "current-ratings"))
+    table.load(read_table(spark, data_dir, "ratings"))
+    table.upsert(read_table(spark, data_dir, "rating_lines"))
+    return table.changes()
+
+
 # DuckDB statements of the same results over the ``ratings`` table.
 _TRAINING_SQL = "SELECT user_id, item_id, rating FROM ratings WHERE rating IS NOT NULL"
 
