@@ -5,9 +5,10 @@ from __future__ import annotations
 import bisect
 import hashlib
 import itertools
+import math
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,7 +22,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 END_OF_LINE = "\r\n"
 #: Payloads shorter than this are stored again each time: a reference would save nothing.
 LEAST_SHARED_BYTES = 100
-RECORDS_PER_FILE = 5000
+#: Payload bytes and records that an archive holds at most; a larger page has an archive of its own.
+ARCHIVE_BYTES, RECORDS_PER_FILE = 32 << 20, 5000
+#: Captures that one task merges into the index.
+CAPTURES_PER_RANGE = 200_000
 CAPTURES = ("url_key string, captured_at string, page_id bigint, url string, record_type string, refers_to bigint, "
             "payload_bytes bigint, payload_digest string, file string, member bigint, offset bigint")
 _CAPTURES = pa.schema([
@@ -38,7 +42,7 @@ def url_key(url: str) -> str:
 
 
 def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-               captured_at: Column | None = None, records_per_file: int = RECORDS_PER_FILE) -> None:
+               captured_at: Column | None = None, records_per_file: int = RECORDS_PER_FILE, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write one WARC record per page into gzip-compressed archives in the folder ``path``.
 
     Of pages with equal payloads of at least 100 bytes, that with the smallest id is a response and
@@ -46,13 +50,16 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
     smallest id are all responses). A null html is an empty payload, a null url an empty one; a
     null id is left out, and such a page is never referred to. ``captured_at`` is a timestamp;
     by default pages were captured a second apart in the order of their ids.
+
+    Pages of similar size share archives, in a folder for each size and stretch of rows, so that none
+    holds more than ``archive_bytes`` of payload unless a single page does.
     """
     if captured_at is None:
         captured_at = F.timestamp_seconds(F.lit(1_600_000_000) + F.coalesce(F.pmod(F.col(page_id), F.lit(1 << 32)), F.lit(0)))
     body = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(page_id).cast("bigint").alias("id"), F.coalesce(F.col(url), F.lit("")).alias("url"), body.alias("html"),
                         F.octet_length(body).alias("bytes"), F.sha2(F.encode(body, "UTF-8"), 256).alias("digest"),
-                        F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
+                        utc(captured_at).alias("date"))
     repeated = stored(rows.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest")
                       .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null").drop("n"),
                       "repeated-payloads")
@@ -78,13 +85,38 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
         line("Content-Type", "application/http;msgtype=response"), line("Content-Length", F.octet_length(block).cast("string")),
         F.lit(END_OF_LINE), block)
     # Two line ends close a record, so the text writer makes whole archives.
-    (rows.select(record.alias("value")).write.option("lineSep", END_OF_LINE * 2).option("compression", "gzip")
-     .option("maxRecordsPerFile", records_per_file).text(path))
-
-
-def unpack(packed: bytes) -> tuple[bytes, list[int], list[int]]:
-    """The content of all gzip members of an archive, and where each starts in the archive and in the content."""
-    view, at, parts, size, members, starts = memoryview(packed), 0, [], 0, [], []
+    (rows.select(record.alias("value"), archive(F.col("bytes"), records_per_file, archive_bytes).alias("pages")).write.partitionBy("pages").option("lineSep", END_OF_LINE * 2)
+     .option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path))
+
+
+def utc(time: Column) -> Column:
+    """A timestamp as the date and time in UTC, whatever the session's time zone."""
+    seconds = F.unix_seconds(time)
+    day, rest = F.floor(seconds / 86400).cast("int"), F.pmod(seconds, F.lit(86400))
+    clock = F.format_string("T%02d:%02d:%02dZ", F.floor(rest / 3600), F.floor(rest / 60) % 60, rest % 60)
+    return F.concat(F.date_from_unix_date(day).cast("string"), clock)
+
+
+def archive(size: Column, records: int, most_bytes: int) -> Column:
+    """Which pages share an archive: those of one size class within a stretch of a task's rows. The
+    stretch is as long as the class allows, so no row has to move or be counted."""
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    largest, name = max(1, most_bytes // records), F.lit("larger")
+    bounds = [largest]
+    while bounds[-1] < most_bytes:
+        bounds.append(min(16 * bounds[-1], most_bytes))
+    stretch = row
+    for bound in reversed(bounds):
+        fits = size <= bound
+        name = F.when(fits, F.lit(str(bound))).otherwise(name)
+        stretch = F.when(fits, F.floor(row / max(1, most_bytes // bound))).otherwise(stretch)
+    return F.concat_ws("-", name, stretch.cast("string"))
+
+
+def unpack(packed: bytes, members: list[int], starts: list[int]) -> Iterator[bytes]:
+    """The content of all gzip members of an archive in pieces. Where each member starts in the archive
+    and in the content is added to ``members`` and ``starts`` as it is reached."""
+    view, at, size = memoryview(packed), 0, 0
     while at < len(view):
         if not view[at]:  # Archives may be padded with zeros.
             at += 1
@@ -95,24 +127,43 @@ def unpack(packed: bytes) -> tuple[bytes, list[int], list[int]]:
         while not reader.eof:
             if at >= len(view):
                 raise EOFError(f"the archive ends within the member at {members[-1]}")
-            parts.append(reader.decompress(view[at:at + (1 << 16)]))
-            size += len(parts[-1])
+            piece = reader.decompress(view[at:at + (1 << 16)])
+            size += len(piece)
             at = min(at + (1 << 16), len(view)) - len(reader.unused_data)
-    return b"".join(parts), members, starts
-
-
-def parse_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields (names in lower case) and block of each record of an archive."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:end].decode().split(END_OF_LINE)
+            yield piece
+
+
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """Offset, header fields (names in lower case) and block of each record of an archive whose content
+    comes in ``pieces``; one record is held at a time."""
+    held, at, pieces = bytearray(), 0, iter(pieces)
+
+    def more() -> None:
+        piece = next(pieces, None)
+        if piece is None:
+            raise EOFError(f"the archive ends within the record at offset {at}")
+        held.extend(piece)
+
+    while True:
+        while not held:
+            piece = next(pieces, None)
+            if piece is None:
+                return
+            held.extend(piece)
+        searched = 0
+        while (end := held.find(b"\r\n\r\n", searched)) < 0:
+            searched = max(0, len(held) - 3)
+            more()
+        version, *lines = held[:end].decode().split(END_OF_LINE)
         if not version.startswith("WARC/"):
             raise ValueError(f"no WARC record at offset {at}")
         fields = {k.lower(): v for k, _, v in (x.partition(": ") for x in lines)}
         start, size = end + 4, int(fields["content-length"])
-        yield at, fields, data[start:start + size]
-        at = start + size + 4
+        while len(held) < start + size + 4:
+            more()
+        yield at, fields, bytes(memoryview(held)[start:start + size])
+        del held[:start + size + 4]
+        at += start + size + 4
 
 
 def _capture(file: str, member: int, offset: int, fields: dict[str, str], block: bytes) -> dict:
@@ -137,15 +188,15 @@ def capture_runs(spark: SparkSession, path: str) -> DataFrame:
 
     Lengths and digests come from the payloads read; a revisit's are those of the payload that it
     refers to, as its header has them. A capture's place is the gzip member of its archive (the byte at
-    which it starts) and the offset in the member's content. One task holds one archive at a time.
+    which it starts) and the offset in the member's content. A task holds one packed archive and one
+    record of it at a time.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column(0), batch.column(1)):
-                data, members, starts = unpack(content.as_py())
-                rows = []
-                for at, fields, block in parse_records(data):
+                members, starts, rows = [], [], []
+                for at, fields, block in parse_records(unpack(content.as_py(), members, starts)):
                     i = bisect.bisect_right(starts, at) - 1
                     rows.append(_capture(file.as_py(), members[i], at - starts[i], fields, block))
                 rows.sort(key=_order)
@@ -184,7 +235,8 @@ def capture_history(runs: DataFrame) -> DataFrame:
     """One index over the captures of all archives, ordered by URL key, time and page id.
 
     The sorted runs are cut into ranges of that order and each range merges its pieces. Ranges end
-    between captures, not between URLs, so one URL's captures may spread over many tasks.
+    between captures, not between URLs, so one URL's captures may spread over many tasks, and there
+    are more of them the more captures there are.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,4 +249,7 @@ def capture_history(runs: DataFrame) -> DataFrame:
         while some := [*itertools.islice(merged, 10_000)]:
             yield pa.RecordBatch.from_pylist(some, _CAPTURES)
 
-    return (stored(runs, "capture-runs").repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merge, CAPTURES))
+    runs = stored(runs, "capture-runs")
+    ranges = max(runs.sparkSession.sparkContext.defaultParallelism, math.ceil(runs.count() / CAPTURES_PER_RANGE))
+    # The place tells equal captures apart, so that any number of them can be cut.
+    return (runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id", "file", "member", "offset").mapInArrow(merge, CAPTURES))

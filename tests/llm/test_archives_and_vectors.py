@@ -1,5 +1,6 @@
 """Web archives as an exact round trip, and vector search measured against all inner products."""
 
+import glob
 import gzip
 import hashlib
 import os
@@ -31,18 +32,50 @@ def test_archives_give_back_every_page(spark, scratch):
                  *(("revisit", first[b]) if first.get(b, i) != i else ("response", None))) for i, _, b, _ in rows]
     got = history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
-    name = next(n for n in os.listdir(scratch + "/archives") if n.endswith(".gz"))
-    with gzip.open(f"{scratch}/archives/{name}") as file:
-        assert all(f["warc-type"] in ("response", "revisit") for _, f, _ in parse_records(file.read()))
+    read = 0
+    for name in glob.glob(scratch + "/archives/*/*.gz"):
+        with gzip.open(name) as file:
+            types = [f["warc-type"] for _, f, _ in parse_records([file.read()])]
+        assert {*types} <= {"response", "revisit"} and len(types) <= 30
+        read += len(types)
+    assert read == len(rows)
+
+
+def test_archives_of_large_pages_are_bounded(spark, scratch):
+    rng = random.Random(12)
+    sizes = [rng.choice([10, 3000, 40_000, 1_000_000]) for _ in range(80)] + [5_000_000]
+    pages = spark.createDataFrame([(i, "http://a.example.com/", f"{i:09d} " * (n // 10)) for i, n in enumerate(sizes)], "page_id bigint, url string, html string")
+    write_warc(pages.coalesce(1), scratch + "/large", records_per_file=50, archive_bytes=3_000_000)
+    held = []
+    for name in glob.glob(scratch + "/large/*/*.gz"):
+        with gzip.open(name) as file:
+            held.append([len(b) for _, _, b in parse_records(iter(lambda: file.read(1000), b""))])
+    assert sum(map(len, held)) == len(sizes) and len(held) < 60
+    assert all(sum(x) <= 3_000_000 + 200 * len(x) or len(x) == 1 for x in held)
+    found = capture_history(capture_runs(spark, scratch + "/large")).collect()
+    assert [r["page_id"] for r in found] == [*range(len(sizes))] and [r["payload_bytes"] for r in found] == sizes
+
+
+def test_dates_are_utc_in_any_time_zone(spark, scratch):
+    pages = spark.createDataFrame([(0, "http://a.example.com/", "x"), (1, "http://b.example.com/", None)], "page_id bigint, url string, html string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # The second is in the hour that New York's clocks skipped, had it been local time.
+        write_warc(pages, scratch + "/dates", captured_at=F.timestamp_seconds(F.lit(1_583_634_600) + F.col("page_id") * 86400))
+        found = capture_history(capture_runs(spark, scratch + "/dates")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r["captured_at"] for r in found] == ["2020-03-08T02:30:00Z", "2020-03-09T02:30:00Z"]
 
 
 def test_archives_with_a_member_per_record(spark, scratch):
     pages = spark.createDataFrame([(i, f"http://a.example.com/{i}", f"page {i} " * 9000 * i) for i in range(5)], "page_id bigint, url string, html string")
     write_warc(pages.coalesce(1), scratch + "/whole")
-    name = next(n for n in os.listdir(scratch + "/whole") if n.endswith(".gz"))
-    with gzip.open(f"{scratch}/whole/{name}") as file:
-        data = file.read()
-    starts = [at for at, *_ in parse_records(data)]
+    data = b""
+    for name in glob.glob(scratch + "/whole/*/*.gz"):
+        with gzip.open(name) as file:
+            data += file.read()
+    starts = [at for at, *_ in parse_records([data])]
     members = [gzip.compress(data[a:b]) for a, b in zip(starts, [*starts[1:], len(data)])]
     os.mkdir(scratch + "/parts")
     with open(scratch + "/parts/a.warc.gz", "wb") as file:
