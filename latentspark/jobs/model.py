@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from latentspark.jobs.tables import model_dir, read_table
 from latentspark.jobs.training import REPORTING, reporting_fit, training_ratings
 from latentspark.operators import recommend
+from latentspark.operators.factors import init_factors
 from latentspark.operators.objective import score_ratings
 from latentspark.operators.profiles import top_items_by_count as most_rated
-from latentspark.plans.training import fit
+from latentspark.plans.training import fit, vectors_solved_from
 from latentspark.session import fresh_state_path
 from latentspark.sources.flat import valid_rating_lines
 
@@ -63,6 +64,17 @@ def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
                                            rank=REPORTING["rank"])
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommendation with the rated item that contributed most to it."""
+    result = reporting_fit(spark, data_dir)
+    rows = training_ratings(spark, data_dir)
+    start = vectors_solved_from(spark, result.state_dir)
+    if start is None:
+        start = init_factors(rows, "item", REPORTING["rank"], REPORTING["seed"])
+    found = recommend.top_n_recommendations(rows, result.user_factors, result.item_factors, n=10, rank=REPORTING["rank"])
+    return recommend.explain_recommendations(rows, found, result.item_factors, start, REPORTING["reg"], REPORTING["rank"])
+
+
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the 100 most-rated items, the ten items with the most similar trained vectors (cosine)."""
     result = reporting_fit(spark, data_dir)

@@ -301,3 +301,11 @@ def load_fit(spark: SparkSession, state_dir: str) -> FitResult:
     last = max(done)
     row = _history_table(spark, state_dir).where(F.col("iteration") == last).first()
     return _result(spark, state_dir, last, bool(row["converged"]), float(row["cost"]), 0)
+
+
+def vectors_solved_from(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The item vectors that a run's newest user vectors were solved from: those of the iteration before.
+    None after the first iteration, which started from given or seeded vectors."""
+    last = max(_finished(spark, state_dir), default=0)
+    before = _record(spark, state_dir, last - 1)
+    return None if before is None else spark.read.parquet(before["items_path"]).select("item_id", "features")

@@ -2,7 +2,10 @@ import hashlib
 import numpy as np
 import pytest
 
-from helpers import assert_same_by_key, assert_same_rows
+from pyspark.sql import functions as F
+
+from helpers import assert_same_by_key, assert_same_rows, data_dir
+from latentspark.jobs import model as model_jobs
 from latentspark.operators import recommend
 
 
@@ -34,6 +37,45 @@ def test_top_n_matches_brute_force(spark, model):
     assert_same_by_key(got, expected, 2, rtol=1e-12)
 
 
+def test_explanations_match_brute_force(spark, model):
+    _, items, rated, _, itf, ratings = model
+    before = {i: np.roll(v, 1) + 0.5 for i, v in items.items()}
+    before[129] = before[128] = items[128]
+    solved_from = spark.createDataFrame([(i, v.tolist()) for i, v in before.items()], "item_id long, features array<double>")
+    users, added = {}, {}
+    for u in {u for u, _, _ in rated}:
+        own = [(i, r) for uu, i, r in rated if uu == u]
+        inverse = np.linalg.inv(sum(np.outer(before[i], before[i]) for i, _ in own) + 0.7 * np.eye(3))
+        users[u] = inverse @ sum(r * before[i] for i, r in own)
+        for q in items:
+            for i, r in own:
+                added.setdefault((u, q), {}).setdefault(i, 0.0)
+                added[u, q][i] += r * float(items[q] @ inverse @ before[i])
+    uf = spark.createDataFrame([(u, v.tolist()) for u, v in users.items()], "user_id long, features array<double>")
+    found = recommend.top_n_recommendations(ratings, uf, itf, n=4, rank=3)
+    got = recommend.explain_recommendations(ratings, found, itf, solved_from, 0.7, 3)
+    expected = []
+    for u, rank, item, score in map(tuple, found.collect()):
+        parts = added[u, item]
+        assert sum(parts.values()) == pytest.approx(score, rel=1e-9)
+        best = max(parts.values())
+        expected.append((u, rank, item, score, min(i for i, c in parts.items() if c > best - 1e-12), best))
+    assert_same_by_key(got, expected, 2, rtol=1e-9)
+
+
+def test_explanations_of_the_trained_model(spark):
+    got = model_jobs.explain_recommendations(spark, data_dir("sf0.001"))
+    assert got.columns == ["user_id", "rank", "item_id", "score", "because_item_id", "contribution"]
+    rows = {tuple(r)[:4]: r for r in got.collect()}
+    listed = [tuple(r) for r in model_jobs.top_n_recommendations(spark, data_dir("sf0.001")).collect()]
+    assert {r[:3] for r in rows} == {r[:3] for r in listed}
+    # Of a user with one rated item, that item explains the whole score.
+    one = {r["user_id"]: r["i"] for r in spark.read.parquet(data_dir("sf0.001") + "/ratings.parquet").where("rating is not null")
+           .groupBy("user_id").agg(F.min("item_id").alias("i"), F.countDistinct("item_id").alias("n")).where("n = 1").collect()}
+    single = [r for r in rows.values() if r["user_id"] in one]
+    assert single and all(r["because_item_id"] == one[r["user_id"]] and r["contribution"] == pytest.approx(r["score"], rel=1e-6) for r in single)
+
+
 def test_similar_items_matches_brute_force(spark, model):
     _, items, _, _, itf, _ = model
     sources = spark.createDataFrame([(100,), (128,)], "item_id long")
