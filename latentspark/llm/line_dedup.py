@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from latentspark.llm.common import row_key, stored
 
 WINDOW_LINES = 3
+#: A line of these alone is blank.
+BLANKS = " \t\r\v\f"
 
 
 def _windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -20,7 +22,7 @@ def _windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         "_id", "_text_hash",
         F.transform("_lines", lambda x: F.xxhash64(x)).alias("_a"),
         F.transform("_lines", lambda x: F.xxhash64(F.lit(1), x)).alias("_b"),
-        F.transform("_lines", lambda x: F.trim(x) != "").alias("_filled"))
+        F.transform("_lines", lambda x: F.trim(x, F.lit(BLANKS)) != "").alias("_filled"))
 
     def window(column: str, i: Column) -> list[Column]:
         return [F.get(column, i + k) for k in range(WINDOW_LINES)]

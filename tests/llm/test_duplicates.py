@@ -114,3 +114,9 @@ def test_crowds_of_similar_fingerprints_link_as_pairs_do(spark, distance):
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(201)}
+
+
+def test_lines_of_white_space_are_blank(spark):
+    blank = "\r\n \t\r\n\r\n\r"
+    docs = spark.createDataFrame([(1, "a" + blank), (2, "b" + blank), (3, blank), (4, blank)], "doc_id bigint, text string")
+    assert all(r["n_removed"] == 0 for r in drop_repeated_lines(docs).collect())
