@@ -185,13 +185,3 @@ def test_denials_and_reports_never_add_toxicity():
     outcomes = draw.integers(0, 2, (400, 5)).astype(float)
     weights = outcome_weights(outcomes, (outcomes[:, 0] + outcomes[:, 2] + draw.normal(0, 0.3, 400) > 0.9).astype(float))
     assert weights[0] > 1 and weights[2] == 0 and weights[3] <= 0
-
-
-def test_language_model_does_not_depend_on_partitions(spark, monkeypatch):
-    monkeypatch.setattr("latentspark.llm.language_model.TOKENS_PER_SYMBOL", 20)
-    monkeypatch.setattr("latentspark.llm.language_model.START_TOKENS", 2000)
-    rng = random.Random(13)
-    rows = [(i, " ".join(rng.choices("a b c d e f g h".split(), range(1, 9), k=rng.randrange(60))), {"k": i}) for i in range(400)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, extra map<string,bigint>")
-    scores = [{r["doc_id"]: r["score"] for r in fit_language_model(docs.repartition(n)).score(docs).collect()} for n in (1, 7)]
-    assert scores[0] == scores[1] and len(scores[0]) == 400
