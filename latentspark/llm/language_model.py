@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import operator
 import sys
 from collections.abc import Iterator
 
@@ -36,12 +37,12 @@ NOISE = 64
 STEP = 0.1
 #: Squared change that every number of the model starts with; steps shrink as changes add up.
 FIRST_CHANGE = 0.1
-#: Texts, and characters of each, from which the start that all learners share is trained.
-START_TEXTS, START_CHARS = 5000, 10_000
+#: About how many tokens the start that all learners share is trained on.
+START_TOKENS = 1_500_000
 #: Tokens scored at a time, and numbers of the model that are averaged at a time.
 SCORED_TOKENS, BLOCK = 1 << 15, 1 << 12
-#: Tasks that each train on their share of the text before their models are averaged.
-LEARNERS_PER_CORE = 2
+#: Tokens that a learner reads for each symbol of its model, so that models take less room than the text.
+TOKENS_PER_SYMBOL = 128
 
 
 def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -213,7 +214,8 @@ def fit_language_model(texts: DataFrame, text: str = "text", frequent_words: int
     by default 50,000 and the square root of the number of tokens. All of them have vectors, or the
     first ``symbol_words``; then the others share symbols by size of count. Each learner reads its
     share of the texts once, from the same start, and each number of the model is averaged by how much
-    the learners changed it. An empty table gives a model that knows the end token alone.
+    the learners changed it. Shares follow from hashes of the rows and the number of tokens, so the
+    model does not depend on the cluster. An empty table gives a model that knows the end token alone.
     """
     spark = texts.sparkSession
     counts = stored(word_counts(texts, text), "word-counts")
@@ -248,7 +250,9 @@ def fit_language_model(texts: DataFrame, text: str = "text", frequent_words: int
     for name, p in noise.items():
         start[name] = np.column_stack([np.zeros((len(p), DIMENSIONS)), np.log(p)]).astype(np.float32)
     setup = {"codes": codes, "symbol": symbol, "classes": classes, "noise": noise, "start": start}
-    model = _train(texts.select(F.col(text).alias("text")), setup)
+    # Maps have no hash; the other columns tell copies of a text apart.
+    place = F.xxhash64(*[F.col(f"`{c}`") for c, kind in texts.dtypes if "map<" not in kind])
+    model = _train(texts.select(F.col(text).alias("text"), place.alias("place")), setup, tokens)
     shared = spark.sparkContext.broadcast({
         "codes": codes, "symbol": symbol, "end": 1, "share": share, "model": model, "classes": classes,
         "log_count": np.where(np.arange(len(n)) == 0, 0.0, np.log10(n + 1))})
@@ -271,38 +275,48 @@ def _learn(texts: Iterator[str | None], setup: dict) -> tuple[dict[str, np.ndarr
     return model, {k: v - np.float32(FIRST_CHANGE) for k, v in seen.items()}
 
 
-def _train(texts: DataFrame, setup: dict) -> dict[str, np.ndarray]:
-    """Train a copy of one start in each of a set number of tasks and average the results.
+def _train(texts: DataFrame, setup: dict, tokens: int) -> dict[str, np.ndarray]:
+    """Train copies of one start on shares of ``texts`` (text, place) and average them.
 
     Models that start at random learn vectors that do not fit together, so the start is trained first,
-    on some of the texts.
+    on whole texts drawn by their place. Each share is read in the order of places.
     """
     context = texts.sparkSession.sparkContext
-    some = texts.select(F.substring("text", 1, START_CHARS)).take(START_TEXTS)
-    setup = setup | {"start": _learn((r[0] for r in some), setup)[0]}
-    start, sent = setup["start"], context.broadcast(setup)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (text.as_py() for batch in batches for text in batch.column(0))
-        first = next(texts, texts)
-        if first is texts:
-            return
-        model, seen = _learn(itertools.chain([first], texts), sent.value)
-        weight = np.concatenate([seen[k].ravel() for k in model])
-        moved = np.concatenate([(model[k] - sent.value["start"][k]).ravel() for k in model]) * weight
-        for at in range(0, len(moved), 64 * BLOCK):
-            blocks = range(at, min(at + 64 * BLOCK, len(moved)), BLOCK)
-            yield pa.RecordBatch.from_arrays([pa.array([b // BLOCK for b in blocks]), *[
-                pa.array([x[b:b + BLOCK] for b in blocks], pa.list_(pa.float32())) for x in (moved, weight)]], ["block", "moved", "weight"])
+
+    def learners(rows: DataFrame, count: int) -> DataFrame:
+        """What each of ``count`` learners changed, and how much it changed each number, in blocks."""
+        sent = context.broadcast(setup)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = ((learner, text.as_py()) for b in batches for learner, text in zip(b.column(0).to_pylist(), b.column(1)))
+            for learner, own in itertools.groupby(rows, operator.itemgetter(0)):
+                model, seen = _learn((text for _, text in own), sent.value)
+                weight = np.concatenate([seen[k].ravel() for k in model])
+                moved = np.concatenate([(model[k] - sent.value["start"][k]).ravel() for k in model]) * weight
+                for at in range(0, len(moved), 64 * BLOCK):
+                    blocks = range(at, min(at + 64 * BLOCK, len(moved)), BLOCK)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([b // BLOCK for b in blocks]), pa.array([learner] * len(blocks)),
+                         *[pa.array([x[b:b + BLOCK] for b in blocks], pa.list_(pa.float32())) for x in (moved, weight)]],
+                        ["block", "learner", "moved", "weight"])
+
+        return (rows.select(F.pmod("place", F.lit(count)).alias("learner"), "text", "place")
+                .repartitionById(count, F.col("learner").cast("int")).sortWithinPartitions("learner", "place").select("learner", "text")
+                .mapInArrow(learn, "block bigint, learner bigint, moved array<float>, weight array<float>"))
 
     def average(learned: pa.Table) -> pa.Table:
+        learned = learned.sort_by("learner")
         moved, weight = (sum(x.values.to_numpy().astype(np.float64) for x in learned[c]) for c in ("moved", "weight"))
         return pa.table({"block": learned["block"][:1], "moved": pa.array([moved / np.maximum(weight, 1e-12)], pa.list_(pa.float32()))})
 
-    learned = texts.coalesce(LEARNERS_PER_CORE * context.defaultParallelism).mapInArrow(learn, "block bigint, moved array<float>, weight array<float>")
-    flat = np.concatenate([v.ravel() for v in start.values()])
-    rows = learned.groupBy("block").applyInArrow(average, "block bigint, moved array<float>").toArrow()
-    for block, moved in zip(rows["block"].to_pylist(), rows["moved"]):
-        flat[block * BLOCK:(block + 1) * BLOCK] += moved.values.to_numpy()
-    ends = np.cumsum([v.size for v in start.values()])
-    return {k: part.reshape(start[k].shape) for k, part in zip(start, np.split(flat, ends[:-1]))}
+    drawn = F.pmod(F.xxhash64(F.lit(SEED), "place"), F.lit(1 << 30)) < int(min(1.0, START_TOKENS / max(1, tokens)) * (1 << 30))
+    size = len(setup["start"]["near"])
+    for rows, count in ((texts.where(drawn), 1), (texts, math.ceil(tokens / (TOKENS_PER_SYMBOL * size)) or 1)):
+        start = setup["start"]
+        flat = np.concatenate([v.ravel() for v in start.values()])
+        found = learners(rows, count).groupBy("block").applyInArrow(average, "block bigint, moved array<float>").toArrow()
+        for block, moved in zip(found["block"].to_pylist(), found["moved"]):
+            flat[block * BLOCK:(block + 1) * BLOCK] += moved.values.to_numpy()
+        ends = np.cumsum([v.size for v in start.values()])
+        setup = setup | {"start": {k: part.reshape(start[k].shape) for k, part in zip(start, np.split(flat, ends[:-1]))}}
+    return setup["start"]
