@@ -79,7 +79,7 @@ def symbol_classes(masses: np.ndarray) -> np.ndarray:
 def predictions(model: dict[str, np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """What each context predicts, and a one that meets the biases."""
     out = np.ones((len(first), DIMENSIONS + 1), np.float32)
-    np.add(model["near"][first], model["far"][second], out=out[:, :-1])
+    np.add(model["near"].take(first, 0), model["far"].take(second, 0), out=out[:, :-1])
     return out
 
 
@@ -88,10 +88,14 @@ def step(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, at: np.ndarray)
     order = np.argsort(at, kind="stable")
     own = at[order]
     starts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-    total, own = np.add.reduceat(rows[order], starts), own[starts]
-    changed = seen[own] + total * total
+    total, own = np.add.reduceat(rows.take(order, 0), starts), own[starts]
+    changed = total * total
+    changed += seen.take(own, 0)
     seen[own] = changed
-    table[own] += STEP * total / np.sqrt(changed)
+    total *= STEP
+    total /= np.sqrt(changed, out=changed)
+    total += table.take(own, 0)
+    table[own] = total
 
 
 def train_nce(model: dict[str, np.ndarray], seen: dict[str, np.ndarray], symbols: np.ndarray, end: int, classes: np.ndarray,
@@ -113,11 +117,13 @@ def train_nce(model: dict[str, np.ndarray], seen: dict[str, np.ndarray], symbols
         for name, goals in targets.items():
             w, logs = goals[at:at + BATCH], log_noise[name]
             drawn = np.minimum(np.searchsorted(sums[name], random.random(NOISE)), len(logs) - 1).astype(np.int32)
-            target, other = model[name][w], model[name][drawn]
+            target, other = model[name].take(w, 0), model[name].take(drawn, 0)
             right = np.einsum("ij,ij->i", predicted, target) - logs[w]
-            wrong = predicted @ other.T - logs[drawn]
+            wrong = logs[drawn] - predicted @ other.T
             up = 1 / (1 + np.exp(np.minimum(right, 80)))
-            down = -1 / (1 + np.exp(np.minimum(-wrong, 80)))
+            down = np.exp(np.minimum(wrong, 80, out=wrong), out=wrong)
+            down += 1
+            np.divide(-1, down, out=down)
             back += up[:, None] * target + down @ other
             step(model[name], seen[name], np.concatenate([up[:, None] * predicted, down.T @ predicted]), np.concatenate([w, drawn]))
         step(model["near"], seen["near"], back[:, :-1], c1)
@@ -148,7 +154,7 @@ def symbol_log_probabilities(model: dict[str, np.ndarray], classes: np.ndarray,
         for c in np.flatnonzero((np.diff(starts) > 1) & (np.diff(ends) > 0)):
             for i in range(ends[c], ends[c + 1], BATCH):
                 own = order[i:min(i + BATCH, ends[c + 1])]
-                found[own] += among(predicted[own], model["word"][starts[c]:starts[c + 1]], w[own] - starts[c])
+                found[own] += among(predicted.take(own, 0), model["word"][starts[c]:starts[c + 1]], w[own] - starts[c])
     return out
 
 
