@@ -1,8 +1,11 @@
 """Jobs over a small made-up warehouse against plain Python: digests, links, hits and archived pages."""
 
 import hashlib
+import math
 import random
 import re
+import zlib
+from collections import Counter
 
 import pytest
 import xxhash
@@ -86,3 +89,20 @@ def test_archived_pages(spark, warehouse, texts):
     assert len(rows) == len(texts) and found == {
         i: (len(p), hashlib.sha256(p).hexdigest(), "revisit" if revisit[i] else "response", first[p] if revisit[i] else None)
         for i, p in payloads.items()}
+
+
+def test_language_model_counts(spark, warehouse, texts):
+    def tokens(text):
+        return re.findall(r"[^\x20\x09-\x0D]+", lower(text)) + [" "]
+
+    held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}
+    seen = Counter(t for i, text in texts.items() if not held[i] for t in tokens(text))
+    total, distinct = sum(seen.values()), len(seen)
+    rows = jobs.language_model_scores(spark, warehouse).collect()
+    assert len(rows) == len(texts) and any(held.values())
+    for row in rows:
+        own = tokens(texts[row["doc_id"]])
+        assert (row["held_out"], row["n_tokens"], row["n_known"], row["train_tokens"]) == (
+            held[row["doc_id"]], len(own), sum(t in seen for t in own), total)
+        assert row["base_score"] == pytest.approx(sum(math.log10((seen[t] + 1) / (total + distinct + 1)) for t in own))
+        assert row["score"] < 0
