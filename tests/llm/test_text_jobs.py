@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -106,3 +107,23 @@ def test_language_model_counts(spark, warehouse, texts):
             held[row["doc_id"]], len(own), sum(t in seen for t in own), total)
         assert row["base_score"] == pytest.approx(sum(math.log10((seen[t] + 1) / (total + distinct + 1)) for t in own))
         assert row["score"] < 0
+
+
+def test_nearest_embeddings(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    vectors = {i: v.tolist() for i, v in enumerate(draw.normal(size=(400, 8)))}
+    vectors |= {20: None, 41: [0.0] * 8, 42: [None] + [9.0] * 7, 43: [math.inf] + [9.0] * 7, 60: vectors[61]}
+    spark.createDataFrame([*vectors.items()], "vec_id bigint, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    valid = {i: np.array(v) for i, v in vectors.items() if i not in (20, 41, 42, 43)}
+    found = {}
+    for row in jobs.nearest_embeddings(spark, str(tmp_path)).orderBy("query_id", "rank").collect():
+        found.setdefault(row["query_id"], []).append(row)
+    assert set(found) == {i for i in valid if i % 20 == 0}
+    hits = 0
+    for query, rows in found.items():
+        scores = {i: float(valid[query] @ v) for i, v in valid.items() if i != query}
+        assert [r["rank"] for r in rows] == list(range(1, 21))
+        assert [r["score"] for r in rows] == pytest.approx([scores[r["vec_id"]] for r in rows])
+        assert [(-r["score"], r["vec_id"]) for r in rows] == sorted((-r["score"], r["vec_id"]) for r in rows)
+        hits += len({r["vec_id"] for r in rows} & set(sorted(scores, key=lambda i: (-scores[i], i))[:20]))
+    assert hits >= 0.9 * 20 * len(found)
