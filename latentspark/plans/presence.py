@@ -83,7 +83,7 @@ def fit_presence(ratings: DataFrame, *, reg: float, max_iter: int, weight: float
         degrees = fx.degrees(pairs, side)
         size = degrees.agg(*fx.size_columns(threshold)).first()
         count[side] = size["entities"]
-        layouts[side] = fx.plan_layout(pairs, side, rank, n_rows=size["rows"], n_hot=size["hot"], n_hot_rows=size["hot_rows"], slice_rows=threshold,
+        layouts[side] = fx.plan_layout(pairs, side, rank, n_rows=size["rows"], n_entities=size["entities"], n_hot=size["hot"], n_hot_rows=size["hot_rows"], slice_rows=threshold,
                                        hot_keys=degrees.where(F.col("n") > threshold) if size["hot"] else None, persist=True)
     if not count["user"]:
         raise ValueError("no training rows: every rating is null or the input is empty")

@@ -219,3 +219,22 @@ def test_groups_follow_the_data(spark, small):
     many = fx.plan_layout(small, "user", 50, n_rows=12 * 10**7)
     wide = fx.plan_layout(small, "user", 50, n_rows=12, n_entities=10**6, entity_bytes=20_000)
     assert few.n_buckets < wide.n_buckets and few.n_buckets < many.n_buckets
+
+
+def test_copies_of_large_tables_follow_the_shares(spark, monkeypatch):
+    rows = (spark.range(60_000).select((F.col("id") % 300).alias("user_id"), F.pmod(F.xxhash64("id"), F.lit(1000)).alias("item_id"),
+                                       (F.col("id") % 5 + 1).cast("int").alias("rating")))
+    users = fx.init_factors(rows, "user", 3)
+    monkeypatch.setattr(fx, "_LISTED_ROWS", 150)
+    layout = fx.layout_for(rows, "item", 3)
+    lists, cut = layout.lists()
+    assert cut.count() == 300 and lists.count() <= 300 * 2 * layout.n_shares < 60_000
+    assert lists.select(F.sum(F.size("keys"))).first()[0] == 60_000
+    for solve in (lambda **how: fx.solve_factors(rows, users, "item", 0.5, rank=3, **how),
+                  lambda **how: fx.normal_equations(rows, users, "item", rank=3, **how)):
+        assert_same_by_key(solve(broadcast_bytes=0), solve(), 1, rtol=1e-9)
+
+
+def test_shares_follow_the_entities(spark, small):
+    few, many = (fx.plan_layout(small, "user", 50, n_rows=12, n_entities=n).n_shares for n in (5, 10**7))
+    assert few == 12 and 200 < many < 400
