@@ -1,7 +1,10 @@
 """Physical plans: what moves between tasks, and what reaches the parquet scan."""
 
 from helpers import data_dir
+from pyspark.sql import functions as F
+
 from latentspark.operators import factors as fx
+from latentspark.operators.objective import score_ratings
 from latentspark.operators.ratings import filter_max_user, training_rows
 from latentspark.plans.training import fit
 from latentspark.sources.flat import read_ratings, write_ratings
@@ -56,3 +59,17 @@ def test_fitted_tables_do_not_carry_the_iterations(spark):
     for table in (result.user_factors, result.item_factors):
         text = plan_text(table)
         assert "FileScan parquet" in text and "ArrowEvalPython" not in text and "FlatMapGroupsInArrow" not in text
+
+
+def test_scored_ratings_carry_no_vector_through_a_shuffle(spark, scratch):
+    rows = spark.range(2000).select((F.col("id") % 40).alias("user_id"), (F.col("id") % 70).alias("item_id"), F.lit(3).alias("rating"))
+    for side in ("user", "item"):
+        fx.init_factors(rows, side, 50).write.parquet(f"{scratch}/{side}")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = score_ratings(rows, spark.read.parquet(f"{scratch}/user"), spark.read.parquet(f"{scratch}/item"))
+        text = plan_text(scored)
+        assert scored.count() == 2000 and text.count("BroadcastHashJoin") == 1 and text.count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
