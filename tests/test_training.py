@@ -212,6 +212,8 @@ def test_many_hot_items_give_no_more_sums_than_slices(spark, monkeypatch):
     monkeypatch.setattr(fx, "_MERGE_WIDTH", 1)
     two_steps = fx.solve_factors(rows, users, "item", 0.5, rank=2, hot_threshold=4, broadcast_bytes=0)
     assert_same_by_key(two_steps, plain, 1, rtol=1e-9)
+    merged_twice = fx.solve_factors(rows, users, "item", 0.5, rank=2, hot_threshold=4)
+    assert_same_by_key(merged_twice, plain, 1, rtol=1e-9)
 
 
 def test_groups_follow_the_data(spark, small):
