@@ -53,6 +53,18 @@ def test_half_step_moves_no_rating_rows(spark):
         layout.release()
 
 
+def test_all_shares_read_the_same_shuffled_vectors(spark):
+    rows = spark.range(6000).select((F.col("id") % 40).alias("user_id"), (F.col("id") % 700).alias("item_id"), F.lit(3).alias("rating"))
+    layout = fx.plan_layout(rows, "item", 4, n_rows=6000, n_entities=700, persist=True)
+    try:
+        solved = fx.solve_layout(layout, fx.init_factors(rows, "user", 4), 0.1).withColumn("task", F.spark_partition_id())
+        found = solved.collect()
+        assert len(found) == 700 and len({row["task"] for row in found}) == layout.n_shares
+        assert plan_text(solved).count("ReusedExchange") >= layout.n_shares - 1
+    finally:
+        layout.release()
+
+
 def test_fitted_tables_do_not_carry_the_iterations(spark):
     ratings = spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet")
     result = fit(ratings, reg=1.0, max_iter=3, rank=3, tol=None)
