@@ -1,5 +1,6 @@
 """Physical plans: what moves between tasks, and what reaches the parquet scan."""
 
+import pytest
 from helpers import data_dir
 from pyspark.sql import functions as F
 
@@ -53,6 +54,22 @@ def test_half_step_moves_no_rating_rows(spark):
         layout.release()
 
 
+def test_kept_ratings_are_few_long_lists(spark):
+    rows = spark.range(40_000).select((F.col("id") % 900).alias("user_id"), (F.col("id") % 701).alias("item_id"), (F.col("id") % 5 + 1).cast("int").alias("rating"))
+    heavy = rows.where("user_id < 9").groupBy("user_id").agg(F.count("*").alias("n"))
+    layout = fx.plan_layout(rows, "user", 4, n_rows=40_000, hot_keys=heavy, n_hot=9, n_hot_rows=400, slice_rows=20, persist=True)
+    try:
+        kept = layout.normal.unionByName(layout.hot)
+        assert kept.select(F.sum(F.size("item_id"))).first()[0] == 40_000 and kept.count() < 4_000
+        items = fx.init_factors(rows, "item", 4)
+        solved = fx.solve_layout(layout, items, 0.5, n_fixed=701).select(F.col("key").alias("user_id"), "features")
+        plain = {r["user_id"]: r["features"] for r in fx.solve_factors(rows, items, "user", 0.5, rank=4).collect()}
+        found = {r["user_id"]: r["features"] for r in solved.collect()}
+        assert found.keys() == plain.keys() and all(found[k] == pytest.approx(plain[k], rel=1e-9) for k in plain)
+    finally:
+        layout.release()
+
+
 def test_all_shares_read_the_same_shuffled_vectors(spark):
     rows = spark.range(6000).select((F.col("id") % 40).alias("user_id"), (F.col("id") % 700).alias("item_id"), F.lit(3).alias("rating"))
     layout = fx.plan_layout(rows, "item", 4, n_rows=6000, n_entities=700, persist=True)
