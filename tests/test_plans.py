@@ -31,6 +31,14 @@ def test_text_files_are_parsed_where_they_are_read(spark, scratch):
     assert "FileScan text" in text and "Exchange" not in text and "ExistingRDD" not in text
 
 
+def test_lines_are_trimmed_without_patterns(spark, scratch):
+    folder = f"{scratch}/flat"
+    spark.createDataFrame([("\t 1 , 2\t,3 \r",), ("4,5,6",)], "value string").write.text(folder)
+    found = read_ratings(spark, folder)
+    assert "regexp_replace" not in plan_text(found)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 3), (4, 5, 6)]
+
+
 def test_numbering_lines_shuffles_no_text(spark, scratch):
     folder = f"{scratch}/flat"
     write_ratings(spark.createDataFrame([(1, 2, 3), (4, 5, 6)], "user_id long, item_id long, rating int"), folder)
