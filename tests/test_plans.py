@@ -1,13 +1,14 @@
 """Physical plans: what moves between tasks, and what reaches the parquet scan."""
 
 import pytest
-from helpers import data_dir
+from helpers import assert_same_by_key, data_dir
 from pyspark.sql import functions as F
 
 from latentspark.operators import factors as fx
 from latentspark.operators.objective import score_ratings
 from latentspark.operators.ratings import filter_max_user, training_rows
 from latentspark.plans.training import fit
+from latentspark.session import list_children, state_path
 from latentspark.sources.flat import read_ratings, write_ratings
 from latentspark.sources.lines import read_text_lines
 
@@ -90,6 +91,30 @@ def test_all_shares_read_the_same_shuffled_vectors(spark):
         layout.release()
 
 
+def test_large_vectors_are_stored_once(spark):
+    def copies():
+        return sum(name.startswith("fixed-vectors") for name in list_children(spark, state_path(spark)))
+
+    rows = spark.range(600).select((F.col("id") % 40).alias("user_id"), (F.col("id") % 70).alias("item_id"), (F.col("id") % 5 + 1).cast("int").alias("rating"))
+    before, options = copies(), dict(reg=1.0, max_iter=2, rank=3, tol=None)
+    found = fit(rows, broadcast_bytes=0, **options)
+    # Only the seeded vectors are stored for the solves; the others lie in the tables of their iteration.
+    assert copies() == before + 1
+    assert_same_by_key(found.item_factors, fit(rows, **options).item_factors, 1)
+
+
+def test_shares_sort_few_partitions(spark):
+    rows = spark.range(600).select((F.col("id") % 40).alias("user_id"), (F.col("id") % 70).alias("item_id"), F.lit(3).alias("rating"))
+    kept = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        solved = fx.solve_factors(rows, fx.init_factors(rows, "user", 4), "item", 0.1, rank=4, broadcast_bytes=0)
+        # Each share's task sorts the vectors of every partition: their number follows the ratings, not the session.
+        assert "Exchange hashpartitioning(sent_id" in plan_text(solved) and ", 40), REPARTITION_BY_NUM" not in plan_text(solved)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+
+
 def test_fitted_tables_do_not_carry_the_iterations(spark):
     ratings = spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet")
     result = fit(ratings, reg=1.0, max_iter=3, rank=3, tol=None)
