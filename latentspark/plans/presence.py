@@ -94,14 +94,14 @@ def fit_presence(ratings: DataFrame, *, reg: float, max_iter: int, weight: float
         lower = np.linalg.cholesky(gram + reg * np.eye(rank))
         inverse = np.linalg.inv(lower)
         solved = fx.solve_layout(layouts[side], transformed(fixed.select(other, "features"), math.sqrt(more) * inverse), 1.0,
-                                 n_fixed=count["item" if side == "user" else "user"], with_sse=True)
+                                 n_fixed=count["item" if side == "user" else "user"], with_sse=True, from_files=fixed is not seeded)
         own = solved.select(F.col("key").alias(key), "features", "n_rows", "sse")
         transformed(own, weight / math.sqrt(more) * inverse.T).write.parquet(path)
         table = spark.read.parquet(path)
         return table, gram_of_all(table, rank)
 
     try:
-        items = fx.init_factors(pairs, "item", rank, seed)
+        items = seeded = fx.init_factors(pairs, "item", rank, seed)
         item_gram = gram_of_all(items, rank)
         history, cost, delta, converged = [], 0.0, None, False
         while len(history) < max_iter and not converged:
