@@ -2,8 +2,12 @@
 
 import numpy as np
 import pytest
+from helpers import assert_same_by_key
+from pyspark.sql import functions as F
 
+from latentspark.operators import factors as fx
 from latentspark.plans.presence import fit_presence
+from latentspark.session import list_children, state_path
 from test_training import _seeded
 
 
@@ -43,3 +47,18 @@ def test_parameters_and_empty_input_are_checked(spark):
         fit_presence(none, reg=1.0, max_iter=1, rank=2)
     with pytest.raises(ValueError, match="weight > 1"):
         fit_presence(none, reg=1.0, max_iter=1, weight=1.0)
+
+
+def test_large_tables_give_the_same_model(spark, monkeypatch):
+    def copies():
+        return sum(name.startswith("fixed-vectors") for name in list_children(spark, state_path(spark)))
+
+    rows = spark.range(600).select((F.col("id") % 40).alias("user_id"), (F.col("id") % 70).alias("item_id"), F.lit(3).alias("rating"))
+    options = dict(reg=1.0, max_iter=2, rank=3, tol=None)
+    small, before, solve = fit_presence(rows, **options), copies(), fx.solve_layout
+    monkeypatch.setattr(fx, "solve_layout", lambda *a, **b: solve(*a, **b, broadcast_bytes=0))
+    large = fit_presence(rows, **options)
+    assert_same_by_key(large.item_factors, small.item_factors, 1)
+    assert_same_by_key(large.user_factors, small.user_factors, 1)
+    # Only the seeded vectors are stored for the solves.
+    assert copies() == before + 1
